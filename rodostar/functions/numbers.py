@@ -45,23 +45,24 @@ def parse_decimal_comma(c: Column) -> Column:
 
 
 def _half_up_quotient(num: Column, den: Column, multiplier: int) -> Column:
-    """round_half_up(num * multiplier / den) as an exact integer; NULL when den is 0.
+    """round_half_away_from_zero(num * multiplier / den) as an exact integer; NULL when den is 0.
 
-    Computed in integer decimal arithmetic, so a ratio sitting exactly on a
-    half is rounded up and no floating-point error can move it.
+    Computed in integer decimal arithmetic on magnitudes, so a ratio sitting
+    exactly on a half is rounded away from zero and no floating-point error
+    can move it.  ``den`` must be positive or zero.
     """
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    x = n * F.lit(2 * multiplier).cast("decimal(38,0)") + d
+    x = F.abs(n) * F.lit(2 * multiplier).cast("decimal(38,0)") + d
     y = d * F.lit(2).cast("decimal(38,0)")
     q = ((x - x % y) / y).cast("bigint")
-    return F.when(den != 0, q)
+    return F.when(den != 0, F.when(n < 0, -q).otherwise(q))
 
 
 def ratio_half_up(num: Column, den: Column, digits: int) -> Column:
     """num / den rounded half up to ``digits`` decimals, as a double; NULL when den is 0.
 
-    Both inputs must be non-negative integers (counts or sums of counts).
+    Both inputs are integers (counts or sums of counts), ``den`` not negative.
     """
     scale = 10**digits
     return _half_up_quotient(num, den, scale) / F.lit(float(scale))

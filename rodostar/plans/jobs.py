@@ -137,3 +137,32 @@ def build_star_mart(
     )
     kpi_by_state(saved.fact, saved.location).createOrReplaceTempView(KPI_VIEW)
     return spark.createDataFrame(counts, "tabela string, linhas bigint"), saved
+
+
+@dataclass
+class IngestRun:
+    """Outcome of landing archives: rows, per-archive status, total and the snapshot written."""
+
+    rows: DataFrame
+    status: DataFrame
+    total_lines: int
+    snapshot: str | None
+
+
+def ingest_yearly_archives(archives: DataFrame, snapshot_dir: str, stamp: dt.date | None = None) -> IngestRun:
+    """Decode every archive once, report each one, and write one dated raw snapshot.
+
+    The decoded rows are checkpointed so that the status report, the total
+    and the snapshot all read the same decoding.  A rerun writes no snapshot
+    when one of any date is already there.
+    """
+    from rodostar.sources.archives import archive_rows, archive_status, decode_archives
+    from rodostar.sources.csv import write_raw_snapshot
+
+    checkpoint_root(archives.sparkSession)
+    decoded = decode_archives(archives).checkpoint(eager=True)
+    rows = archive_rows(decoded)
+    status = archive_status(decoded)
+    total = status.agg(F.coalesce(F.sum("linhas"), F.lit(0)).alias("t")).first()["t"]
+    snapshot = write_raw_snapshot(rows, snapshot_dir, stamp)
+    return IngestRun(rows=rows, status=status, total_lines=int(total), snapshot=snapshot)

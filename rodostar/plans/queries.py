@@ -339,3 +339,20 @@ def completeness_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every audit panel of the raw records as (painel, linha) rows."""
     return bundles.as_long(bundles.quality_audit(_raw(spark, folder), _states(spark, folder), DEFAULT_AS_OF))
+
+
+# --- landed archives -------------------------------------------------------
+
+
+def ingest_yearly_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every archive of the archive table: write the snapshot and return the raw rows."""
+    run = jobs.ingest_yearly_archives(
+        read_table(spark, folder, domain.ARCHIVE_TABLE), work_dir(spark, "landing", fresh=True)
+    )
+    return run.rows
+
+
+def scan_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    from rodostar.sources.archives import latest_archive
+
+    return latest_archive(read_table(spark, folder, domain.ARCHIVE_TABLE))

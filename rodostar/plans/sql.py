@@ -1,0 +1 @@
+"""SQL restatements of queries, for checking them against an independent engine."""

@@ -54,3 +54,30 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a folder holding tables side by side."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+_SHIPPED_TO: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Operators that run Python inside tasks (archive decoding) need the
+    package on every executor.  When it is not installed there, the package
+    is zipped on the driver and handed to ``SparkContext.addPyFile``, which
+    distributes it like ``--py-files``.
+    """
+    import shutil
+
+    import rodostar
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    package_dir = os.path.dirname(os.path.abspath(rodostar.__file__))
+    staging = tempfile.mkdtemp(prefix="rodostar-py-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "rodostar"), "zip", root_dir=os.path.dirname(package_dir), base_dir="rodostar"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED_TO.add(sc.applicationId)
