@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rodostar import domain
+from rodostar.operators import sql_parts as _sql
 from rodostar.functions import (
     col_or_null,
     normalize_category,
@@ -169,3 +170,45 @@ def schema_problems(df: DataFrame) -> list[str]:
         elif actual[name] != dtype:
             problems.append(f"{name}: {actual[name]} instead of {dtype}")
     return problems
+
+
+# --- SQL restatements (DuckDB) ---------------------------------------------
+
+
+ACCEPTED_ROWS_SQL = f"WITH cleaned AS ({_sql.CLEANED_SELECT}) SELECT {_sql.TRUSTED_LIST} FROM cleaned WHERE id IS NOT NULL AND data_inversa IS NOT NULL"
+
+QUARANTINE_ROWS_SQL = (
+    f"WITH cleaned AS ({_sql.CLEANED_SELECT}) SELECT {_sql.TRUSTED_LIST}, "
+    f"'{domain.QUARANTINE_REASON}' AS {domain.QUARANTINE_REASON_COLUMN} "
+    "FROM cleaned WHERE id IS NULL OR data_inversa IS NULL"
+)
+
+RUN_STATS_SQL = f"""
+WITH cleaned AS ({_sql.CLEANED_SELECT})
+SELECT count(*) AS total_lidos,
+       count(*) FILTER (WHERE id IS NOT NULL AND data_inversa IS NOT NULL) AS total_aprovados,
+       count(*) FILTER (WHERE id IS NULL OR data_inversa IS NULL) AS total_quarentena,
+       count(*) FILTER (WHERE id IS NULL OR data_inversa IS NULL) AS quarentena_temporalidade
+FROM cleaned
+"""
+
+
+def _contract_sql() -> str:
+    parts = []
+    for name, _ in domain.TRUSTED_COLUMNS:
+        if name not in domain.NULLABLE_TRUSTED:
+            parts.append(f"SELECT '{name}' AS coluna, 'not_null' AS regra, count(*) FILTER (WHERE {name} IS NULL) AS falhas FROM accepted")
+        if name == "uf":
+            parts.append(
+                "SELECT 'uf', 'in_states', count(*) FILTER (WHERE uf IS NULL OR uf NOT IN (SELECT uf FROM unidades_federativas)) FROM accepted"
+            )
+        if name in domain.COUNTER_COLUMNS:
+            parts.append(f"SELECT '{name}', 'non_negative', count(*) FILTER (WHERE {name} < 0) FROM accepted")
+    union = "\nUNION ALL ".join(parts)
+    return (
+        f"WITH cleaned AS ({_sql.CLEANED_SELECT}), accepted AS (SELECT * FROM cleaned WHERE id IS NOT NULL AND data_inversa IS NOT NULL) "
+        f"SELECT coluna, regra, CAST(falhas AS BIGINT) AS falhas FROM ({union})"
+    )
+
+
+CONTRACT_FAILURES_SQL = _contract_sql()

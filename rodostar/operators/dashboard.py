@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rodostar import domain
+from rodostar.operators import sql_parts as _sql
 from rodostar.functions import capitalize_first, pct_half_up, road_label
 
 ACC = "id_acidente_original"
@@ -193,3 +194,115 @@ def accidents_by_weekday(star: DataFrame, calendar: DataFrame) -> DataFrame:
         )
         .orderBy("dia_da_semana")
     )
+
+
+# --- SQL restatements (DuckDB) ---------------------------------------------
+
+KPI_SUMMARY_SQL = f"""
+WITH {_sql.MART_CTES},
+t AS (
+  SELECT count(DISTINCT id_acidente_original) AS total_acidentes,
+         count(DISTINCT id_acidente_original) FILTER (WHERE is_fatal = 1) AS acidentes_fatais,
+         CAST(coalesce(sum(qtd_registros_envolvidos), 0) AS BIGINT) AS total_envolvidos,
+         count(*) AS registros_veiculo
+  FROM star
+)
+SELECT total_acidentes, acidentes_fatais, total_envolvidos, registros_veiculo,
+       coalesce({_sql.pct_sql('acidentes_fatais', 'total_acidentes', 1)}, 0.0) AS letalidade_pct
+FROM t
+"""
+
+TOP_STATES_SHARE_SQL = f"""
+WITH {_sql.MART_CTES},
+g AS (SELECT uf, CAST(sum(qtd_registros_envolvidos) AS BIGINT) AS total_envolvidos FROM star GROUP BY uf),
+t AS (SELECT sum(total_envolvidos) AS total FROM g)
+SELECT upper(g.uf) AS uf, g.total_envolvidos, {_sql.pct_sql('g.total_envolvidos', 't.total', 2)} AS share_percentual
+FROM g, t ORDER BY g.total_envolvidos DESC, g.uf LIMIT 10
+"""
+
+ACCIDENT_POINTS_SQL = f"""
+WITH {_sql.MART_CTES}
+SELECT latitude, longitude, upper(uf) AS estado, 'BR-' || lpad(rodovia_original, 3, '0') AS rodovia,
+       count(DISTINCT id_acidente_original) AS numero_acidentes
+FROM star WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0 AND longitude <> 0
+GROUP BY 1, 2, 3, 4
+"""
+
+TOP_ROADS_SQL = f"""
+WITH {_sql.MART_CTES}
+SELECT 'BR-' || lpad(rodovia_original, 3, '0') AS rodovia,
+       array_to_string(list_sort(list_distinct(list(upper(uf)))), ', ') AS estados,
+       count(DISTINCT id_acidente_original) AS valor_indicador
+FROM star WHERE rodovia_original IS NOT NULL AND rodovia_original NOT IN ('', '0')
+GROUP BY rodovia_original ORDER BY valor_indicador DESC, rodovia_original LIMIT 5
+"""
+
+SEVERITY_BY_ROLE_SQL = f"""
+WITH {_sql.MART_CTES},
+g AS (
+  SELECT upper(substr(r.tipo_envolvido, 1, 1)) || lower(substr(r.tipo_envolvido, 2)) AS papel_envolvido,
+         CASE WHEN s.is_fatal = 1 THEN '{domain.SEVERITY_FATAL}' ELSE '{domain.SEVERITY_NON_FATAL}' END AS severidade,
+         CAST(sum(s.qtd_registros_envolvidos) AS BIGINT) AS total_pessoas
+  FROM star s JOIN role r ON s.id_envolvido = r.id_envolvido
+  WHERE r.tipo_envolvido <> '{domain.UNKNOWN_ROLE}' GROUP BY 1, 2
+)
+SELECT papel_envolvido, severidade, total_pessoas,
+       {_sql.pct_sql('total_pessoas', 'sum(total_pessoas) OVER (PARTITION BY papel_envolvido)', 1)} AS percentual_papel
+FROM g ORDER BY total_pessoas DESC, papel_envolvido, severidade
+"""
+
+FATAL_DENSITY_SQL = f"""
+WITH {_sql.MART_CTES}
+SELECT latitude, longitude, uf, count(*) AS total_acidentes FROM star
+WHERE is_fatal = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+TOP_FATAL_ROADS_SQL = f"""
+WITH {_sql.MART_CTES}
+SELECT br AS rodovia, count(*) AS acidentes_fatais FROM star WHERE is_fatal = 1
+GROUP BY br ORDER BY acidentes_fatais DESC, br LIMIT 5
+"""
+
+LETHALITY_BY_STATE_SQL = f"""
+WITH {_sql.MART_CTES},
+g AS (
+  SELECT uf AS estado, avg(latitude) AS latitude, avg(longitude) AS longitude,
+         count(*) FILTER (WHERE is_fatal = 1) AS acidentes_fatais, count(*) AS total_acidentes
+  FROM star GROUP BY uf
+)
+SELECT *, {_sql.pct_sql('acidentes_fatais', 'total_acidentes', 2)} AS percentual_fatal FROM g
+ORDER BY percentual_fatal DESC, estado
+"""
+
+OVERALL_FATALITY_RATE_SQL = f"""
+WITH {_sql.MART_CTES},
+t AS (SELECT count(*) FILTER (WHERE is_fatal = 1) AS acidentes_fatais, count(*) AS total_acidentes FROM star)
+SELECT acidentes_fatais, total_acidentes, coalesce({_sql.pct_sql('acidentes_fatais', 'total_acidentes', 2)}, 0.0) AS percentual_fatal FROM t
+"""
+
+MONTHLY_SEASONALITY_SQL = f"""
+WITH {_sql.MART_CTES}
+SELECT CAST(year(id_data) AS VARCHAR) AS ano, CAST(month(id_data) AS INTEGER) AS mes,
+       ['Jan', 'Fev', 'Mar', 'Abr', 'Mai', 'Jun', 'Jul', 'Ago', 'Set', 'Out', 'Nov', 'Dez'][month(id_data)] AS nome_mes,
+       count(DISTINCT id_acidente_original) AS total_acidentes
+FROM star GROUP BY year(id_data), month(id_data) ORDER BY year(id_data), month(id_data)
+"""
+
+REGION_SUMMARY_SQL = f"""
+WITH {_sql.MART_CTES},
+g AS (
+  SELECT u.regiao, count(DISTINCT s.id_acidente_original) AS total_acidentes,
+         count(DISTINCT s.id_acidente_original) FILTER (WHERE s.is_fatal = 1) AS acidentes_fatais,
+         CAST(sum(s.qtd_registros_envolvidos) AS BIGINT) AS total_envolvidos
+  FROM star s JOIN unidades_federativas u ON s.uf = u.uf GROUP BY u.regiao
+)
+SELECT *, coalesce({_sql.pct_sql('acidentes_fatais', 'total_acidentes', 1)}, 0.0) AS letalidade_pct FROM g ORDER BY regiao
+"""
+
+ACCIDENTS_BY_WEEKDAY_SQL = f"""
+WITH {_sql.MART_CTES}
+SELECT c.dia_da_semana, c.nome_dia_semana, count(DISTINCT s.id_acidente_original) AS total_acidentes,
+       CAST(sum(s.qtd_registros_envolvidos) AS BIGINT) AS total_envolvidos,
+       count(*) FILTER (WHERE s.is_fatal = 1) AS registros_fatais
+FROM star s JOIN calendar c ON s.id_data = c.id_data GROUP BY 1, 2 ORDER BY 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rodostar import domain
+from rodostar.operators import sql_parts as _sql
 from rodostar.functions import location_key, role_key
 from rodostar.functions.keys import normalize_zero
 
@@ -239,3 +240,49 @@ def approx_accidents_by_state(fact: DataFrame, location: DataFrame, rsd: float =
         F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("total_acidentes_aprox"),
         "total_envolvidos_afetados",
     )
+
+
+# --- SQL restatements (DuckDB) ---------------------------------------------
+
+_FACT_COLUMNS = ", ".join(domain.FACT_COLUMNS)
+
+DIM_LOCATION_SQL = f"WITH {_sql.MART_CTES} SELECT * FROM location"
+
+DIM_ROLE_SQL = f"WITH {_sql.MART_CTES} SELECT * FROM role"
+
+FACT_INCIDENTS_SQL = f"WITH {_sql.MART_CTES} SELECT {_FACT_COLUMNS} FROM fact"
+
+KPI_BY_STATE_SQL = f"""
+WITH {_sql.MART_CTES}
+SELECT l.uf, count(DISTINCT f.id_acidente_original) AS total_acidentes,
+       CAST(sum(f.qtd_registros_envolvidos) AS BIGINT) AS total_envolvidos_afetados
+FROM fact f JOIN location l ON f.id_localidade = l.id_localidade GROUP BY l.uf
+"""
+
+CYCLIC_DATE_FACT_SQL = f"""
+WITH {_sql.MART_CTES},
+numbered AS (
+  SELECT a.*, row_number() OVER (ORDER BY a.arquivo, a.num_linha) AS n FROM accepted a
+)
+SELECT f.id_acidente_original, f.id_veiculo_original, f.br, f.rodovia_original, f.latitude, f.longitude,
+       CAST(DATE '2021-01-01' + CAST(n % 1825 AS INTEGER) AS DATE) AS id_data,
+       f.id_localidade, f.id_envolvido, f.qtd_registros_envolvidos, f.is_fatal, f.total_veiculos_no_acidente
+FROM (
+  SELECT n.n, n.id AS id_acidente_original, n.id_veiculo AS id_veiculo_original, n.br, n.br AS rodovia_original,
+         n.latitude, n.longitude,
+         {_sql.location_key_sql('n.uf', 'n.latitude', 'n.longitude')} AS id_localidade,
+         md5(coalesce(n.tipo_envolvido, 'NI')) AS id_envolvido,
+         CAST(1 AS INTEGER) AS qtd_registros_envolvidos,
+         CAST(CASE WHEN lower(n.estado_fisico) IN ('morto', 'óbito', 'obito') THEN 1 ELSE 0 END AS INTEGER) AS is_fatal,
+         CAST(v.total_veiculos_no_acidente AS BIGINT) AS total_veiculos_no_acidente
+  FROM numbered n JOIN vehicles v ON n.id = v.id
+) f
+"""
+
+BUILD_STAR_MART_SQL = f"""
+WITH {_sql.MART_CTES}
+SELECT 'dim_calendario' AS tabela, count(*) AS linhas FROM calendar
+UNION ALL SELECT 'dim_localidade', count(*) FROM location
+UNION ALL SELECT 'dim_envolvido', count(*) FROM role
+UNION ALL SELECT 'fato_acidentes_veiculos', count(*) FROM fact
+"""

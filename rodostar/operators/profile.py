@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rodostar import domain
+from rodostar.operators import sql_parts as _sql
 from rodostar.functions import (
     col_or_null,
     is_missing_raw,
@@ -357,3 +358,173 @@ def late_records_by_batch(raw: DataFrame) -> DataFrame:
         )
         .orderBy(FILE)
     )
+
+
+# --- SQL restatements (DuckDB) ---------------------------------------------
+
+KEY_CARDINALITY_SQL = """
+SELECT count(DISTINCT id) AS acidentes_distintos, count(DISTINCT id_veiculo) AS veiculos_distintos,
+       count(*) AS total_registros
+FROM envolvidos_brutos
+"""
+
+KEY_REPETITION_SQL = """
+WITH sizes AS (
+  SELECT 'acidente' AS chave, id AS valor, count(*) AS n FROM envolvidos_brutos GROUP BY id
+  UNION ALL
+  SELECT 'veiculo', id_veiculo, count(*) FROM envolvidos_brutos
+  WHERE id_veiculo IS NOT NULL AND id_veiculo <> '0' GROUP BY id_veiculo
+  UNION ALL
+  SELECT 'pessoa', pesid, count(*) FROM envolvidos_brutos GROUP BY pesid
+)
+SELECT chave, avg(n) AS media, max(n) AS maximo FROM sizes GROUP BY chave
+"""
+
+
+def _missing(c: str) -> str:
+    return f"count(*) FILTER (WHERE {c} IS NULL OR {c} IN ('', 'NA'))"
+
+
+COMPLETENESS_SQL = (
+    "SELECT coluna, CAST(ausentes AS BIGINT) AS ausentes, "
+    + _sql.pct_sql("ausentes", "linhas", 2)
+    + " AS percentual FROM ("
+    + "\nUNION ALL ".join(
+        f"SELECT '{c}' AS coluna, {_missing(c)} AS ausentes, count(*) AS linhas FROM envolvidos_brutos"
+        for c in (*domain.RAW_TEXT_COLUMNS, FILE)
+    )
+    + ") ORDER BY ausentes DESC, coluna"
+)
+
+MOST_MISSING_COLUMN_SQL = (
+    f"SELECT * FROM ({COMPLETENESS_SQL}) WHERE coluna NOT IN ('id', 'id_veiculo', 'pesid') AND ausentes > 0 "
+    "ORDER BY ausentes DESC, coluna LIMIT 1"
+)
+
+COMPLETENESS_BY_BATCH_SQL = (
+    f"SELECT {FILE}, coluna, CAST(ausentes AS BIGINT) AS ausentes, "
+    + _sql.pct_sql("ausentes", "linhas", 2)
+    + " AS percentual FROM ("
+    + "\nUNION ALL ".join(
+        f"SELECT {FILE}, '{c}' AS coluna, {_missing(c)} AS ausentes, count(*) AS linhas FROM envolvidos_brutos GROUP BY {FILE}"
+        for c in domain.RAW_TEXT_COLUMNS
+    )
+    + ")"
+)
+
+MISSING_BY_YEAR_SQL = f"""
+SELECT ano_analise, {_sql.pct_sql('m', 'n', 2)} AS percentual_nulo FROM (
+  SELECT strftime({_sql.date_sql('data_inversa')}, '%Y') AS ano_analise, {_missing('idade')} AS m, count(*) AS n
+  FROM envolvidos_brutos GROUP BY 1
+) ORDER BY ano_analise NULLS LAST
+"""
+
+MISSING_BY_GROUP_SQL = f"""
+SELECT uf, {_sql.pct_sql('m', 'n', 2)} AS percentual_nulo FROM (
+  SELECT uf, {_missing('idade')} AS m, count(*) AS n FROM envolvidos_brutos GROUP BY uf
+) ORDER BY percentual_nulo DESC, uf NULLS LAST
+"""
+
+CONSISTENCY_RULES_SQL = f"""
+WITH c AS (
+  SELECT {_sql.counter_sql('mortos')} AS mortos, {_sql.counter_sql('feridos_leves')} AS leves,
+         {_sql.counter_sql('feridos_graves')} AS graves, {_sql.counter_sql('ilesos')} AS ilesos,
+         {_sql.counter_sql('ignorados')} AS ignorados, {_sql.counter_sql('pessoas')} AS pessoas,
+         {_sql.counter_sql('feridos')} AS feridos, lower(classificacao_acidente) AS cls,
+         {_sql.trim_sql('id_veiculo')} AS veiculo,
+         {_sql.coordinate_sql('latitude')} AS lat, {_sql.coordinate_sql('longitude')} AS lon
+  FROM envolvidos_brutos
+), v AS (SELECT *, mortos + leves + graves AS vitimas FROM c)
+SELECT regra, CAST(violacoes AS BIGINT) AS violacoes FROM (
+  SELECT 'contadores_negativos' AS regra, count(*) FILTER (WHERE least(mortos, leves, graves, ilesos, ignorados, pessoas) < 0) AS violacoes FROM v
+  UNION ALL SELECT 'vitima_sem_veiculo', count(*) FILTER (WHERE (veiculo IS NULL OR veiculo IN ('', 'NA', '0')) AND vitimas > 0) FROM v
+  UNION ALL SELECT 'soma_feridos', count(*) FILTER (WHERE leves + graves <> feridos) FROM v
+  UNION ALL SELECT 'soma_pessoas', count(*) FILTER (WHERE mortos + leves + graves + ilesos + ignorados <> pessoas) FROM v
+  UNION ALL SELECT 'morta_sem_mortos', count(*) FILTER (WHERE cls LIKE '%morta%' AND mortos = 0) FROM v
+  UNION ALL SELECT 'sem_vitima_com_vitima', count(*) FILTER (WHERE (cls LIKE '%sem vít%' OR cls LIKE '%sem vit%') AND vitimas > 0) FROM v
+  UNION ALL SELECT 'coordenada_fora', count(*) FILTER (WHERE coalesce(lat = 0, false) OR coalesce(lon = 0, false)
+      OR coalesce(lat NOT BETWEEN -34 AND 6, false) OR coalesce(lon NOT BETWEEN -74 AND -34, false)) FROM v
+)
+"""
+
+DOMAIN_VIOLATIONS_SQL = f"""
+SELECT uf AS valor, count(*) AS linhas FROM envolvidos_brutos
+WHERE uf IS NOT NULL AND upper({_sql.trim_sql('uf')}) NOT IN (SELECT upper(uf) FROM unidades_federativas)
+GROUP BY uf
+"""
+
+CATEGORY_CARDINALITY_SQL = """
+SELECT 'causa_acidente' AS coluna, count(DISTINCT causa_acidente) AS distintos FROM envolvidos_brutos
+UNION ALL SELECT 'condicao_meteorologica', count(DISTINCT coalesce(condicao_metereologica, condicao_meteorologica)) FROM envolvidos_brutos
+UNION ALL SELECT 'fase_dia', count(DISTINCT fase_dia) FROM envolvidos_brutos
+UNION ALL SELECT 'classificacao_acidente', count(DISTINCT classificacao_acidente) FROM envolvidos_brutos
+"""
+
+ACCIDENT_ROLLUP_SQL = f"""
+SELECT id, count(DISTINCT pesid) AS pessoas, count(DISTINCT id_veiculo) AS veiculos,
+       CAST(sum({_sql.counter_sql('mortos')}) AS BIGINT) AS mortos,
+       CAST(sum({_sql.counter_sql('feridos_graves')}) AS BIGINT) AS feridos_graves,
+       CAST(sum({_sql.counter_sql('feridos_leves')}) AS BIGINT) AS feridos_leves
+FROM envolvidos_brutos GROUP BY id
+"""
+
+SEVERITY_RATIOS_SQL = f"""
+SELECT id,
+  CASE WHEN feridos_leves > 0 THEN CAST(mortos AS DOUBLE) / feridos_leves END AS mortos_por_leves,
+  CASE WHEN feridos_graves > 0 THEN CAST(mortos AS DOUBLE) / feridos_graves END AS mortos_por_graves,
+  CASE WHEN feridos_leves > 0 THEN CAST(feridos_graves AS DOUBLE) / feridos_leves END AS graves_por_leves
+FROM ({ACCIDENT_ROLLUP_SQL}) WHERE mortos + feridos_graves + feridos_leves > 0
+"""
+
+INVALID_DATES_SQL = f"""
+SELECT count(*) FILTER (WHERE {_sql.date_sql('data_inversa')} IS NULL) AS invalidas, count(*) AS total FROM envolvidos_brutos
+"""
+
+DATE_COVERAGE_SQL = f"""
+SELECT min({_sql.date_sql('data_inversa')}) AS primeira, max({_sql.date_sql('data_inversa')}) AS ultima FROM envolvidos_brutos
+"""
+
+FUTURE_DATES_SQL = f"""
+SELECT data_inversa, count(*) AS linhas FROM envolvidos_brutos
+WHERE {_sql.date_sql('data_inversa')} > DATE '2026-01-01' GROUP BY data_inversa
+"""
+
+CALENDAR_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT {_sql.date_sql('data_inversa')} AS dia FROM envolvidos_brutos WHERE {_sql.date_sql('data_inversa')} IS NOT NULL),
+b AS (SELECT min(dia) AS lo, max(dia) AS hi FROM d)
+SELECT CAST(g AS DATE) AS dia FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) t(g)
+WHERE b.lo < b.hi AND CAST(g AS DATE) NOT IN (SELECT dia FROM d)
+"""
+
+MONTHLY_VOLUME_SQL = f"""
+SELECT strftime({_sql.date_sql('data_inversa')}, '%Y-%m') AS ano_mes, count(*) AS linhas FROM envolvidos_brutos
+WHERE {_sql.date_sql('data_inversa')} IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+BATCH_ROW_COUNTS_SQL = f"""
+SELECT {FILE}, count(*) AS linhas FROM envolvidos_brutos GROUP BY {FILE}
+UNION ALL SELECT NULL, count(*) FROM envolvidos_brutos
+"""
+
+SCHEMA_DRIFT_BY_BATCH_SQL = f"""
+SELECT {FILE}, count(*) AS linhas, count(condicao_metereologica) AS com_metereologica,
+       count(condicao_meteorologica) AS com_meteorologica, count(pessoas) AS com_pessoas, count(feridos) AS com_feridos,
+       CASE WHEN count(condicao_metereologica) > 0 THEN 'condicao_metereologica'
+            WHEN count(condicao_meteorologica) > 0 THEN 'condicao_meteorologica' END AS coluna_clima
+FROM envolvidos_brutos GROUP BY {FILE} ORDER BY {FILE}
+"""
+
+DUPLICATE_RAW_ROWS_SQL = f"""
+SELECT {FILE}, CAST(sum(n) AS BIGINT) AS linhas, count(*) AS linhas_distintas, CAST(sum(n) - count(*) AS BIGINT) AS repetidas
+FROM (SELECT *, count(*) AS n FROM envolvidos_brutos GROUP BY ALL) GROUP BY {FILE} ORDER BY {FILE}
+"""
+
+LATE_RECORDS_BY_BATCH_SQL = f"""
+WITH t AS (
+  SELECT {FILE}, TRY_CAST(regexp_extract({FILE}, '(\\d{{4}})\\.csv$', 1) AS INTEGER) AS ano_arquivo,
+         year({_sql.date_sql('data_inversa')}) AS ano FROM envolvidos_brutos
+)
+SELECT {FILE}, ano_arquivo, count(*) AS linhas, count(*) FILTER (WHERE ano < ano_arquivo) AS atrasadas,
+       count(*) FILTER (WHERE ano > ano_arquivo) AS adiantadas, count(*) FILTER (WHERE ano IS NULL) AS sem_data
+FROM t GROUP BY {FILE}, ano_arquivo ORDER BY {FILE}
+"""

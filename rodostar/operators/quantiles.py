@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rodostar.operators.profile import ACCIDENT_ROLLUP_SQL, SEVERITY_RATIOS_SQL
+
 ROLLUP_METRICS = ("pessoas", "veiculos")
 RATIO_METRICS = ("mortos_por_leves", "mortos_por_graves", "graves_por_leves")
 
@@ -79,3 +81,36 @@ def approx_iqr_fences(values: DataFrame, k: float = 3.0, accuracy: int = 10_000,
     )
     out = _all_metrics(values, metrics).join(fences, "metrica", "left").join(counted, "metrica", "left")
     return out.select("metrica", "q1", "q3", "limite", F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
+
+
+# --- SQL restatements (DuckDB) ---------------------------------------------
+
+
+METRIC_VALUES_SQL = f"""
+WITH r AS ({ACCIDENT_ROLLUP_SQL}), s AS ({SEVERITY_RATIOS_SQL}),
+v AS (
+  SELECT 'pessoas' AS metrica, CAST(pessoas AS DOUBLE) AS valor FROM r
+  UNION ALL SELECT 'veiculos', CAST(veiculos AS DOUBLE) FROM r
+  UNION ALL SELECT 'mortos_por_leves', mortos_por_leves FROM s WHERE mortos_por_leves IS NOT NULL
+  UNION ALL SELECT 'mortos_por_graves', mortos_por_graves FROM s WHERE mortos_por_graves IS NOT NULL
+  UNION ALL SELECT 'graves_por_leves', graves_por_leves FROM s WHERE graves_por_leves IS NOT NULL
+),
+m AS (SELECT * FROM (VALUES ('pessoas'), ('veiculos'), ('mortos_por_leves'), ('mortos_por_graves'), ('graves_por_leves')) t(metrica))
+"""
+
+IQR_OUTLIERS_SQL = METRIC_VALUES_SQL + """
+, q AS (SELECT metrica, quantile_cont(valor, 0.25) AS q1, quantile_cont(valor, 0.75) AS q3 FROM v GROUP BY metrica),
+f AS (SELECT metrica, q1, q3, q3 + 3 * (q3 - q1) AS limite FROM q)
+SELECT m.metrica, f.q1, f.q3, f.limite,
+       (SELECT count(*) FROM v WHERE v.metrica = m.metrica AND v.valor > f.limite) AS outliers
+FROM m LEFT JOIN f ON m.metrica = f.metrica
+"""
+
+BOXPLOT_STATS_SQL = METRIC_VALUES_SQL + """
+, q AS (SELECT metrica, quantile_cont(valor, 0.25) AS q1, quantile_cont(valor, 0.5) AS mediana,
+               quantile_cont(valor, 0.75) AS q3 FROM v GROUP BY metrica)
+SELECT m.metrica, q.q1, q.mediana, q.q3,
+       (SELECT min(valor) FROM v WHERE v.metrica = m.metrica AND v.valor >= q.q1 - 1.5 * (q.q3 - q.q1)) AS bigode_inferior,
+       (SELECT max(valor) FROM v WHERE v.metrica = m.metrica AND v.valor <= q.q3 + 1.5 * (q.q3 - q.q1)) AS bigode_superior
+FROM m LEFT JOIN q ON m.metrica = q.metrica
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rodostar import domain
+from rodostar.operators import sql_parts as _sql
 from rodostar.functions import capitalize_first, pct_half_up, ratio_half_up
 from rodostar.operators.mart import located_fact
 
@@ -89,3 +90,59 @@ def fatality_by_role(fact: DataFrame, role: DataFrame) -> DataFrame:
         "fatais",
         pct_half_up(F.col("fatais"), F.col("total"), 2).alias("pct_fatal"),
     ).orderBy("pct_fatal", "papel")
+
+
+# --- SQL restatements (DuckDB) ---------------------------------------------
+
+NATIONAL_STATE_SHARE_SQL = f"""
+WITH {_sql.MART_CTES},
+g AS (
+  SELECT upper(l.uf) AS uf, CAST(sum(f.qtd_registros_envolvidos) AS BIGINT) AS envolvidos
+  FROM fact f JOIN location l ON f.id_localidade = l.id_localidade GROUP BY upper(l.uf)
+),
+t AS (SELECT sum(qtd_registros_envolvidos) AS total FROM fact)
+SELECT g.uf, g.envolvidos, {_sql.pct_sql('g.envolvidos', 't.total', 2)} AS share_pct
+FROM g, t ORDER BY g.envolvidos DESC, g.uf NULLS LAST LIMIT 10
+"""
+
+MONTHLY_ACCIDENTS_SQL = f"""
+WITH {_sql.MART_CTES}
+SELECT c.ano, c.mes, c.mes_ano, count(DISTINCT f.id_acidente_original) AS total_acidentes
+FROM fact f JOIN calendar c ON f.id_data = c.id_data GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""
+
+AVG_VEHICLES_BY_ROLE_SQL = f"""
+WITH {_sql.MART_CTES}
+SELECT r.tipo_envolvido, {_sql.ratio_sql('sum(f.total_veiculos_no_acidente)', 'count(*)', 2)} AS media_veiculos_por_acidente
+FROM fact f JOIN role r ON f.id_envolvido = r.id_envolvido GROUP BY r.tipo_envolvido
+ORDER BY media_veiculos_por_acidente DESC, r.tipo_envolvido
+"""
+
+SEGMENT_VS_NATIONAL_SQL = f"""
+WITH {_sql.MART_CTES},
+lf AS (SELECT f.*, l.uf FROM fact f JOIN location l ON f.id_localidade = l.id_localidade),
+r AS (
+  SELECT '{domain.SEGMENT_LABEL}' AS recorte,
+         CAST(coalesce(sum(qtd_registros_envolvidos) FILTER (WHERE lower(uf) = '{domain.SEGMENT_STATE}'), 0) AS BIGINT) AS envolvidos,
+         CAST(coalesce(sum(qtd_registros_envolvidos) FILTER (WHERE lower(uf) = '{domain.SEGMENT_STATE}' AND is_fatal = 1), 0) AS BIGINT) AS fatais
+  FROM lf
+  UNION ALL
+  SELECT '{domain.NATIONAL_LABEL}', CAST(coalesce(sum(qtd_registros_envolvidos), 0) AS BIGINT),
+         CAST(coalesce(sum(qtd_registros_envolvidos) FILTER (WHERE is_fatal = 1), 0) AS BIGINT)
+  FROM lf
+)
+SELECT *, {_sql.pct_sql('fatais', 'envolvidos', 2)} AS letalidade_pct FROM r
+"""
+
+FATALITY_BY_ROLE_SQL = f"""
+WITH {_sql.MART_CTES},
+g AS (
+  SELECT r.tipo_envolvido, CAST(sum(f.qtd_registros_envolvidos) AS BIGINT) AS total,
+         CAST(coalesce(sum(f.qtd_registros_envolvidos) FILTER (WHERE f.is_fatal = 1), 0) AS BIGINT) AS fatais
+  FROM fact f JOIN role r ON f.id_envolvido = r.id_envolvido
+  WHERE r.tipo_envolvido NOT IN ('{domain.UNKNOWN_ROLE}', '{domain.WITNESS_ROLE}') GROUP BY r.tipo_envolvido
+)
+SELECT upper(substr(tipo_envolvido, 1, 1)) || lower(substr(tipo_envolvido, 2)) AS papel, total, fatais,
+       {_sql.pct_sql('fatais', 'total', 2)} AS pct_fatal
+FROM g ORDER BY pct_fatal, papel
+"""

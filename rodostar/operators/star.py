@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rodostar.operators import sql_parts as _sql
+
 
 
 def resolve_states(
@@ -79,3 +81,16 @@ def slice_star(
         "ano",
         "mes",
     )
+
+
+# --- SQL restatements (DuckDB) ---------------------------------------------
+
+RESOLVE_STATES_SQL = f"WITH {_sql.MART_CTES} SELECT uf FROM offered"
+
+FILTER_OPTIONS_SQL = f"""
+WITH {_sql.MART_CTES}
+SELECT DISTINCT 'ano' AS dimensao, CAST(ano AS VARCHAR) AS valor FROM calendar
+UNION ALL SELECT 'uf', uf FROM offered
+"""
+
+SLICE_STAR_SQL = f"WITH {_sql.MART_CTES} SELECT * FROM star"
