@@ -8,6 +8,7 @@ generation and never call back into Python.
 from rodostar.functions.dates import parse_date
 from rodostar.functions.keys import location_key, plain_double_text, role_key
 from rodostar.functions.numbers import (
+    parse_count,
     parse_counter,
     parse_decimal_comma,
     parse_id,
@@ -38,6 +39,7 @@ __all__ = [
     "normalize_code",
     "normalize_identifier",
     "normalize_numeric_code",
+    "parse_count",
     "parse_counter",
     "parse_date",
     "parse_decimal_comma",

@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scientific notation as Java prints a double: sign, one digit, fraction, exponent.
-_SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-
 # Text standing in for a NULL part of a key.
 NULL_TEXT_KEY = "NI"
 NULL_NUMBER_KEY = "0"
@@ -26,29 +23,23 @@ def normalize_zero(c: Column) -> Column:
 def plain_double_text(c: Column) -> Column:
     """Shortest round-trip decimal text of a double, always in plain notation.
 
-    Spark prints doubles like Java (``45.0``, ``1.0E-4``, ``1.0E7``); the
-    scientific forms are rewritten by moving the decimal point so that the
-    digits stay the shortest ones and at least one digit follows the point.
+    Spark prints a double like Java (``45.0``, ``1.0E-4``, ``1.0E7``).  The
+    scientific forms are rewritten through a decimal built from those same
+    digits, then trailing zeros are dropped while keeping one digit after
+    the point.  -0.0 is written as ``0.0``.
     """
     v = normalize_zero(c)
     s = v.cast("string")
-    sign = F.regexp_extract(s, _SCIENTIFIC, 1)
-    head = F.regexp_extract(s, _SCIENTIFIC, 2)
-    tail = F.regexp_extract(s, _SCIENTIFIC, 3)
-    exp = F.regexp_extract(s, _SCIENTIFIC, 4).try_cast("int")
-    # All significant digits, without the trailing zero Java adds to "1.0E7".
-    digits = F.when(tail == "0", head).otherwise(F.concat(head, tail))
-    n = F.length(digits)
-    negative_exp = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    whole = F.concat(digits, F.repeat(F.lit("0"), F.greatest(exp + 1 - n, F.lit(0))), F.lit(".0"))
-    split = F.concat(
-        F.substring(digits, F.lit(1), exp + 1),
-        F.lit("."),
-        F.substring(digits, exp + 2, F.lit(1 << 20)),
+    magnitude = F.abs(v)
+    # A decimal wide enough for the value keeps every printed digit.
+    exact = (
+        F.when(magnitude < 1, v.try_cast("decimal(38,37)").cast("string"))
+        .when(magnitude < 1e20, v.try_cast("decimal(38,18)").cast("string"))
+        .otherwise(v.try_cast("decimal(38,0)").cast("string"))
     )
-    positive_exp = F.concat(sign, F.when(n <= exp + 1, whole).otherwise(split))
-    rewritten = F.when(exp < 0, negative_exp).otherwise(positive_exp)
-    return F.when(s.contains("E"), rewritten).otherwise(s)
+    plain = F.regexp_replace(F.regexp_replace(exact, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
+    plain = F.when(plain.contains("."), plain).otherwise(F.concat(plain, F.lit(".0")))
+    return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
 
 
 def location_key(uf: Column, latitude: Column, longitude: Column) -> Column:

@@ -25,7 +25,9 @@ def parse_integer(c: Column, to_type: str = "bigint") -> Column:
     """
     t = trim_blank(c)
     exact = t.try_cast(_EXACT_DECIMAL)
-    return F.when(t.rlike(NUMBER_PATTERN), F.round(exact, 0).try_cast(to_type))
+    general = F.when(t.rlike(NUMBER_PATTERN), F.round(exact, 0).try_cast(to_type))
+    # Plain integer text, the common case, parses directly without a decimal.
+    return F.coalesce(t.try_cast(to_type), general)
 
 
 def parse_id(c: Column) -> Column:
@@ -38,6 +40,11 @@ def parse_counter(c: Column) -> Column:
     return F.coalesce(parse_integer(c, "int").cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def parse_count(c: Column) -> Column:
+    """Count read for profiling: trimmed number rounded half away from zero, 0 when missing or unparsable."""
+    return F.coalesce(parse_integer(c, "bigint"), F.lit(0).cast("bigint"))
+
+
 def parse_decimal_comma(c: Column) -> Column:
     """Coordinate: comma read as a decimal point; NULL if missing or not a plain signed decimal."""
     t = F.translate(missing_to_null(c), ",", ".")

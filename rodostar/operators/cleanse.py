@@ -154,7 +154,13 @@ def unpivot_checks(wide: DataFrame, checks: list[Check]) -> DataFrame:
 
 
 def validate_contract(accepted: DataFrame, states: DataFrame) -> DataFrame:
-    """Failures per (coluna, regra) of the accepted rows: always all 26 rows, zeros included."""
+    """Failures per (coluna, regra) of the accepted rows: always all 26 rows, zeros included.
+
+    The column set and types are checked first, from the schema alone.
+    """
+    problems = schema_problems(accepted)
+    if problems:
+        raise ValueError("accepted rows do not have the trusted columns: " + "; ".join(problems))
     checks = contract_checks()
     flagged = with_known_state(accepted, states)
     return unpivot_checks(flagged.agg(*check_columns(checks)), checks)

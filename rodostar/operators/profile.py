@@ -18,7 +18,7 @@ from rodostar.operators import sql_parts as _sql
 from rodostar.functions import (
     col_or_null,
     is_missing_raw,
-    parse_counter,
+    parse_count,
     parse_date,
     parse_decimal_comma,
     pct_half_up,
@@ -157,7 +157,7 @@ def consistency_rules(raw: DataFrame) -> DataFrame:
     present = set(raw.columns)
 
     def counter(name: str) -> Column:
-        return parse_counter(col_or_null(raw, name))
+        return parse_count(col_or_null(raw, name))
 
     mortos, leves, graves = counter("mortos"), counter("feridos_leves"), counter("feridos_graves")
     ilesos, ignorados, pessoas, feridos = counter("ilesos"), counter("ignorados"), counter("pessoas"), counter("feridos")
@@ -234,9 +234,9 @@ def accident_rollup(raw: DataFrame) -> DataFrame:
     return raw.groupBy("id").agg(
         F.countDistinct("pesid").alias("pessoas"),
         F.countDistinct("id_veiculo").alias("veiculos"),
-        F.sum(parse_counter(F.col("mortos"))).cast("bigint").alias("mortos"),
-        F.sum(parse_counter(F.col("feridos_graves"))).cast("bigint").alias("feridos_graves"),
-        F.sum(parse_counter(F.col("feridos_leves"))).cast("bigint").alias("feridos_leves"),
+        F.sum(parse_count(F.col("mortos"))).cast("bigint").alias("mortos"),
+        F.sum(parse_count(F.col("feridos_graves"))).cast("bigint").alias("feridos_graves"),
+        F.sum(parse_count(F.col("feridos_leves"))).cast("bigint").alias("feridos_leves"),
     )
 
 
@@ -427,10 +427,10 @@ SELECT uf, {_sql.pct_sql('m', 'n', 2)} AS percentual_nulo FROM (
 
 CONSISTENCY_RULES_SQL = f"""
 WITH c AS (
-  SELECT {_sql.counter_sql('mortos')} AS mortos, {_sql.counter_sql('feridos_leves')} AS leves,
-         {_sql.counter_sql('feridos_graves')} AS graves, {_sql.counter_sql('ilesos')} AS ilesos,
-         {_sql.counter_sql('ignorados')} AS ignorados, {_sql.counter_sql('pessoas')} AS pessoas,
-         {_sql.counter_sql('feridos')} AS feridos, lower(classificacao_acidente) AS cls,
+  SELECT {_sql.count_sql('mortos')} AS mortos, {_sql.count_sql('feridos_leves')} AS leves,
+         {_sql.count_sql('feridos_graves')} AS graves, {_sql.count_sql('ilesos')} AS ilesos,
+         {_sql.count_sql('ignorados')} AS ignorados, {_sql.count_sql('pessoas')} AS pessoas,
+         {_sql.count_sql('feridos')} AS feridos, lower(classificacao_acidente) AS cls,
          {_sql.trim_sql('id_veiculo')} AS veiculo,
          {_sql.coordinate_sql('latitude')} AS lat, {_sql.coordinate_sql('longitude')} AS lon
   FROM envolvidos_brutos
@@ -462,9 +462,9 @@ UNION ALL SELECT 'classificacao_acidente', count(DISTINCT classificacao_acidente
 
 ACCIDENT_ROLLUP_SQL = f"""
 SELECT id, count(DISTINCT pesid) AS pessoas, count(DISTINCT id_veiculo) AS veiculos,
-       CAST(sum({_sql.counter_sql('mortos')}) AS BIGINT) AS mortos,
-       CAST(sum({_sql.counter_sql('feridos_graves')}) AS BIGINT) AS feridos_graves,
-       CAST(sum({_sql.counter_sql('feridos_leves')}) AS BIGINT) AS feridos_leves
+       CAST(sum({_sql.count_sql('mortos')}) AS BIGINT) AS mortos,
+       CAST(sum({_sql.count_sql('feridos_graves')}) AS BIGINT) AS feridos_graves,
+       CAST(sum({_sql.count_sql('feridos_leves')}) AS BIGINT) AS feridos_leves
 FROM envolvidos_brutos GROUP BY id
 """
 

@@ -39,6 +39,10 @@ def counter_sql(x: str) -> str:
     return f"CAST(coalesce({integer_sql(x, 'INTEGER')}, 0) AS BIGINT)"
 
 
+def count_sql(x: str) -> str:
+    return f"coalesce({integer_sql(x, 'BIGINT')}, 0)"
+
+
 def coordinate_sql(x: str) -> str:
     t = f"replace({missing_to_null_sql(x)}, ',', '.')"
     return f"(CASE WHEN regexp_full_match({t}, '{PLAIN_RE}') THEN TRY_CAST({t} AS DOUBLE) END)"

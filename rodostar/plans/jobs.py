@@ -22,7 +22,7 @@ from rodostar.operators.cleanse import (
 )
 from rodostar.operators.mart import kpi_by_state
 from rodostar.plans.mart_plan import Mart, mart_from_accepted
-from rodostar.session import checkpoint_root
+from rodostar.session import materialize
 
 KPI_VIEW = "v_kpi_envolvidos_por_uf"
 
@@ -61,7 +61,7 @@ def run_cleansing(
 ) -> CleansingRun:
     """Raw rows to trusted and quarantine, gated by the data contract.
 
-    The raw rows are cleaned once and checkpointed into the shared folder;
+    The raw rows are cleaned once and staged as Parquet in the shared folder;
     the run report and every contract check are then one aggregation over
     that copy.  Rejects always replace the previous quarantine (an empty run
     leaves it empty).  The trusted table is overwritten only when no check
@@ -69,11 +69,10 @@ def run_cleansing(
     failed check.
     """
     spark = raw.sparkSession
-    checkpoint_root(spark)
     run_date = run_date or dt.date.today()
     cleaned = clean_records(raw)
     flagged = with_known_state(cleaned, states).withColumn(ACCEPTED, is_accepted(cleaned))
-    staged = flagged.checkpoint(eager=True)
+    staged = materialize(flagged, "cleansing")
 
     checks = contract_checks()
     ok = F.col(ACCEPTED)
@@ -91,8 +90,7 @@ def run_cleansing(
     )
     rejected.write.mode("overwrite").parquet(quarantine_path)
 
-    report_path = os.path.join(report_dir, f"relatorio_transformacao_{run_date.isoformat()}")
-    spark.createDataFrame([report]).select(*report).coalesce(1).write.mode("overwrite").json(report_path)
+    report_path = write_run_report(staged.agg(*run_stats_columns(ok)), report_dir, run_date)
 
     run = CleansingRun(report, failures, schema, accepted, rejected,
                        paths={"trusted": trusted_path, "quarantine": quarantine_path, "report": report_path})
@@ -105,6 +103,20 @@ def run_cleansing(
     return run
 
 
+def write_run_report(stats: DataFrame, report_dir: str, run_date: dt.date | None = None) -> str:
+    """Write the one-row run report as JSON in a folder named after the run date."""
+    run_date = run_date or dt.date.today()
+    path = os.path.join(report_dir, f"relatorio_transformacao_{run_date.isoformat()}")
+    stats.coalesce(1).write.mode("overwrite").json(path)
+    return path
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite ``path`` with ``df`` as Parquet and return the table as written."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_star_mart(
     spark: SparkSession,
     accepted: DataFrame,
@@ -114,12 +126,11 @@ def build_star_mart(
 ) -> tuple[DataFrame, Mart]:
     """Write the four mart tables as Parquet and return (tabela, linhas) plus the mart as written.
 
-    Accepted rows are checkpointed once and feed the three data-dependent
+    Accepted rows are staged once as Parquet and feed the three data-dependent
     tables; each table's row count is observed while it is written, so no
     table is read twice.  The per-state view is registered, not saved.
     """
-    checkpoint_root(spark)
-    staged = accepted.checkpoint(eager=True)
+    staged = materialize(accepted, "mart_input")
     mart = mart_from_accepted(spark, staged, start, end)
     counts = []
     written: dict[str, DataFrame] = {}
@@ -152,15 +163,14 @@ class IngestRun:
 def ingest_yearly_archives(archives: DataFrame, snapshot_dir: str, stamp: dt.date | None = None) -> IngestRun:
     """Decode every archive once, report each one, and write one dated raw snapshot.
 
-    The decoded rows are checkpointed so that the status report, the total
+    The decoded rows are staged as Parquet so that the status report, the total
     and the snapshot all read the same decoding.  A rerun writes no snapshot
     when one of any date is already there.
     """
     from rodostar.sources.archives import archive_rows, archive_status, decode_archives
     from rodostar.sources.csv import write_raw_snapshot
 
-    checkpoint_root(archives.sparkSession)
-    decoded = decode_archives(archives).checkpoint(eager=True)
+    decoded = materialize(decode_archives(archives), "archives")
     rows = archive_rows(decoded)
     status = archive_status(decoded)
     total = status.agg(F.coalesce(F.sum("linhas"), F.lit(0)).alias("t")).first()["t"]

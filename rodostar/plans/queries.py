@@ -20,8 +20,8 @@ from rodostar import domain
 from rodostar.operators import cleanse, dashboard, mart, profile, quantiles, reports, star
 from rodostar.plans import jobs
 from rodostar.plans import reports as bundles
-from rodostar.plans.mart_plan import Mart, mart_from_raw
-from rodostar.session import read_table, work_dir
+from rodostar.plans.mart_plan import Mart, mart_from_accepted
+from rodostar.session import materialize, read_table, spread_small_input, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,12 @@ DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, domain.RAW_TABLE)
+    return spread_small_input(read_table(spark, folder, domain.RAW_TABLE))
+
+
+def _accepted(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted rows, cleansed once and staged as Parquet for every branch of the plan."""
+    return materialize(cleanse.accepted_rows(_raw(spark, folder), keep), "accepted")
 
 
 def _states(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +42,7 @@ def _states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, folder: str) -> Mart:
-    return mart_from_raw(spark, _raw(spark, folder))
+    return mart_from_accepted(spark, _accepted(spark, folder))
 
 
 def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, Mart]:
@@ -67,44 +72,52 @@ def cleanse_to_trusted(spark: SparkSession, folder: str) -> DataFrame:
         )
     except jobs.ContractViolation as failure:
         log.warning("%s", failure)
-        return cleanse.accepted_rows(_raw(spark, folder))
+        return _accepted(spark, folder)
     return run.accepted
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return cleanse.quarantine_rows(_raw(spark, folder))
+    """Write the rejects as the quarantine table (replacing it, empty or not) and return it."""
+    path = os.path.join(work_dir(spark, "quarantine", fresh=True), "quarentena")
+    return jobs.write_table(cleanse.quarantine_rows(_raw(spark, folder)), path)
 
 
 def transform_run_report(spark: SparkSession, folder: str) -> DataFrame:
-    return cleanse.run_stats(_raw(spark, folder))
+    """Count a cleansing run, write the dated report, and return the counts."""
+    stats = cleanse.run_stats(_raw(spark, folder)).checkpoint(eager=True)
+    jobs.write_run_report(stats, work_dir(spark, "reports", fresh=True))
+    return stats
 
 
 def validate_trusted_contract(spark: SparkSession, folder: str) -> DataFrame:
-    return cleanse.validate_contract(cleanse.accepted_rows(_raw(spark, folder)), _states(spark, folder))
+    return cleanse.validate_contract(_accepted(spark, folder), _states(spark, folder))
 
 
 # --- mart ------------------------------------------------------------------
 
 
 def build_star_mart(spark: SparkSession, folder: str) -> DataFrame:
-    counts, _ = jobs.build_star_mart(spark, cleanse.accepted_rows(_raw(spark, folder)), work_dir(spark, "mart", fresh=True))
+    accepted = cleanse.accepted_rows(_raw(spark, folder))
+    counts, _ = jobs.build_star_mart(spark, accepted, work_dir(spark, "mart", fresh=True))
     return counts
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    return mart.dim_location(cleanse.accepted_rows(_raw(spark, folder)))
+    return mart.dim_location(_accepted(spark, folder))
 
 
 def dim_role(spark: SparkSession, folder: str) -> DataFrame:
-    return mart.dim_role(cleanse.accepted_rows(_raw(spark, folder)))
+    return mart.dim_role(_accepted(spark, folder))
 
 
 def fact_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return mart.fact_incidents(cleanse.accepted_rows(_raw(spark, folder)))
+    """Write the fact as Parquet (replacing an earlier one) and return it."""
+    path = os.path.join(work_dir(spark, "fact", fresh=True), domain.FACT_TABLE)
+    return jobs.write_table(mart.fact_incidents(_accepted(spark, folder)), path)
 
 
 def cyclic_date_fact(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = cleanse.accepted_rows(_raw(spark, folder), keep=(domain.SOURCE_FILE, domain.SOURCE_LINE))
+    accepted = _accepted(spark, folder, keep=(domain.SOURCE_FILE, domain.SOURCE_LINE))
     return mart.cyclic_date_fact(accepted)
 
 
@@ -345,10 +358,11 @@ def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_yearly_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every archive of the archive table: write the snapshot and return the raw rows."""
-    run = jobs.ingest_yearly_archives(
-        read_table(spark, folder, domain.ARCHIVE_TABLE), work_dir(spark, "landing", fresh=True)
-    )
+    """Land every archive of the archive table: report, write the snapshot, return the raw rows."""
+    out = work_dir(spark, "landing", fresh=True)
+    run = jobs.ingest_yearly_archives(read_table(spark, folder, domain.ARCHIVE_TABLE), os.path.join(out, "snapshots"))
+    run.status.write.mode("overwrite").parquet(os.path.join(out, "situacao_arquivos"))
+    log.info("landed %d data lines; snapshot %s", run.total_lines, run.snapshot)
     return run.rows
 
 
