@@ -50,8 +50,8 @@ def inferred_types(df: DataFrame) -> DataFrame:
 
 
 def snapshot_exists(spark: SparkSession, folder: str) -> bool:
-    """Whether any committed snapshot, of any date, already lies in ``folder``."""
-    pattern = os.path.join(folder, f"{SNAPSHOT_PREFIX}*", "_SUCCESS")
+    """Whether any snapshot, of any date, already lies in ``folder`` (one with a data file)."""
+    pattern = os.path.join(folder, f"{SNAPSHOT_PREFIX}*", "*.csv")
     try:
         return spark.read.format("binaryFile").load(pattern).select("path").limit(1).count() > 0
     except AnalysisException:
