@@ -370,3 +370,10 @@ def scan_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     from rodostar.sources.archives import latest_archive
 
     return latest_archive(read_table(spark, folder, domain.ARCHIVE_TABLE))
+
+
+def ingest_archive_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed archive: read, corrupt or without CSV, and its data lines."""
+    from rodostar.sources.archives import archive_status, decode_archives
+
+    return archive_status(decode_archives(read_table(spark, folder, domain.ARCHIVE_TABLE)))
