@@ -95,13 +95,14 @@ def top_roads(star: DataFrame, k: int = 5) -> DataFrame:
 
 def severity_by_role(star: DataFrame, role: DataFrame) -> DataFrame:
     """People per role and severity with the percentage within the role, largest first."""
-    joined = star.join(role, "id_envolvido", "inner").where(F.col("tipo_envolvido") != domain.UNKNOWN_ROLE)
+    per_role = star.groupBy("id_envolvido", "is_fatal").agg(F.sum(PEOPLE).alias("_people"))
+    joined = per_role.join(role, "id_envolvido", "inner").where(F.col("tipo_envolvido") != domain.UNKNOWN_ROLE)
     labelled = joined.select(
         capitalize_first(F.col("tipo_envolvido")).alias("papel_envolvido"),
         F.when(F.col("is_fatal") == 1, F.lit(domain.SEVERITY_FATAL)).otherwise(F.lit(domain.SEVERITY_NON_FATAL)).alias("severidade"),
-        PEOPLE,
+        "_people",
     )
-    grouped = labelled.groupBy("papel_envolvido", "severidade").agg(F.sum(PEOPLE).cast("bigint").alias("total_pessoas"))
+    grouped = labelled.groupBy("papel_envolvido", "severidade").agg(F.sum("_people").cast("bigint").alias("total_pessoas"))
     role_total = F.sum("total_pessoas").over(Window.partitionBy("papel_envolvido"))
     return grouped.withColumn("percentual_papel", pct_half_up(F.col("total_pessoas"), role_total, 1)).orderBy(
         F.desc("total_pessoas"), "papel_envolvido", "severidade"

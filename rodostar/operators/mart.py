@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -179,20 +180,26 @@ def cyclic_date_fact(
     accepted_with_source: DataFrame,
     start: dt.date = domain.CYCLIC_DATE_START,
     period: int = domain.CYCLIC_DATE_PERIOD,
+    stage: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """The fact with the legacy synthetic date: ``start + (n mod period)`` for row number n.
 
     Rows are numbered from 1 in (arquivo, num_linha) order.  Rows equal in
-    those are copies of one line, so they are collapsed first, numbered as a
-    block, and expanded again; the numbering itself never uses a global
-    window.
+    those are copies of one line, so they are collapsed first (grouping on
+    every column, which copies share), numbered as a block, and expanded
+    again; the numbering itself never uses a global window.  ``stage``, when
+    given, writes an intermediate table and returns it (for example
+    :func:`rodostar.session.materialize`), so the branches of the plan read
+    the collapsed and the numbered lines instead of recomputing them.
     """
+    stage = stage or (lambda df, _label: df)
     fact = fact_incidents(accepted_with_source, keep=(domain.SOURCE_FILE, domain.SOURCE_LINE))
     carried = [c for c in domain.FACT_COLUMNS if c != "id_data"]
-    lines = fact.groupBy(domain.SOURCE_FILE, domain.SOURCE_LINE).agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in carried]
+    lines = stage(
+        fact.groupBy(domain.SOURCE_FILE, domain.SOURCE_LINE, *carried).agg(F.count(F.lit(1)).alias("_copies")),
+        "cyclic_lines",
     )
-    numbered = number_lines(lines, domain.SOURCE_FILE, domain.SOURCE_LINE, "_copies")
+    numbered = stage(number_lines(lines, domain.SOURCE_FILE, domain.SOURCE_LINE, "_copies"), "cyclic_numbered")
     rows = expand_copies(numbered, "_copies", "_first_position", "_n")
     dated = rows.withColumn("id_data", F.date_add(F.lit(start), F.pmod(F.col("_n"), F.lit(period)).cast("int")))
     return dated.select(*domain.FACT_COLUMNS)
@@ -204,10 +211,19 @@ def located_fact(fact: DataFrame, location: DataFrame) -> DataFrame:
 
 
 def kpi_by_state(fact: DataFrame, location: DataFrame) -> DataFrame:
-    """Distinct accidents and people per cleaned state over the whole fact; NULL state is a group."""
-    return located_fact(fact, location).groupBy("uf").agg(
+    """Distinct accidents and people per cleaned state over the whole fact; NULL state is a group.
+
+    Fact rows are first reduced to one row per (location, accident), so the
+    join to the location dimension carries far fewer rows than the fact and
+    no hot location key; the distinct count per state then runs as Spark's
+    two-level aggregation.
+    """
+    per_point = fact.groupBy("id_localidade", "id_acidente_original").agg(
+        F.sum("qtd_registros_envolvidos").alias("_people")
+    )
+    return located_fact(per_point, location).groupBy("uf").agg(
         F.countDistinct("id_acidente_original").alias("total_acidentes"),
-        F.sum("qtd_registros_envolvidos").cast("bigint").alias("total_envolvidos_afetados"),
+        F.sum("_people").cast("bigint").alias("total_envolvidos_afetados"),
     )
 
 
@@ -223,10 +239,13 @@ def approx_accidents_by_state(fact: DataFrame, location: DataFrame, rsd: float =
     of accidents per state.  States whose estimate is small are recounted
     exactly, which touches only their own rows.
     """
-    located = located_fact(fact, location)
+    per_point = fact.groupBy("id_localidade", "id_acidente_original").agg(
+        F.sum("qtd_registros_envolvidos").alias("_people")
+    )
+    located = located_fact(per_point, location)
     approx = located.groupBy("uf").agg(
         F.approx_count_distinct("id_acidente_original", rsd).alias("_approx"),
-        F.sum("qtd_registros_envolvidos").cast("bigint").alias("total_envolvidos_afetados"),
+        F.sum("_people").cast("bigint").alias("total_envolvidos_afetados"),
     )
     small = approx.filter(F.col("_approx") < EXACT_BELOW).select(F.col("uf").alias("_small_uf"))
     exact = (

@@ -20,8 +20,9 @@ def national_state_share(fact: DataFrame, location: DataFrame, k: int = 10) -> D
     Invalid codes, empty and NULL states are groups too; the share is of all
     fact rows.
     """
-    grouped = located_fact(fact, location).groupBy(F.upper("uf").alias("uf")).agg(
-        F.sum(PEOPLE).cast("bigint").alias("envolvidos")
+    per_point = fact.groupBy("id_localidade").agg(F.sum(PEOPLE).alias("_people"))
+    grouped = located_fact(per_point, location).groupBy(F.upper("uf").alias("uf")).agg(
+        F.sum("_people").cast("bigint").alias("envolvidos")
     )
     total = F.sum("envolvidos").over(Window.partitionBy(F.lit(0)))
     shared = grouped.withColumn("share_pct", pct_half_up(F.col("envolvidos"), total, 2))
@@ -39,9 +40,12 @@ def monthly_accidents(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def avg_vehicles_by_role(fact: DataFrame, role: DataFrame) -> DataFrame:
     """Row-weighted mean of vehicles per accident for each role, highest first."""
-    grouped = fact.join(role, "id_envolvido", "inner").groupBy("tipo_envolvido").agg(
+    per_role = fact.groupBy("id_envolvido").agg(
         F.sum("total_veiculos_no_acidente").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
+    grouped = per_role.join(role, "id_envolvido", "inner").groupBy("tipo_envolvido").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")
+    )
     return grouped.select(
         "tipo_envolvido",
         ratio_half_up(F.col("_sum"), F.col("_n"), 2).alias("media_veiculos_por_acidente"),
@@ -55,18 +59,20 @@ def segment_vs_national(
     label: str = domain.SEGMENT_LABEL,
 ) -> DataFrame:
     """Per-person lethality of one state and of the whole country, as two rows from one pass."""
-    located = located_fact(fact, location)
+    per_point = fact.groupBy("id_localidade").agg(
+        F.sum(PEOPLE).alias("_people"), F.sum(F.when(F.col("is_fatal") == 1, F.col(PEOPLE))).alias("_fatal")
+    )
+    located = located_fact(per_point, location)
     in_state = F.lower(F.col("uf")) == F.lit(uf.lower())
-    fatal = F.col("is_fatal") == 1
 
-    def people(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col(PEOPLE))), F.lit(0)).cast("bigint")
+    def total(column, cond):
+        return F.coalesce(F.sum(F.when(cond, F.col(column))), F.lit(0)).cast("bigint")
 
     sums = located.agg(
-        people(in_state).alias("seg_people"),
-        people(in_state & fatal).alias("seg_fatal"),
-        people(F.lit(True)).alias("all_people"),
-        people(fatal).alias("all_fatal"),
+        total("_people", in_state).alias("seg_people"),
+        total("_fatal", in_state).alias("seg_fatal"),
+        total("_people", F.lit(True)).alias("all_people"),
+        total("_fatal", F.lit(True)).alias("all_fatal"),
     )
     rows = sums.selectExpr(
         f"stack(2, '{label}', seg_people, seg_fatal, '{domain.NATIONAL_LABEL}', all_people, all_fatal)"
@@ -77,12 +83,15 @@ def segment_vs_national(
 
 def fatality_by_role(fact: DataFrame, role: DataFrame) -> DataFrame:
     """Fatal people / people per role, unknown roles and witnesses left out, lowest first."""
-    joined = fact.join(role, "id_envolvido", "inner").where(
+    per_role = fact.groupBy("id_envolvido").agg(
+        F.sum(PEOPLE).alias("_people"), F.sum(F.when(F.col("is_fatal") == 1, F.col(PEOPLE))).alias("_fatal")
+    )
+    joined = per_role.join(role, "id_envolvido", "inner").where(
         ~F.col("tipo_envolvido").isin(domain.UNKNOWN_ROLE, domain.WITNESS_ROLE)
     )
     grouped = joined.groupBy("tipo_envolvido").agg(
-        F.sum(PEOPLE).cast("bigint").alias("total"),
-        F.coalesce(F.sum(F.when(F.col("is_fatal") == 1, F.col(PEOPLE))), F.lit(0)).cast("bigint").alias("fatais"),
+        F.sum("_people").cast("bigint").alias("total"),
+        F.coalesce(F.sum("_fatal"), F.lit(0)).cast("bigint").alias("fatais"),
     )
     return grouped.select(
         capitalize_first(F.col("tipo_envolvido")).alias("papel"),

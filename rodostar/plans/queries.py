@@ -118,7 +118,7 @@ def fact_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def cyclic_date_fact(spark: SparkSession, folder: str) -> DataFrame:
     accepted = _accepted(spark, folder, keep=(domain.SOURCE_FILE, domain.SOURCE_LINE))
-    return mart.cyclic_date_fact(accepted)
+    return mart.cyclic_date_fact(accepted, stage=materialize)
 
 
 def kpi_by_state(spark: SparkSession, folder: str) -> DataFrame:
