@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from rodostar import domain
 from rodostar.operators.cleanse import (
     ACCEPTED,
-    KNOWN_STATE,
     clean_records,
     contract_checks,
     is_accepted,
@@ -20,7 +19,7 @@ from rodostar.operators.cleanse import (
     schema_problems,
     with_known_state,
 )
-from rodostar.operators.mart import kpi_by_state
+from rodostar.operators.mart import cyclic_date_fact, kpi_by_state
 from rodostar.plans.mart_plan import Mart, mart_from_accepted
 from rodostar.session import materialize
 
@@ -123,15 +122,22 @@ def build_star_mart(
     out_dir: str,
     start: dt.date = domain.CALENDAR_START,
     end: dt.date = domain.CALENDAR_END,
+    date_mode: str = "real",
 ) -> tuple[DataFrame, Mart]:
     """Write the four mart tables as Parquet and return (tabela, linhas) plus the mart as written.
 
     Accepted rows are staged once as Parquet and feed the three data-dependent
     tables; each table's row count is observed while it is written, so no
     table is read twice.  The per-state view is registered, not saved.
+    ``date_mode='cyclic'`` dates the fact with the legacy synthetic date,
+    which needs the source file and line columns in ``accepted``.
     """
+    if date_mode not in ("real", "cyclic"):
+        raise ValueError("date_mode must be 'real' or 'cyclic'")
     staged = materialize(accepted, "mart_input")
     mart = mart_from_accepted(spark, staged, start, end)
+    if date_mode == "cyclic":
+        mart = Mart(mart.calendar, mart.location, mart.role, cyclic_date_fact(staged, stage=materialize))
     counts = []
     written: dict[str, DataFrame] = {}
     for name, table in mart.tables().items():

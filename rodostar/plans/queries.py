@@ -14,7 +14,6 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rodostar import domain
 from rodostar.operators import cleanse, dashboard, mart, profile, quantiles, reports, star
