@@ -61,17 +61,16 @@ def cleanse_to_trusted(spark: SparkSession, folder: str) -> DataFrame:
     accepted rows are the answer either way.
     """
     out = work_dir(spark, "cleansing", fresh=True)
-    try:
-        run = jobs.run_cleansing(
-            _raw(spark, folder),
-            _states(spark, folder),
-            os.path.join(out, "trusted"),
-            os.path.join(out, "quarantine"),
-            os.path.join(out, "reports"),
-        )
-    except jobs.ContractViolation as failure:
-        log.warning("%s", failure)
-        return _accepted(spark, folder)
+    run = jobs.run_cleansing(
+        _raw(spark, folder),
+        _states(spark, folder),
+        os.path.join(out, "trusted"),
+        os.path.join(out, "quarantine"),
+        os.path.join(out, "reports"),
+        raise_on_failure=False,
+    )
+    if not run.trusted_written:
+        log.warning("%s", jobs.ContractViolation(run.failures, run.schema))
     return run.accepted
 
 
