@@ -149,23 +149,41 @@ CONSISTENCY_RULES = (
 )
 
 
+AUDIT_COUNTERS = ("mortos", "feridos_leves", "feridos_graves", "ilesos", "ignorados", "pessoas", "feridos")
+
+
+def audit_projection(raw: DataFrame) -> DataFrame:
+    """Raw rows plus the parsed columns the consistency rules read.
+
+    Adds ``_classificacao`` (lower-cased label), ``_veiculo`` (trimmed vehicle
+    id), ``_latitude`` and ``_longitude`` (parsed as in cleansing) and one
+    ``_<counter>`` per outcome counter (a number, 0 when absent or
+    unparsable).
+    """
+    extra = {
+        "_classificacao": F.lower(col_or_null(raw, "classificacao_acidente")),
+        "_veiculo": trim_blank(col_or_null(raw, "id_veiculo")),
+        "_latitude": parse_decimal_comma(col_or_null(raw, "latitude")),
+        "_longitude": parse_decimal_comma(col_or_null(raw, "longitude")),
+    }
+    for name in AUDIT_COUNTERS:
+        extra[f"_{name}"] = parse_count(col_or_null(raw, name))
+    return raw.withColumns(extra)
+
+
 def consistency_rules(raw: DataFrame) -> DataFrame:
     """Rows breaking each of seven cross-column rules, all counted in one aggregation.
 
     A rule whose source column is missing from the input reports NULL.
     """
     present = set(raw.columns)
-
-    def counter(name: str) -> Column:
-        return parse_count(col_or_null(raw, name))
-
-    mortos, leves, graves = counter("mortos"), counter("feridos_leves"), counter("feridos_graves")
-    ilesos, ignorados, pessoas, feridos = counter("ilesos"), counter("ignorados"), counter("pessoas"), counter("feridos")
+    audit = audit_projection(raw)
+    c = {name: F.col(f"_{name}") for name in AUDIT_COUNTERS}
+    mortos, leves, graves = c["mortos"], c["feridos_leves"], c["feridos_graves"]
+    ilesos, ignorados, pessoas, feridos = c["ilesos"], c["ignorados"], c["pessoas"], c["feridos"]
     victims = mortos + leves + graves
-    label = F.lower(col_or_null(raw, "classificacao_acidente"))
-    vehicle = trim_blank(col_or_null(raw, "id_veiculo"))
-    lat = parse_decimal_comma(col_or_null(raw, "latitude"))
-    lon = parse_decimal_comma(col_or_null(raw, "longitude"))
+    label, vehicle = F.col("_classificacao"), F.col("_veiculo")
+    lat, lon = F.col("_latitude"), F.col("_longitude")
     lat_lo, lat_hi = domain.LATITUDE_RANGE
     lon_lo, lon_hi = domain.LONGITUDE_RANGE
 
@@ -197,7 +215,7 @@ def consistency_rules(raw: DataFrame) -> DataFrame:
             aggs.append(F.count_if(flag(cond)).cast("bigint").alias(name))
         else:
             aggs.append(F.lit(None).cast("bigint").alias(name))
-    wide = raw.agg(*aggs)
+    wide = audit.agg(*aggs)
     return wide.unpivot([], list(CONSISTENCY_RULES), "regra", "violacoes")
 
 

@@ -63,3 +63,9 @@ def load_mart(spark: SparkSession, folder: str) -> Mart:
         role=read(domain.DIM_ROLE),
         fact=read(domain.FACT_TABLE),
     )
+
+
+def register_views(mart: Mart) -> None:
+    """Register the four mart tables as temporary views under their table names."""
+    for name, table in mart.tables().items():
+        table.createOrReplaceTempView(name)

@@ -74,3 +74,31 @@ def write_raw_snapshot(df: DataFrame, folder: str, stamp: dt.date | None = None)
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     text.write.options(**RAW_CSV_OPTIONS).option("emptyValue", "").option("quoteAll", "false").mode("errorifexists").csv(path)
     return path
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> str:
+    """Path of the newest snapshot in ``folder`` by file modification time, ties by path.
+
+    Only the file listing is read (no contents).  Fails when the folder
+    holds no snapshot.
+    """
+    pattern = os.path.join(folder, f"{SNAPSHOT_PREFIX}*", "*.csv")
+    try:
+        files = spark.read.format("binaryFile").load(pattern).select("path", "modificationTime")
+    except AnalysisException as missing:
+        raise FileNotFoundError(f"no raw snapshot under {folder}") from missing
+    snapshot = F.regexp_extract(F.col("path"), rf"^(.*/{SNAPSHOT_PREFIX}[^/]*)/[^/]*$", 1)
+    newest = files.select(F.max(F.struct("modificationTime", snapshot.alias("snapshot"))).alias("m")).first()
+    if newest is None or newest["m"] is None:
+        raise FileNotFoundError(f"no raw snapshot under {folder}")
+    return newest["m"]["snapshot"]
+
+
+def consolidate_batches(batches: list[DataFrame]) -> DataFrame:
+    """Stack yearly batches by column name; a column a batch lacks is NULL there, repeats are kept."""
+    if not batches:
+        raise ValueError("no batch to consolidate")
+    stacked = batches[0]
+    for batch in batches[1:]:
+        stacked = stacked.unionByName(batch, allowMissingColumns=True)
+    return stacked

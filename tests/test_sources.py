@@ -105,3 +105,19 @@ def test_storage_report(spark, scratch_dir):
     csv_bytes = sum(os.path.getsize(os.path.join(csv_path, f)) for f in os.listdir(csv_path) if f.endswith(".csv"))
     assert row.csv_mb == round(csv_bytes / 1048576, 2)
     assert row.parquet_mb > 0
+
+
+def test_latest_snapshot_and_batches(spark, scratch_dir):
+    import time
+
+    a = spark.createDataFrame([("1", "x")], "id string, condicao_metereologica string")
+    b = spark.createDataFrame([("y", "2", "1")], "condicao_meteorologica string, id string, pessoas string")
+    first = csv.write_raw_snapshot(a, os.path.join(scratch_dir, "one"), dt.date(2025, 1, 1))
+    time.sleep(1.1)
+    second = csv.write_raw_snapshot(b, os.path.join(scratch_dir, "two"), dt.date(2024, 1, 1))
+    assert csv.latest_snapshot(spark, os.path.join(scratch_dir, "one")).endswith(os.path.basename(first))
+    stacked = csv.consolidate_batches([csv.read_csv_strings(spark, first), csv.read_csv_strings(spark, second)])
+    got = sorted(tuple(r) for r in stacked.select("id", "condicao_metereologica", "condicao_meteorologica", "pessoas").collect())
+    assert got == [("1", "x", None, None), ("2", None, "y", "1")]
+    with pytest.raises(FileNotFoundError):
+        csv.latest_snapshot(spark, os.path.join(scratch_dir, "none"))
