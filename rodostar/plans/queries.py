@@ -197,7 +197,7 @@ def accidents_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """All nine panels for the default selection, as (painel, linha) rows."""
-    panels = bundles.dashboard_refresh(_mart(spark, folder), _states(spark, folder))
+    panels = bundles.dashboard_refresh(_mart(spark, folder), _states(spark, folder), stage=materialize)
     return bundles.as_long(panels)
 
 

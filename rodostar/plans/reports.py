@@ -8,7 +8,7 @@ bundle is saved or shipped as a single result.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -34,13 +34,17 @@ def dashboard_refresh(
     years: Sequence[int] | None = None,
     regions: Sequence[str] | None = None,
     selected: Sequence[str] | None = None,
-    persist: bool = True,
+    stage: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """The nine panels for one selection, all computed from one persisted star slice."""
+    """The nine panels for one selection, all computed from one shared star slice.
+
+    The slice is kept once for all panels: written through ``stage`` when
+    given (for example :func:`rodostar.session.materialize`), else persisted
+    in executor memory and disk.
+    """
     offered = resolve_states(states, mart.location, regions, selected)
     star = slice_star(mart.fact, mart.location, mart.calendar, offered, years)
-    if persist:
-        star = star.persist(StorageLevel.MEMORY_AND_DISK)
+    star = stage(star, "star") if stage else star.persist(StorageLevel.MEMORY_AND_DISK)
     by_state = dashboard.lethality_by_state(star)
     return {
         "kpi_summary": dashboard.kpi_summary(star),
