@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rodostar import domain
-from rodostar.operators import cleanse, dashboard, mart, profile, quantiles, reports, star
+from rodostar.operators import circumstances, cleanse, dashboard, mart, profile, quantiles, reports, star
 from rodostar.plans import jobs
 from rodostar.plans import reports as bundles
 from rodostar.plans.mart_plan import Mart, mart_from_accepted
@@ -375,3 +375,16 @@ def ingest_archive_report(spark: SparkSession, folder: str) -> DataFrame:
     from rodostar.sources.archives import archive_status, decode_archives
 
     return archive_status(decode_archives(read_table(spark, folder, domain.ARCHIVE_TABLE)))
+
+
+# --- circumstances ---------------------------------------------------------
+
+
+def accidents_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct accidents, person rows and fatal rows per hour of day of the accepted rows."""
+    return circumstances.accidents_by_hour(_accepted(spark, folder, keep=("horario",)))
+
+
+def lethality_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-person lethality per cleaned weather condition of the accepted rows."""
+    return circumstances.lethality_by_weather(_accepted(spark, folder))

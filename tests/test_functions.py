@@ -97,3 +97,9 @@ def test_pct_half_up(spark, num, den, digits, expected):
 def test_ratio_half_up(spark):
     row = spark.range(1).select(ratio_half_up(F.lit(5), F.lit(2), 0).alias("a"), ratio_half_up(F.lit(1005), F.lit(1000), 2).alias("b")).first()
     assert (row["a"], row["b"]) == (3.0, 1.01)
+
+
+def test_hour_of_day(spark):
+    from rodostar.operators.circumstances import hour_of_day
+
+    assert _apply(spark, ["07:27:00", "23:59", " 00:05:00 ", "24:00:00", "7:05", "NA", None], hour_of_day) == [7, 23, 0, None, None, None, None]

@@ -9,10 +9,12 @@ import math
 import duckdb
 import pytest
 
-from rodostar.operators import cleanse, dashboard, mart, profile, quantiles, reports, star
+from rodostar.operators import circumstances, cleanse, dashboard, mart, profile, quantiles, reports, star
 from rodostar.plans import queries as q
 
 PAIRS = {
+    "accidents_by_hour": (q.accidents_by_hour, circumstances.ACCIDENTS_BY_HOUR_SQL),
+    "lethality_by_weather": (q.lethality_by_weather, circumstances.LETHALITY_BY_WEATHER_SQL),
     "kpi_summary": (q.kpi_summary, dashboard.KPI_SUMMARY_SQL),
     "top_states_share": (q.top_states_share, dashboard.TOP_STATES_SHARE_SQL),
     "national_state_share": (q.national_state_share, reports.NATIONAL_STATE_SHARE_SQL),
