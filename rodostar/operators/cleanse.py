@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rodostar import domain
+from rodostar.session import STATES_MAX_ROWS, bounded_broadcast
 from rodostar.operators import sql_parts as _sql
 from rodostar.functions import (
     col_or_null,
@@ -136,7 +137,7 @@ def with_known_state(cleaned: DataFrame, states: DataFrame) -> DataFrame:
     broadcast; the flag comes from a left join and never drops a row.
     """
     codes = states.select(F.col("uf").alias("_uf_code")).distinct().withColumn(KNOWN_STATE, F.lit(True))
-    joined = cleaned.join(F.broadcast(codes), cleaned["uf"] == codes["_uf_code"], "left")
+    joined = cleaned.join(bounded_broadcast(codes, STATES_MAX_ROWS), cleaned["uf"] == codes["_uf_code"], "left")
     return joined.drop("_uf_code")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rodostar import domain
+from rodostar.session import CALENDAR_MAX_ROWS, STATES_MAX_ROWS, bounded_broadcast
 from rodostar.operators import sql_parts as _sql
 from rodostar.functions import capitalize_first, pct_half_up, road_label
 
@@ -168,7 +169,7 @@ def monthly_seasonality(star: DataFrame) -> DataFrame:
 
 def region_summary(star: DataFrame, states: DataFrame) -> DataFrame:
     """Slice figures per region: accidents, fatal accidents, people and per-accident lethality."""
-    regions = F.broadcast(states.select("uf", "regiao").distinct())
+    regions = bounded_broadcast(states.select("uf", "regiao").distinct(), STATES_MAX_ROWS)
     per = _per_accident(star.join(regions, "uf", "inner"), "regiao")
     grouped = per.groupBy("regiao").agg(
         F.count(F.lit(1)).alias("total_acidentes"),
@@ -182,7 +183,7 @@ def region_summary(star: DataFrame, states: DataFrame) -> DataFrame:
 
 def accidents_by_weekday(star: DataFrame, calendar: DataFrame) -> DataFrame:
     """Accidents, people and fatal rows per weekday of the calendar (Sunday = 0)."""
-    days = F.broadcast(calendar.select("id_data", "dia_da_semana", "nome_dia_semana"))
+    days = bounded_broadcast(calendar.select("id_data", "dia_da_semana", "nome_dia_semana"), CALENDAR_MAX_ROWS)
     per = star.join(days, "id_data", "inner").groupBy("dia_da_semana", "nome_dia_semana", ACC).agg(
         F.sum(PEOPLE).alias("_people"), F.count_if(F.col("is_fatal") == 1).alias("_fatal_rows")
     )

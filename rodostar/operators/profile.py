@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rodostar import domain
+from rodostar.session import STATES_MAX_ROWS, bounded_broadcast
 from rodostar.operators import sql_parts as _sql
 from rodostar.functions import (
     col_or_null,
@@ -224,7 +225,7 @@ def consistency_rules(raw: DataFrame) -> DataFrame:
 
 def domain_violations(raw: DataFrame, states: DataFrame) -> DataFrame:
     """Raw state values that are not a state code once trimmed and upper-cased, with row counts."""
-    codes = F.broadcast(states.select(F.upper("uf").alias("_code")).distinct())
+    codes = bounded_broadcast(states.select(F.upper("uf").alias("_code")).distinct(), STATES_MAX_ROWS)
     candidates = raw.select("uf").where(F.col("uf").isNotNull())
     bad = candidates.join(codes, F.upper(trim_blank(candidates["uf"])) == codes["_code"], "left_anti")
     return bad.groupBy(F.col("uf").alias("valor")).agg(F.count(F.lit(1)).alias("linhas"))

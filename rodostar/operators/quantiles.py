@@ -42,6 +42,7 @@ def iqr_outliers(values: DataFrame, k: float = 3.0, metrics: tuple[str, ...] = R
         F.col("_q")[0].alias("q1"),
         F.col("_q")[1].alias("q3"),
     ).withColumn("limite", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
+    # One fence row per metric name: a handful of rows, whatever the data size.
     counted = values.join(F.broadcast(fences.select("metrica", "limite")), "metrica").groupBy("metrica").agg(
         F.count_if(F.col("valor") > F.col("limite")).alias("outliers")
     )

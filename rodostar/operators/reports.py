@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rodostar import domain
+from rodostar.session import CALENDAR_MAX_ROWS, bounded_broadcast
 from rodostar.operators import sql_parts as _sql
 from rodostar.functions import capitalize_first, pct_half_up, ratio_half_up
 from rodostar.operators.mart import located_fact
@@ -31,7 +32,7 @@ def national_state_share(fact: DataFrame, location: DataFrame, k: int = 10) -> D
 
 def monthly_accidents(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct accidents per calendar month, joining the calendar only (no state filter)."""
-    months = F.broadcast(calendar.select("id_data", "ano", "mes", "mes_ano"))
+    months = bounded_broadcast(calendar.select("id_data", "ano", "mes", "mes_ano"), CALENDAR_MAX_ROWS)
     grouped = fact.join(months, "id_data", "inner").groupBy("ano", "mes", "mes_ano").agg(
         F.countDistinct(ACC).alias("total_acidentes")
     )

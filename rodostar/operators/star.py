@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodostar.operators import sql_parts as _sql
+from rodostar.session import CALENDAR_MAX_ROWS, bounded_broadcast
 
 
 
@@ -53,9 +54,10 @@ def slice_star(
 ) -> DataFrame:
     """Fact rows joined to location and calendar, kept where state and year are selected.
 
-    The calendar is small and fixed by its span, so it is broadcast; the
-    location dimension grows with the data, so its join is left to Spark,
-    with the state filter applied to the location side before the join.
+    The calendar is small and fixed by its span, so it is broadcast once its
+    row count is checked; the location dimension grows with the data, so its
+    join is left to Spark, with the state filter applied to the location
+    side before the join.
     """
     if years is not None and len(years) == 0:
         raise ValueError("select at least one year")
@@ -63,7 +65,7 @@ def slice_star(
     if years is not None:
         cal = cal.where(F.col("ano").isin(*[int(y) for y in years]))
     loc = location.select("id_localidade", "uf").join(offered_states.select("uf").distinct(), "uf", "left_semi")
-    star = fact.join(loc, "id_localidade", "inner").join(F.broadcast(cal), "id_data", "inner")
+    star = fact.join(loc, "id_localidade", "inner").join(bounded_broadcast(cal, CALENDAR_MAX_ROWS), "id_data", "inner")
     return star.select(
         "id_acidente_original",
         "id_veiculo_original",

@@ -41,6 +41,11 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+# Row bounds of the small reference tables that may be broadcast.
+STATES_MAX_ROWS = 1_000
+CALENDAR_MAX_ROWS = 200_000
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
