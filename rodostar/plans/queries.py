@@ -27,13 +27,15 @@ log = logging.getLogger(__name__)
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_small_input(read_table(spark, folder, domain.RAW_TABLE))
+def _raw(spark: SparkSession, folder: str, parse_heavy: bool = False) -> DataFrame:
+    """The raw rows; spread over all cores first when the plan parses every row heavily."""
+    raw = read_table(spark, folder, domain.RAW_TABLE)
+    return spread_small_input(raw) if parse_heavy else raw
 
 
 def _accepted(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted rows, cleansed once and staged as Parquet for every branch of the plan."""
-    return materialize(cleanse.accepted_rows(_raw(spark, folder), keep), "accepted")
+    return materialize(cleanse.accepted_rows(_raw(spark, folder, parse_heavy=True), keep), "accepted")
 
 
 def _states(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +64,7 @@ def cleanse_to_trusted(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = work_dir(spark, "cleansing", fresh=True)
     run = jobs.run_cleansing(
-        _raw(spark, folder),
+        _raw(spark, folder, parse_heavy=True),
         _states(spark, folder),
         os.path.join(out, "trusted"),
         os.path.join(out, "quarantine"),
@@ -77,12 +79,12 @@ def cleanse_to_trusted(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rejects as the quarantine table (replacing it, empty or not) and return it."""
     path = os.path.join(work_dir(spark, "quarantine", fresh=True), "quarentena")
-    return jobs.write_table(cleanse.quarantine_rows(_raw(spark, folder)), path)
+    return jobs.write_table(cleanse.quarantine_rows(_raw(spark, folder, parse_heavy=True)), path)
 
 
 def transform_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count a cleansing run, write the dated report, and return the counts."""
-    stats = cleanse.run_stats(_raw(spark, folder)).checkpoint(eager=True)
+    stats = materialize(cleanse.run_stats(_raw(spark, folder, parse_heavy=True)), "run_report")
     jobs.write_run_report(stats, work_dir(spark, "reports", fresh=True))
     return stats
 
@@ -95,7 +97,7 @@ def validate_trusted_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_star_mart(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = cleanse.accepted_rows(_raw(spark, folder))
+    accepted = cleanse.accepted_rows(_raw(spark, folder, parse_heavy=True))
     counts, _ = jobs.build_star_mart(spark, accepted, work_dir(spark, "mart", fresh=True))
     return counts
 
@@ -269,7 +271,7 @@ def missing_by_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consistency_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.consistency_rules(_raw(spark, folder))
+    return profile.consistency_rules(_raw(spark, folder, parse_heavy=True))
 
 
 def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
