@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -63,7 +64,12 @@ def slice_star(
         raise ValueError("select at least one year")
     cal = calendar.select("id_data", "ano", "mes")
     if years is not None:
-        cal = cal.where(F.col("ano").isin(*[int(y) for y in years]))
+        chosen = sorted(int(y) for y in years)
+        cal = cal.where(F.col("ano").isin(*chosen))
+        # Implied by the calendar join; stated on the fact so it reaches the Parquet scan
+        # and skips row groups of a fact stored in date order.
+        first, last = dt.date(chosen[0], 1, 1), dt.date(chosen[-1], 12, 31)
+        fact = fact.where(F.col("id_data").between(F.lit(first), F.lit(last)))
     loc = location.select("id_localidade", "uf").join(offered_states.select("uf").distinct(), "uf", "left_semi")
     star = fact.join(loc, "id_localidade", "inner").join(bounded_broadcast(cal, CALENDAR_MAX_ROWS), "id_data", "inner")
     return star.select(

@@ -143,6 +143,9 @@ def build_star_mart(
     for name, table in mart.tables().items():
         observation = Observation(f"rows_{name}")
         path = os.path.join(out_dir, name)
+        if name == domain.FACT_TABLE:
+            # Date order inside each file keeps row-group date ranges narrow for the year filter.
+            table = table.sortWithinPartitions("id_data")
         table.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         counts.append((name, int(observation.get["rows"])))
         written[name] = spark.read.parquet(path)
