@@ -100,4 +100,10 @@ def quality_audit(raw: DataFrame, states: DataFrame, as_of: dt.date = dt.date(20
         "future_dates": profile.future_dates(raw, as_of),
         "calendar_gaps": profile.calendar_gaps(raw).agg(F.count(F.lit(1)).alias("dias_sem_registro")),
         "monthly_volume": profile.monthly_volume(raw),
+        "batch_row_counts": profile.batch_row_counts(raw),
+        "schema_drift_by_batch": profile.schema_drift_by_batch(raw),
+        "duplicate_raw_rows": profile.duplicate_raw_rows(raw),
+        "late_records_by_batch": profile.late_records_by_batch(raw),
+        "completeness_by_batch": profile.completeness_by_batch(raw),
+        "boxplot_stats": quantiles.boxplot_stats(values),
     }
