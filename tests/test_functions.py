@@ -103,3 +103,11 @@ def test_hour_of_day(spark):
     from rodostar.operators.circumstances import hour_of_day
 
     assert _apply(spark, ["07:27:00", "23:59", " 00:05:00 ", "24:00:00", "7:05", "NA", None], hour_of_day) == [7, 23, 0, None, None, None, None]
+
+
+def test_no_break_spaces_are_trimmed(spark):
+    # Made-up values padded with U+00A0, as Latin-1 files can hold them.
+    nbsp = " "
+    assert _apply(spark, [f"{nbsp}SP ", f" {nbsp}NA{nbsp}", f"{nbsp}12{nbsp}"], normalize_code) == ["sp", "na", "12"]
+    assert _apply(spark, [f"{nbsp}12{nbsp}", f"{nbsp}NA"], parse_id) == [12, None]
+    assert _apply(spark, [f"{nbsp}NA{nbsp}", f"{nbsp}7"], normalize_identifier) == ["0", "7"]
