@@ -135,6 +135,9 @@ FACT_COLUMNS = (
     "is_fatal", "total_veiculos_no_acidente",
 )
 
+# Directory partition of the saved fact: the accident year.
+FACT_YEAR_PARTITION = "ano_fato"
+
 # Mart table names.
 DIM_CALENDAR = "dim_calendario"
 DIM_LOCATION = "dim_localidade"

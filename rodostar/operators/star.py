@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rodostar import domain
 from rodostar.operators import sql_parts as _sql
 from rodostar.session import CALENDAR_MAX_ROWS, bounded_broadcast
 
@@ -70,6 +71,8 @@ def slice_star(
         # and skips row groups of a fact stored in date order.
         first, last = dt.date(chosen[0], 1, 1), dt.date(chosen[-1], 12, 31)
         fact = fact.where(F.col("id_data").between(F.lit(first), F.lit(last)))
+        if domain.FACT_YEAR_PARTITION in fact.columns:
+            fact = fact.where(F.col(domain.FACT_YEAR_PARTITION).isin(*chosen))
     loc = location.select("id_localidade", "uf").join(offered_states.select("uf").distinct(), "uf", "left_semi")
     star = fact.join(loc, "id_localidade", "inner").join(bounded_broadcast(cal, CALENDAR_MAX_ROWS), "id_data", "inner")
     return star.select(

@@ -52,7 +52,10 @@ def mart_from_raw(spark: SparkSession, raw: DataFrame) -> Mart:
 
 
 def load_mart(spark: SparkSession, folder: str) -> Mart:
-    """Read a mart saved by the mart build."""
+    """Read a mart saved by the mart build.
+
+    The fact keeps its year partition column, so year filters prune folders.
+    """
 
     def read(name: str) -> DataFrame:
         return spark.read.parquet(os.path.join(folder, name))

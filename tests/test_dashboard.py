@@ -98,3 +98,26 @@ def test_weekday_panel(spark):
     day = dashboard.accidents_by_weekday(s, m.calendar).first()
     assert dt.date(2023, 5, 1).isoweekday() == 1
     assert (day.dia_da_semana, day.nome_dia_semana, day.total_acidentes, day.registros_fatais) == (1, "Segunda-feira", 1, 2)
+
+
+def test_saved_mart_prunes_years(spark, small_dir, scratch_dir):
+    from rodostar import domain
+    from rodostar.plans import jobs
+    from rodostar.plans.mart_plan import load_mart
+
+    raw = spark.read.parquet(f"{small_dir}/envolvidos_brutos.parquet")
+    counts, _ = jobs.build_star_mart(spark, cleanse.accepted_rows(raw), scratch_dir)
+    saved = load_mart(spark, scratch_dir)
+    assert domain.FACT_YEAR_PARTITION in saved.fact.columns
+    assert saved.fact.count() == dict((r.tabela, r.linhas) for r in counts.collect())[domain.FACT_TABLE]
+    offered = star.resolve_states(states_table(spark), saved.location)
+    sliced = star.slice_star(saved.fact, saved.location, saved.calendar, offered, years=[2023])
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano_fato" in plan
+    assert {r.ano for r in sliced.select("ano").distinct().collect()} <= {2023}
+    lazy_offered = star.resolve_states(states_table(spark), saved.location)
+    from rodostar.plans.mart_plan import mart_from_accepted
+
+    lazy = mart_from_accepted(spark, cleanse.accepted_rows(raw))
+    expected = star.slice_star(lazy.fact, lazy.location, lazy.calendar, lazy_offered, years=[2023])
+    assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, expected.collect()))
