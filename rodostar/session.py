@@ -65,19 +65,19 @@ _SHIPPED_TO: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, once per application.
+    """Make this package importable by Python workers in a local session, once per application.
 
     Operators that run Python inside tasks (archive decoding) need the
-    package on every executor.  When it is not installed there, the package
-    is zipped on the driver and handed to ``SparkContext.addPyFile``, which
-    distributes it like ``--py-files``.
+    package on every executor.  On a cluster it is shipped with the job
+    (``--py-files``), so nothing is done there; a local session gets the
+    package zipped and handed to ``SparkContext.addPyFile``.
     """
     import shutil
 
     import rodostar
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED_TO:
+    if sc.applicationId in _SHIPPED_TO or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(rodostar.__file__))
     staging = tempfile.mkdtemp(prefix="rodostar-py-")
