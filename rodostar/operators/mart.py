@@ -49,16 +49,6 @@ def dim_calendar(
     )
 
 
-def calendar_days(start: dt.date = domain.CALENDAR_START, end: dt.date = domain.CALENDAR_END) -> int:
-    """Rows of :func:`dim_calendar` for a span; a proven bound for broadcasting it."""
-    return max((end - start).days + 1, 0)
-
-
-def calendar_years(start: dt.date = domain.CALENDAR_START, end: dt.date = domain.CALENDAR_END) -> list[int]:
-    """Distinct years of the calendar span."""
-    return list(range(start.year, end.year + 1)) if end >= start else []
-
-
 def dim_location(accepted: DataFrame) -> DataFrame:
     """Distinct (uf, latitude, longitude) of the accepted rows with their hashed key.
 

@@ -121,3 +121,7 @@ def test_saved_mart_prunes_years(spark, small_dir, scratch_dir):
     lazy = mart_from_accepted(spark, cleanse.accepted_rows(raw))
     expected = star.slice_star(lazy.fact, lazy.location, lazy.calendar, lazy_offered, years=[2023])
     assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, expected.collect()))
+    from rodostar.plans.mart_plan import register_views
+
+    register_views(saved)
+    assert spark.sql(f"SELECT count(*) AS n FROM {domain.DIM_CALENDAR}").first().n == 1826
