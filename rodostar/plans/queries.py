@@ -351,7 +351,8 @@ def completeness_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every audit panel of the raw records as (painel, linha) rows."""
-    return bundles.as_long(bundles.quality_audit(_raw(spark, folder), _states(spark, folder), DEFAULT_AS_OF))
+    panels = bundles.quality_audit(_raw(spark, folder), _states(spark, folder), DEFAULT_AS_OF, stage=materialize)
+    return bundles.as_long(panels)
 
 
 # --- landed archives -------------------------------------------------------

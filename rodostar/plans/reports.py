@@ -78,11 +78,22 @@ def modelling_report(mart: Mart) -> dict[str, DataFrame]:
     }
 
 
-def quality_audit(raw: DataFrame, states: DataFrame, as_of: dt.date = dt.date(2026, 1, 1)) -> dict[str, DataFrame]:
-    """Completeness, consistency, accuracy and timeliness panels of the raw records."""
+def quality_audit(
+    raw: DataFrame,
+    states: DataFrame,
+    as_of: dt.date = dt.date(2026, 1, 1),
+    stage: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """Completeness, consistency, accuracy and timeliness panels of the raw records.
+
+    The per-accident metric values feed both the outlier and the box-plot
+    panels; ``stage``, when given, writes them once for both.
+    """
     rollup = profile.accident_rollup(raw)
     ratios = profile.severity_ratios(rollup)
     values = quantiles.metric_values(rollup, ratios)
+    if stage:
+        values = stage(values, "audit_metrics")
     completeness = profile.completeness(raw)
     return {
         "key_cardinality": profile.key_cardinality(raw),
