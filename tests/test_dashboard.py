@@ -125,3 +125,20 @@ def test_saved_mart_prunes_years(spark, small_dir, scratch_dir):
 
     register_views(saved)
     assert spark.sql(f"SELECT count(*) AS n FROM {domain.DIM_CALENDAR}").first().n == 1826
+
+
+def test_explicit_selection_equals_filtered_default_star(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from rodostar.plans.reports import dashboard_refresh
+
+    raw = spark.read.parquet(f"{small_dir}/envolvidos_brutos.parquet")
+    states = spark.read.parquet(f"{small_dir}/unidades_federativas.parquet")
+    m = mart_from_accepted(spark, cleanse.accepted_rows(raw))
+    panels = dashboard_refresh(m, states, years=[2023], regions=["Sul"])
+    default = star.slice_star(m.fact, m.location, m.calendar, star.resolve_states(states, m.location))
+    south = [r.uf for r in states.where("regiao = 'Sul'").collect()]
+    by_hand = default.where((F.col("ano") == 2023) & F.col("uf").isin(*south))
+    assert panels["kpi_summary"].first() == dashboard.kpi_summary(by_hand).first()
+    assert sorted(map(tuple, panels["top_states_share"].collect())) == sorted(map(tuple, dashboard.top_states_share(by_hand).collect()))
+    assert {r.estado for r in panels["lethality_by_state"].collect()} <= set(south)
