@@ -8,4 +8,4 @@ joins and aggregations, and the profiling rules are evaluated together in
 single aggregations so that each pass over the raw records is shared.
 """
 
-__all__ = ["domain"]
+__version__ = "0.1.0"
