@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodostar.llm.tokenizing import share_tokenizer
-from rodostar.llm.words import Memo
+from rodostar.llm.words import Memo, byte_letters
 
 # How the vocabulary splits text before merging (a public byte-level pattern).
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -36,13 +36,6 @@ _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 CHUNKS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 
-def byte_letters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    stand_ins = iter(range(256, 512))
-    return [chr(b if b in printable else next(stand_ins)) for b in range(256)]
-
-
 class BytePairCodec:
     """Encoder and decoder for one byte-level vocabulary given as ``tokenizers`` JSON.
 

@@ -31,7 +31,7 @@ def normalised(text: Column) -> Column:
 
 def _slot(depth: int) -> Column:
     """The first ``depth`` bits of the hash."""
-    return F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned("key", 64 - depth)
 
 
 def split_buckets(entries: DataFrame, bucket_entries: int) -> list[tuple[int, int]]:
@@ -40,7 +40,7 @@ def split_buckets(entries: DataFrame, bucket_entries: int) -> list[tuple[int, in
     The driver sees one count per bucket, never entries.
     """
     buckets: list[tuple[int, int]] = []
-    depth = max(0, math.ceil(math.log2(max(1, entries.count()) / bucket_entries)))
+    depth = max(1, math.ceil(math.log2(max(1, entries.count()) / bucket_entries)))
     overfull: set[int] | None = None  # None: all slots of the first depth
     while overfull is None or overfull:
         counts = entries.groupBy(_slot(depth).alias("slot")).count().collect()

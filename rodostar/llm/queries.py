@@ -7,7 +7,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rodostar.llm import bpe, chat, exact_dedup, packing, token_files
+from rodostar.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    language_id,
+    licences,
+    line_dedup,
+    ngram_join,
+    packing,
+    quality,
+    token_files,
+)
 from rodostar.llm.tokenizing import tokenizer_file
 from rodostar.session import read_table, work_dir
 
@@ -59,3 +70,34 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the first one whose text equals its own up to white space."""
     return exact_dedup.find_exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that stood in the corpus before."""
+    cleaned = line_dedup.delete_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "removed_lines", "text")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs of documents that state a licence, with its family."""
+    return licences.find_licences(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those with a known one."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    predicted = language_id.predict_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), predicted.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies and its number of links."""
+    return ngram_join.join_similar(read_table(spark, folder, "documents"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and quality verdict of every document."""
+    return quality.judge_documents(read_table(spark, folder, "documents"))

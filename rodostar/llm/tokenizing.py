@@ -14,7 +14,7 @@ import struct
 
 from pyspark.sql import SparkSession
 
-from rodostar.llm.words import Memo
+from rodostar.llm.words import Memo, byte_letters
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,12 +41,19 @@ def chunk_encoder(tokenizer_json: str) -> Memo:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(chunk: bytes) -> bytes:
-        if chunk.isalpha():  # ASCII letters are one word, which needs no normalising but lower case
-            return packed([token.id for token in tokenizer.model.tokenize(chunk.lower().decode())])
-        if chunk[-1:] in (b".", b",") and chunk[:-1].isalpha():
-            return encode(chunk[:-1]) + marks[chunk[-1:]]
+        if chunk[-1:] in (b".", b",") and len(chunk) > 1 and chunk[-2:-1] not in b".,":
+            word, mark = chunk[:-1], marks[chunk[-1:]]
+        else:
+            word, mark = chunk, b""
+        text = word.decode()
+        lower = text.lower()
+        # Latin letters alone are one word, and normalising only changes their case.
+        if lower.isalpha() and max(text) < "\u0250":
+            tokens = tokenizer.model.tokenize("".join(map(letters.__getitem__, lower.encode())))
+            return packed([token.id for token in tokens]) + mark
         return packed(tokenizer.encode(chunk.decode(), add_special_tokens=False).ids)
 
+    letters = dict(enumerate(byte_letters()))
     marks = {mark: packed(tokenizer.encode(mark.decode(), add_special_tokens=False).ids) for mark in (b".", b",")}
     return Memo(encode)
 
