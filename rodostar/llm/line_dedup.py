@@ -168,8 +168,9 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         rows = [(t, 0) if p is None or t is None else drop_lines(t, p) for t, p in zip(texts, passages)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
+    # The table of passages grows with the corpus, so the join is a merge join at every size.
     return (
-        docs.join(by_document, F.col("doc_id") == F.col("found_in"), "left")
+        docs.join(by_document.hint("merge"), F.col("doc_id") == F.col("found_in"), "left")
         .withColumn("found_in", without(F.col("text").cast("string"), F.col("passages")))
         .withColumns({"text": F.col("found_in.text"), "removed_lines": F.col("found_in.removed")})
         .drop("found_in", "passages")
