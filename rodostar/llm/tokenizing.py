@@ -49,13 +49,17 @@ def chunk_encoder(tokenizer_json: str) -> Memo:
         lower = text.lower()
         # Latin letters alone are one word, and normalising only changes their case.
         if lower.isalpha() and max(text) < "\u0250":
-            tokens = tokenizer.model.tokenize("".join(map(letters.__getitem__, lower.encode())))
-            return packed([token.id for token in tokens]) + mark
+            if mark or lower != text:
+                return memo[lower.encode()] + mark
+            spelled = lower if lower.isascii() else "".join(map(letters.__getitem__, word))
+            return packed([token.id for token in model.tokenize(spelled)])
         return packed(tokenizer.encode(chunk.decode(), add_special_tokens=False).ids)
 
+    model = tokenizer.model
     letters = dict(enumerate(byte_letters()))
     marks = {mark: packed(tokenizer.encode(mark.decode(), add_special_tokens=False).ids) for mark in (b".", b",")}
-    return Memo(encode)
+    memo = Memo(encode)
+    return memo
 
 
 def encode_text(text: str | None, chunks: Memo) -> bytes:
