@@ -40,7 +40,6 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("mart", help="trusted rows to the star schema")
     p.add_argument("--trusted", required=True)
     p.add_argument("--out", required=True)
-    p.add_argument("--date-mode", default="real", choices=("real", "cyclic"))
 
     p = sub.add_parser("audit", help="quality audit of raw rows")
     p.add_argument("--raw", required=True)
@@ -78,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
         run = jobs.run_cleansing(raw, _read(spark, args.states), args.trusted, args.quarantine, args.reports, args.run_date)
         print(run.report)
     elif args.job == "mart":
-        counts, _ = jobs.build_star_mart(spark, _read(spark, args.trusted), args.out, date_mode=args.date_mode)
+        counts, _ = jobs.build_star_mart(spark, _read(spark, args.trusted), args.out)
         counts.show()
     elif args.job == "audit":
         panels = bundles.quality_audit(_read(spark, args.raw), _read(spark, args.states), args.as_of)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from rodostar.functions.text import missing_to_null, trim_blank
 
 # Signed decimal with an optional exponent: 12, 12.0, .5, 1e5, -3.5E+2.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Signed decimal in plain notation: 12, -2.5, .5.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Wide enough for every 64-bit integer, with room for a fraction to round.
 _EXACT_DECIMAL = "decimal(38,18)"
@@ -27,7 +29,8 @@ def parse_integer(c: Column, to_type: str = "bigint") -> Column:
     exact = t.try_cast(_EXACT_DECIMAL)
     general = F.when(t.rlike(NUMBER_PATTERN), F.round(exact, 0).try_cast(to_type))
     # Plain integer text, the common case, parses directly without a decimal.
-    return F.coalesce(t.try_cast(to_type), general)
+    # Casts alone would also accept control characters around a number.
+    return F.coalesce(F.when(t.rlike(INTEGER_PATTERN), t.try_cast(to_type)), general)
 
 
 def parse_id(c: Column) -> Column:

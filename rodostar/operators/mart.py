@@ -86,9 +86,10 @@ def fact_incidents(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """One fact row per accepted row, with dimension keys, fatal flag and vehicles per accident.
 
     Keys are computed from the row's own values by the dimension's key
-    function; the only join is with the per-accident vehicle count.
+    function; the only join is with the per-accident vehicle count.  Every id
+    has one, and a left join lets Spark leave it out where the count is not used.
     """
-    with_vehicles = accepted.join(vehicles_per_accident(accepted), "id", "inner")
+    with_vehicles = accepted.join(vehicles_per_accident(accepted), "id", "left")
     return with_vehicles.select(
         F.col("id").alias("id_acidente_original"),
         F.col("id_veiculo").alias("id_veiculo_original"),

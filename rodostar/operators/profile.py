@@ -179,7 +179,8 @@ def consistency_rules(raw: DataFrame) -> DataFrame:
     """
     present = set(raw.columns)
     audit = audit_projection(raw)
-    c = {name: F.col(f"_{name}") for name in AUDIT_COUNTERS}
+    # Wide enough to add any 64-bit counters.
+    c = {name: F.col(f"_{name}").cast("decimal(20,0)") for name in AUDIT_COUNTERS}
     mortos, leves, graves = c["mortos"], c["feridos_leves"], c["feridos_graves"]
     ilesos, ignorados, pessoas, feridos = c["ilesos"], c["ignorados"], c["pessoas"], c["feridos"]
     victims = mortos + leves + graves
@@ -249,13 +250,13 @@ def category_cardinality(raw: DataFrame) -> DataFrame:
 
 
 def accident_rollup(raw: DataFrame) -> DataFrame:
-    """Per raw accident id: distinct people, distinct vehicles, summed dead and injured."""
+    """Per raw accident id: distinct people, distinct vehicles, summed dead and injured (NULL past 64 bits)."""
     return raw.groupBy("id").agg(
         F.countDistinct("pesid").alias("pessoas"),
         F.countDistinct("id_veiculo").alias("veiculos"),
-        F.sum(parse_count(F.col("mortos"))).cast("bigint").alias("mortos"),
-        F.sum(parse_count(F.col("feridos_graves"))).cast("bigint").alias("feridos_graves"),
-        F.sum(parse_count(F.col("feridos_leves"))).cast("bigint").alias("feridos_leves"),
+        F.sum(parse_count(F.col("mortos")).cast("decimal(20,0)")).try_cast("bigint").alias("mortos"),
+        F.sum(parse_count(F.col("feridos_graves")).cast("decimal(20,0)")).try_cast("bigint").alias("feridos_graves"),
+        F.sum(parse_count(F.col("feridos_leves")).cast("decimal(20,0)")).try_cast("bigint").alias("feridos_leves"),
     )
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from rodostar import domain
 from rodostar.operators import sql_parts as _sql
-from rodostar.session import CALENDAR_MAX_ROWS, bounded_broadcast
-
+from rodostar.session import CALENDAR_MAX_ROWS, STATES_MAX_ROWS, bounded_broadcast
 
 
 def resolve_states(
@@ -56,10 +55,10 @@ def slice_star(
 ) -> DataFrame:
     """Fact rows joined to location and calendar, kept where state and year are selected.
 
-    The calendar is small and fixed by its span, so it is broadcast once its
-    row count is checked; the location dimension grows with the data, so its
-    join is left to Spark, with the state filter applied to the location
-    side before the join.
+    The calendar and the offered states are small and are broadcast once their
+    row counts are checked.  A fact that carries its state (``uf``) is filtered on
+    it; otherwise the state comes from the location dimension, which grows with
+    the data, through a join that is left to Spark.
     """
     if years is not None and len(years) == 0:
         raise ValueError("select at least one year")
@@ -73,8 +72,10 @@ def slice_star(
         fact = fact.where(F.col("id_data").between(F.lit(first), F.lit(last)))
         if domain.FACT_YEAR_PARTITION in fact.columns:
             fact = fact.where(F.col(domain.FACT_YEAR_PARTITION).isin(*chosen))
-    loc = location.select("id_localidade", "uf").join(offered_states.select("uf").distinct(), "uf", "left_semi")
-    star = fact.join(loc, "id_localidade", "inner").join(bounded_broadcast(cal, CALENDAR_MAX_ROWS), "id_data", "inner")
+    if "uf" not in fact.columns:
+        fact = fact.join(location.select("id_localidade", "uf"), "id_localidade")
+    offered = bounded_broadcast(offered_states.select("uf").distinct(), STATES_MAX_ROWS)
+    star = fact.join(offered, "uf", "left_semi").join(bounded_broadcast(cal, CALENDAR_MAX_ROWS), "id_data")
     return star.select(
         "id_acidente_original",
         "id_veiculo_original",

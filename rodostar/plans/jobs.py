@@ -143,15 +143,16 @@ def build_star_mart(
     for name, table in mart.tables().items():
         observation = Observation(f"rows_{name}")
         path = os.path.join(out_dir, name)
-        writer_input = table.observe(observation, F.count(F.lit(1)).alias("rows"))
+        folders = []
         if name == domain.FACT_TABLE:
             # One folder per accident year, so a year selection prunes whole folders;
-            # date order inside each file keeps row-group date ranges narrow.
-            year = F.year("id_data").alias(domain.FACT_YEAR_PARTITION)
-            writer_input = writer_input.select("*", year).sortWithinPartitions("id_data")
-            writer_input.write.mode("overwrite").partitionBy(domain.FACT_YEAR_PARTITION).parquet(path)
-        else:
-            writer_input.write.mode("overwrite").parquet(path)
+            # date order over all files keeps row-group date ranges narrow.
+            folders, order = [domain.FACT_YEAR_PARTITION], [domain.FACT_YEAR_PARTITION, "id_data"]
+            table = table.withColumn(domain.FACT_YEAR_PARTITION, F.year("id_data"))
+            table = table.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Observed last: range partitioning reads its input twice.
+        observed = table.observe(observation, F.count(F.lit(1)).alias("rows"))
+        observed.write.mode("overwrite").partitionBy(*folders).parquet(path)
         counts.append((name, int(observation.get["rows"])))
         written[name] = spark.read.parquet(path)
     saved = Mart(

@@ -37,12 +37,12 @@ def mart_from_accepted(
     start: dt.date = domain.CALENDAR_START,
     end: dt.date = domain.CALENDAR_END,
 ) -> Mart:
-    """Dimensions and fact as lazy plans over accepted rows."""
+    """Dimensions and fact as lazy plans over accepted rows; the fact keeps each row's state."""
     return Mart(
         calendar=dim_calendar(spark, start, end),
         location=dim_location(accepted),
         role=dim_role(accepted),
-        fact=fact_incidents(accepted),
+        fact=fact_incidents(accepted, keep=("uf",)),
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,22 +21,24 @@ from rodostar.operators import circumstances, cleanse, dashboard, mart, profile,
 from rodostar.plans import jobs
 from rodostar.plans import reports as bundles
 from rodostar.plans.mart_plan import Mart, mart_from_accepted
-from rodostar.session import materialize, read_table, spread_small_input, work_dir
+from rodostar.session import materialize, read_table, work_dir
 
 log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 
-def _raw(spark: SparkSession, folder: str, parse_heavy: bool = False) -> DataFrame:
-    """The raw rows; spread over all cores first when the plan parses every row heavily."""
-    raw = read_table(spark, folder, domain.RAW_TABLE)
-    return spread_small_input(raw) if parse_heavy else raw
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, domain.RAW_TABLE)
 
 
 def _accepted(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted rows, cleansed once and staged as Parquet for every branch of the plan."""
-    return materialize(cleanse.accepted_rows(_raw(spark, folder, parse_heavy=True), keep), "accepted")
+    return cleanse.accepted_rows(_raw(spark, folder), keep)
+
+
+def _staged(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted rows saved once, for plans with several branches that need most of their columns."""
+    return materialize(_accepted(spark, folder, keep), "accepted")
 
 
 def _states(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +51,7 @@ def _mart(spark: SparkSession, folder: str) -> Mart:
 
 def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, Mart]:
     m = _mart(spark, folder)
-    offered = star.resolve_states(_states(spark, folder), m.location)
+    offered = star.resolve_states(_states(spark, folder), m.fact)
     return star.slice_star(m.fact, m.location, m.calendar, offered), m
 
 
@@ -64,7 +67,7 @@ def cleanse_to_trusted(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = work_dir(spark, "cleansing", fresh=True)
     run = jobs.run_cleansing(
-        _raw(spark, folder, parse_heavy=True),
+        _raw(spark, folder),
         _states(spark, folder),
         os.path.join(out, "trusted"),
         os.path.join(out, "quarantine"),
@@ -79,12 +82,12 @@ def cleanse_to_trusted(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rejects as the quarantine table (replacing it, empty or not) and return it."""
     path = os.path.join(work_dir(spark, "quarantine", fresh=True), "quarentena")
-    return jobs.write_table(cleanse.quarantine_rows(_raw(spark, folder, parse_heavy=True)), path)
+    return jobs.write_table(cleanse.quarantine_rows(_raw(spark, folder)), path)
 
 
 def transform_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count a cleansing run, write the dated report, and return the counts."""
-    stats = materialize(cleanse.run_stats(_raw(spark, folder, parse_heavy=True)), "run_report")
+    stats = materialize(cleanse.run_stats(_raw(spark, folder)), "run_report")
     jobs.write_run_report(stats, work_dir(spark, "reports", fresh=True))
     return stats
 
@@ -97,7 +100,7 @@ def validate_trusted_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_star_mart(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = cleanse.accepted_rows(_raw(spark, folder, parse_heavy=True))
+    accepted = cleanse.accepted_rows(_raw(spark, folder))
     counts, _ = jobs.build_star_mart(spark, accepted, work_dir(spark, "mart", fresh=True))
     return counts
 
@@ -113,11 +116,11 @@ def dim_role(spark: SparkSession, folder: str) -> DataFrame:
 def fact_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact as Parquet (replacing an earlier one) and return it."""
     path = os.path.join(work_dir(spark, "fact", fresh=True), domain.FACT_TABLE)
-    return jobs.write_table(mart.fact_incidents(_accepted(spark, folder)), path)
+    return jobs.write_table(mart.fact_incidents(_staged(spark, folder)), path)
 
 
 def cyclic_date_fact(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = _accepted(spark, folder, keep=(domain.SOURCE_FILE, domain.SOURCE_LINE))
+    accepted = _staged(spark, folder, keep=(domain.SOURCE_FILE, domain.SOURCE_LINE))
     return mart.cyclic_date_fact(accepted, stage=materialize)
 
 
@@ -135,12 +138,12 @@ def approx_accidents_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_states(spark: SparkSession, folder: str) -> DataFrame:
-    return star.resolve_states(_states(spark, folder), _mart(spark, folder).location)
+    return star.resolve_states(_states(spark, folder), _accepted(spark, folder))
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     m = _mart(spark, folder)
-    return star.filter_options(m.calendar, star.resolve_states(_states(spark, folder), m.location))
+    return star.filter_options(m.calendar, star.resolve_states(_states(spark, folder), m.fact))
 
 
 def slice_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,6 +206,31 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return bundles.as_long(panels)
 
 
+SELECTED_YEARS = (2023, 2024)
+SELECTED_REGIONS = ("Nordeste",)
+SELECTED_STATES = ("ma", "ba", "pe", "sp")
+
+
+def dashboard_selection(
+    spark: SparkSession,
+    folder: str,
+    years: Sequence[int] = SELECTED_YEARS,
+    regions: Sequence[str] = SELECTED_REGIONS,
+    selected: Sequence[str] = SELECTED_STATES,
+) -> DataFrame:
+    """Nine panels for one selection in one table; a panel's rows hold NULL in the columns of others.
+
+    Selected states outside the selected regions drop out.  A selection without
+    years or states is refused.
+    """
+    m, states = _mart(spark, folder), _states(spark, folder)
+    if star.resolve_states(states, m.fact, regions, selected).isEmpty():
+        raise ValueError("the selection leaves no state")
+    panels = bundles.dashboard_refresh(m, states, years, regions, selected, stage=materialize)
+    del panels["overall_fatality_rate"]
+    return bundles.as_wide(panels)
+
+
 # --- whole-fact reports ----------------------------------------------------
 
 
@@ -271,7 +299,7 @@ def missing_by_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consistency_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.consistency_rules(_raw(spark, folder, parse_heavy=True))
+    return profile.consistency_rules(_raw(spark, folder))
 
 
 def domain_violations(spark: SparkSession, folder: str) -> DataFrame:

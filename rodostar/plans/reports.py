@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -28,6 +29,12 @@ def as_long(panels: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def as_wide(panels: dict[str, DataFrame]) -> DataFrame:
+    """All panels' rows under ``painel`` and the union of their columns."""
+    named = [df.select(F.lit(name).alias("painel"), "*") for name, df in panels.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
 def dashboard_refresh(
     mart: Mart,
     states: DataFrame,
@@ -42,7 +49,7 @@ def dashboard_refresh(
     given (for example :func:`rodostar.session.materialize`), else persisted
     in executor memory and disk.
     """
-    offered = resolve_states(states, mart.location, regions, selected)
+    offered = resolve_states(states, mart.fact if "uf" in mart.fact.columns else mart.location, regions, selected)
     star = slice_star(mart.fact, mart.location, mart.calendar, offered, years)
     star = stage(star, "star") if stage else star.persist(StorageLevel.MEMORY_AND_DISK)
     by_state = dashboard.lethality_by_state(star)

@@ -88,21 +88,6 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED_TO.add(sc.applicationId)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` over every core when its source offers fewer splits than cores.
-
-    A small table stored as one file with few row groups is otherwise read
-    and cleaned by one or two tasks.  A large input already has many more
-    splits than cores and is returned unchanged, so no shuffle is added at
-    scale.  When several branches of a plan read the spread rows, Spark
-    reuses the one exchange, so the work below it runs once.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and return the written table.
 

@@ -12,7 +12,11 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
+import struct
 import zipfile
+import zlib
+from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,6 +36,21 @@ KIND_ARCHIVE = "arquivo"
 
 BATCH_ROWS = 10_000
 
+# What a damaged, encrypted or oddly compressed archive raises.
+UNREADABLE = (
+    zipfile.BadZipFile,
+    zipfile.LargeZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    csv.Error,
+    EOFError,
+    OSError,
+    ValueError,
+    KeyError,
+    RuntimeError,
+)
+
 DECODED_SCHEMA = StructType(
     [
         StructField("_tipo", StringType(), False),
@@ -53,24 +72,32 @@ def first_csv_member(zf: zipfile.ZipFile) -> str | None:
 
 
 def _read_member(content: bytes) -> tuple[str, bytes | None]:
-    """(status, member bytes): the member is read whole, so a bad checksum is caught up front."""
+    """(status, member bytes): the member is read and split once up front, so damage shows before any row leaves."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
             name = first_csv_member(zf)
             if name is None:
                 return STATUS_NO_CSV, None
-            return STATUS_READ, zf.read(name)
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, KeyError):
+            data = zf.read(name)
+        deque(_records(data), maxlen=0)
+        return STATUS_READ, data
+    except UNREADABLE:
         return STATUS_CORRUPT, None
 
 
+def _records(data: bytes):
+    """CSV records of a member; fields may be as long as the member."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(data) + 1))
+    return csv.reader(io.StringIO(data.decode("latin-1"), newline=""), delimiter=";", quotechar='"', doublequote=True)
+
+
 def parse_member(data: bytes) -> Iterator[tuple[int, dict[str, str | None]]]:
     """(line number, fields by header name) of each data record; the header is line 1.
 
     A record's number is the physical line where it starts.  Empty fields
     are None, and blank lines are not records.
     """
-    reader = csv.reader(io.StringIO(data.decode("latin-1"), newline=""), delimiter=";", quotechar='"', doublequote=True)
+    reader = _records(data)
     header: list[str] | None = None
     wanted = set(domain.RAW_TEXT_COLUMNS)
     previous_end = 0

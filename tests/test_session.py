@@ -1,16 +1,8 @@
-"""Session helpers: spreading small inputs, size-checked broadcasts, staged copies."""
+"""Session helpers: size-checked broadcasts, staged copies."""
 
 from __future__ import annotations
 
-from rodostar.session import bounded_broadcast, materialize, spread_small_input, work_dir
-
-
-def test_spread_only_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    assert spread_small_input(few).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread_small_input(many) is many
+from rodostar.session import bounded_broadcast, materialize, work_dir
 
 
 def test_bounded_broadcast_checks_size(spark):
