@@ -14,7 +14,6 @@ gathers a whole document's bytes at once.
 
 from __future__ import annotations
 
-import functools
 import json
 import re
 import struct
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodostar.llm.tokenizing import share_tokenizer
-from rodostar.llm.words import Memo, byte_letters
+from rodostar.llm.words import Memo, byte_letters, held
 
 # How the vocabulary splits text before merging (a public byte-level pattern).
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -149,10 +148,9 @@ class BytePairCodec:
         return self._bytes[places].tobytes().decode("utf-8", errors="replace")
 
 
-@functools.lru_cache(maxsize=2)
 def codec(tokenizer_json: str) -> BytePairCodec:
     """One codec per worker and vocabulary."""
-    return BytePairCodec(tokenizer_json)
+    return held(("codec", tokenizer_json), lambda: BytePairCodec(tokenizer_json))
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:

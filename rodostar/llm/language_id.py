@@ -146,4 +146,5 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang", "score"])
 
-    return predict(docs["text"].cast("string"))
+    # Spark repeats deterministic functions in filters on their results.
+    return predict.asNondeterministic()(docs["text"].cast("string"))

@@ -15,7 +15,6 @@ does not grow with the number of pairs.
 
 from __future__ import annotations
 
-import functools
 import math
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodostar.llm.graph import connected_components
-from rodostar.llm.words import Memo
+from rodostar.llm.words import Memo, held
 from rodostar.session import materialize
 
 NGRAM_WORDS = 5
@@ -42,11 +41,10 @@ def bands_for(threshold: float, recall: float, rows: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows))
 
 
-@functools.lru_cache(maxsize=1)
 def word_hashes() -> Memo:
     import xxhash
 
-    return Memo(xxhash.xxh3_64_intdigest)
+    return held("word hashes", lambda: Memo(xxhash.xxh3_64_intdigest))
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:

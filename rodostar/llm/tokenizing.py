@@ -8,13 +8,12 @@ than encoding every text from the start.
 
 from __future__ import annotations
 
-import functools
 import os
 import struct
 
 from pyspark.sql import SparkSession
 
-from rodostar.llm.words import Memo, byte_letters
+from rodostar.llm.words import Memo, byte_letters, held
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,9 +27,12 @@ def share_tokenizer(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-@functools.lru_cache(maxsize=2)
 def chunk_encoder(tokenizer_json: str) -> Memo:
     """Memo from a chunk without ASCII white space (UTF-8) to its ids (little-endian unsigned 32-bit)."""
+    return held(("chunks", tokenizer_json), lambda: _new_encoder(tokenizer_json))
+
+
+def _new_encoder(tokenizer_json: str) -> Memo:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)

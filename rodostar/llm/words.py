@@ -10,6 +10,16 @@ SPACES = r"[\x20\x09-\x0D]+"
 
 MEMO_ENTRIES = 500_000
 
+_HELD: dict = {}
+
+
+def held(key, make: Callable):
+    """What a worker keeps from one task to the next: the last thing made, so memos of several operators don't add up."""
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
 
 class Memo(dict):
     """Results of ``compute`` by argument; emptied when full, so that its memory stays bounded."""
