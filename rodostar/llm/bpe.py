@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodostar.llm.tokenizing import share_tokenizer
-from rodostar.llm.words import Memo, byte_letters, held
+from rodostar.llm.words import Memo, byte_letters, held, values
 
 # How the vocabulary splits text before merging (a public byte-level pattern).
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -165,7 +165,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches):
         encoder = codec(shared.value)
         for batch in batches:
-            ids = [encoder.encode(text) if text else b"" for text in batch.column(1).to_pylist()]
+            ids = [encoder.encode(text) if text else b"" for text in values(batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rodostar.llm.words import values
+
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 600
 FEATURES = 4096
@@ -122,7 +124,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
 
     def vectors(batches):
         for batch in batches:
-            pairs = [(t, code) for t, code in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if has_letter(t)]
+            pairs = [(t, code) for t, code in zip(values(batch.column(0)), batch.column(1).to_pylist()) if has_letter(t)]
             yield pa.record_batch(
                 [pa.array([features(t).tobytes() for t, _ in pairs], pa.binary()), pa.array([c for _, c in pairs], pa.string())],
                 names=["vector", "lang"],

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rodostar.llm.words import values
 from rodostar.session import materialize
 
 MIN_WORDS = 50
@@ -74,7 +75,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
 
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_id, text in zip(batch.column(0).to_pylist(), values(batch.column(1))):
                 numbers, words = lines_with_words(text)
                 lines, own = text.split("\n"), text_id(text)
                 for k, (number, passages) in enumerate(zip(numbers, shortest_passages(words, min_words))):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodostar.llm.graph import connected_components
-from rodostar.llm.words import Memo, held
+from rodostar.llm.words import Memo, held, values
 from rodostar.session import materialize
 
 NGRAM_WORDS = 5
@@ -88,7 +88,7 @@ def _signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
 
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_id, text in zip(batch.column(0).to_pylist(), values(batch.column(1))):
                 grams = ngram_set(text, n)
                 lowest = min_hashes(grams, bands * rows).reshape(bands, rows) if len(grams) else ()
                 keys = [_signed(xxhash.xxh3_64_intdigest(row.tobytes(), seed=b)) for b, row in enumerate(lowest)]

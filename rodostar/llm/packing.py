@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodostar.llm.tokenizing import chunk_encoder, encode_text, share_tokenizer
+from rodostar.llm.words import values
 from rodostar.session import materialize
 
 PIECES_PER_TASK = 100_000
@@ -42,7 +43,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
         chunks = chunk_encoder(shared.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_id, text in zip(batch.column(0).to_pylist(), values(batch.column(1))):
                 ids = encode_text(text, chunks) + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]

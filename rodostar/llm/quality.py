@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rodostar.llm.words import values
 from rodostar.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -98,7 +99,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            rows = [measure(text) for text in batch.column(3).to_pylist()]
+            rows = [measure(text) for text in values(batch.column(3))]
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 6
             yield pa.record_batch([batch.column(0), batch.column(1), batch.column(2), *columns], names=names)
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rodostar.llm.tokenizing import chunk_encoder, encode_text, share_tokenizer
+from rodostar.llm.words import values
 from rodostar.session import materialize
 
 SKIPPABLE_INDEX = 0x184D2A50
@@ -108,7 +109,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         documents = (
             (doc_id, encode_text(text, chunks) + end)
             for batch in batches
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            for doc_id, text in zip(batch.column(0).to_pylist(), values(batch.column(1)))
         )
         first = next(documents, None)
         if first is None:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 # return.  bytes.split() and bytes.isspace() use exactly this set.
 SPACES = r"[\x20\x09-\x0D]+"
 
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 300_000
 
 _HELD: dict = {}
 
@@ -41,3 +41,8 @@ def byte_letters() -> list[str]:
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     stand_ins = iter(range(256, 512))
     return [chr(b if b in printable else next(stand_ins)) for b in range(256)]
+
+
+def values(column):
+    """Values of an Arrow column one at a time, so a batch of long texts is not held twice."""
+    return (value.as_py() for value in column)
