@@ -114,6 +114,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     """Fit on about ``per_language`` texts of every language in ``labelled`` (columns ``text`` and ``lang``).
 
     The sample goes by a hash of the text, so it does not depend on how the table is laid out.
+    Copies of a text count once, however many there are.
     """
     texts = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
@@ -130,7 +131,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
                 names=["vector", "lang"],
             )
 
-    sample = texts.where(drawn).mapInArrow(vectors, "vector binary, lang string").collect()
+    sample = texts.where(drawn).distinct().mapInArrow(vectors, "vector binary, lang string").collect()
     sample.sort(key=lambda row: (row["lang"], bytes(row["vector"])))
     matrix = np.array([np.frombuffer(row["vector"], np.float32) for row in sample]).reshape(-1, FEATURES)
     return LanguageModel(matrix, [row["lang"] for row in sample])
