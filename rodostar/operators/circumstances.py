@@ -1,17 +1,20 @@
-"""Circumstances of accidents: hour of day and weather, over the accepted rows.
+"""Circumstances of accidents: time, weather, causes, road stretches and holidays.
 
-The star schema carries neither the time of day nor the weather, so these
-figures read the cleansed person rows (weather) or the accepted raw rows
-(hour, taken from the raw ``horario`` text).
+The star schema carries neither the time of day nor the weather, cause or
+kilometre, so those figures read the accepted person rows, with raw columns
+carried along where cleansing drops them.  Holidays only need the star's dates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from dateutil.easter import easter
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rodostar import domain
-from rodostar.functions import pct_half_up, trim_blank
+from rodostar.functions import normalize_category, parse_decimal_comma, pct_half_up, trim_blank
 from rodostar.operators import sql_parts as _sql
 
 # Time of day as the feed writes it: HH:mm or HH:mm:ss.
@@ -58,6 +61,136 @@ def lethality_by_weather(accepted: DataFrame) -> DataFrame:
     )
 
 
+# What may make an accident severe; the raw columns are cleaned here like the cause.
+RAW_FACTORS = ("tipo_acidente", "tipo_pista", "tracado_via", "uso_solo")
+FACTORS = ("causa_acidente", *RAW_FACTORS, "fase_dia", "condicao_meteorologica")
+
+
+def _is_fatal() -> Column:
+    return F.lower(F.col("estado_fisico")).isin(*domain.FATAL_OUTCOMES)
+
+
+def severity_factors(accepted: DataFrame) -> DataFrame:
+    """Accidents, fatal accidents and relative risk for every value of every factor.
+
+    Takes accepted rows carrying the raw ``RAW_FACTORS``.  An accident counts once
+    under each value that one of its rows holds.  ``risco_relativo`` compares its
+    fatal share with that of all accidents without the value.
+    """
+    factors = F.array(
+        *(
+            F.struct(F.lit(c).alias("fator"), (normalize_category(F.col(c)) if c in RAW_FACTORS else F.col(c)).alias("valor"))
+            for c in FACTORS
+        )
+    )
+    accidents = accepted.groupBy("id").agg(F.coalesce(F.max(_is_fatal()), F.lit(False)).alias("fatal"))
+    held = accepted.select("id", F.explode(factors).alias("f")).select("id", "f.fator", "f.valor").distinct()
+    counts = held.join(accidents, "id").groupBy("fator", "valor").agg(
+        F.count(F.lit(1)).alias("acidentes"), F.count_if("fatal").alias("acidentes_fatais")
+    )
+    everywhere = accidents.agg(F.count(F.lit(1)).alias("_all"), F.count_if("fatal").alias("_fatal"))  # one row
+    rate = F.col("acidentes_fatais") / F.col("acidentes")
+    rate_without = F.try_divide(F.col("_fatal") - F.col("acidentes_fatais"), F.col("_all") - F.col("acidentes"))
+    return counts.crossJoin(F.broadcast(everywhere)).select(
+        "fator",
+        "valor",
+        "acidentes",
+        "acidentes_fatais",
+        pct_half_up(F.col("acidentes_fatais"), F.col("acidentes"), 2).alias("letalidade_pct"),
+        F.try_divide(rate, rate_without).alias("risco_relativo"),
+    )
+
+
+def road_hotspots(accepted_with_km: DataFrame, stretch_km: int = 10) -> DataFrame:
+    """Accidents per stretch of highway, with its mean position and its rank by accidents.
+
+    Takes accepted rows carrying the raw ``km``.  Rows without a highway or with a
+    missing or negative kilometre are left out.  Ranks are summed over the distinct
+    accident counts, of which there are few, so no task sorts all stretches.
+    """
+    km = parse_decimal_comma(F.col("km"))
+    placed = (F.col("latitude") != 0) & (F.col("longitude") != 0)
+    start = F.floor(km) - F.pmod(F.floor(km), F.lit(stretch_km))
+    per_accident = (
+        accepted_with_km.where((F.col("br") != domain.ID_PLACEHOLDER) & (km >= 0))
+        .groupBy("uf", "br", start.cast("bigint").alias("km_inicial"), "id")
+        .agg(
+            F.max(_is_fatal()).alias("fatal"),
+            F.sum(F.when(placed, F.col("latitude"))).alias("lat"),
+            F.sum(F.when(placed, F.col("longitude"))).alias("lon"),
+            F.count_if(placed).alias("placed"),
+        )
+    )
+    stretches = per_accident.groupBy("uf", "br", "km_inicial").agg(
+        F.count(F.lit(1)).alias("acidentes"),
+        F.count_if("fatal").alias("acidentes_fatais"),
+        F.try_divide(F.sum("lat"), F.sum("placed")).alias("latitude"),
+        F.try_divide(F.sum("lon"), F.sum("placed")).alias("longitude"),
+    )
+    above = Window.orderBy(F.desc("acidentes")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        stretches.groupBy("acidentes")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("acidentes", (1 + F.coalesce(F.sum("n").over(above), F.lit(0))).alias("posicao"))
+    )
+    return stretches.join(ranks, "acidentes").select(
+        "uf", "br", "km_inicial", "acidentes", "acidentes_fatais", "latitude", "longitude", "posicao"
+    )
+
+
+# National holidays: month and day, or days from Easter Sunday.
+FIXED_HOLIDAYS = {
+    "Ano Novo": (1, 1),
+    "Tiradentes": (4, 21),
+    "Trabalho": (5, 1),
+    "Independência": (9, 7),
+    "Aparecida": (10, 12),
+    "Finados": (11, 2),
+    "República": (11, 15),
+    "Natal": (12, 25),
+}
+EASTER_HOLIDAYS = {"Carnaval": -47, "Sexta-feira Santa": -2}
+ORDINARY_DAY = "Dia comum"
+
+
+def holiday_days(first_year: int, last_year: int) -> list[tuple[dt.date, str]]:
+    """Every holiday of these years with the day before and the day after."""
+    days = []
+    for year in range(first_year, last_year + 1):
+        holidays = {name: dt.date(year, month, day) for name, (month, day) in FIXED_HOLIDAYS.items()}
+        holidays |= {name: easter(year) + dt.timedelta(offset) for name, offset in EASTER_HOLIDAYS.items()}
+        days += [(day + dt.timedelta(off), name) for name, day in holidays.items() for off in (-1, 0, 1)]
+    return days
+
+
+def holiday_periods(star: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Accidents around each national holiday, all years together, next to ordinary days.
+
+    Periods without days or accidents keep their row.
+    """
+    spark = star.sparkSession
+    # Three days a holiday and year; the year after the last owns its New Year's Eve.
+    days = F.broadcast(
+        spark.createDataFrame(holiday_days(domain.CALENDAR_START.year, domain.CALENDAR_END.year + 1), "id_data date, periodo string")
+    )
+    names = spark.createDataFrame([(n,) for n in (*FIXED_HOLIDAYS, *EASTER_HOLIDAYS, ORDINARY_DAY)], "periodo string")
+    period = F.coalesce("periodo", F.lit(ORDINARY_DAY)).alias("periodo")
+    lengths = calendar.join(days, "id_data", "left").groupBy(period).agg(F.count(F.lit(1)).alias("dias"))
+    per_accident = star.join(days, "id_data", "left").groupBy(period, "id_acidente_original").agg(F.max("is_fatal").alias("fatal"))
+    counts = per_accident.groupBy("periodo").agg(
+        F.count(F.lit(1)).alias("total_acidentes"), F.sum("fatal").cast("bigint").alias("acidentes_fatais")
+    )
+    filled = names.join(lengths, "periodo", "left").join(counts, "periodo", "left").fillna(0)
+    return filled.select(
+        "periodo",
+        "dias",
+        "total_acidentes",
+        "acidentes_fatais",
+        F.try_divide("total_acidentes", "dias").alias("acidentes_por_dia"),
+        F.coalesce(pct_half_up(F.col("acidentes_fatais"), F.col("total_acidentes"), 1), F.lit(0.0)).alias("letalidade_pct"),
+    )
+
+
 # --- SQL restatements (DuckDB) ---------------------------------------------
 
 ACCIDENTS_BY_HOUR_SQL = f"""

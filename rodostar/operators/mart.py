@@ -144,27 +144,15 @@ def number_lines(lines: DataFrame, file_col: str, line_col: str, copies_col: str
 def expand_copies(lines: DataFrame, copies_col: str, first_col: str, out_col: str) -> DataFrame:
     """One row per copy of each line, ``out_col`` running from the first position upwards.
 
-    Lines with few copies are expanded where they are; a line repeated more
-    than one chunk is first cut into chunks that are spread over tasks.
+    Copies are cut into chunks that are spread over tasks, so a line repeated
+    very often is not expanded in one place.
     """
-    few = lines.filter(F.col(copies_col) <= COPY_CHUNK)
-    many = lines.filter(F.col(copies_col) > COPY_CHUNK)
-    local = few.withColumn(
-        out_col, F.explode(F.sequence(F.col(first_col), F.col(first_col) + F.col(copies_col) - 1))
-    )
-    chunks = many.withColumn(
+    chunks = lines.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(copies_col) - 1, F.lit(COPY_CHUNK).cast("bigint")))
     ).repartition("_chunk", first_col)
-    spread = chunks.withColumn(
-        out_col,
-        F.explode(
-            F.sequence(
-                F.col(first_col) + F.col("_chunk"),
-                F.col(first_col) + F.least(F.col("_chunk") + COPY_CHUNK, F.col(copies_col)) - 1,
-            )
-        ),
-    ).drop("_chunk")
-    return local.unionByName(spread)
+    first = F.col(first_col) + F.col("_chunk")
+    last = F.col(first_col) + F.least(F.col("_chunk") + COPY_CHUNK, F.col(copies_col)) - 1
+    return chunks.withColumn(out_col, F.explode(F.sequence(first, last))).drop("_chunk")
 
 
 def cyclic_date_fact(
@@ -223,31 +211,25 @@ def kpi_by_state(fact: DataFrame, location: DataFrame) -> DataFrame:
 EXACT_BELOW = 1000
 
 
-def approx_accidents_by_state(fact: DataFrame, location: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_accidents_by_state(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per-state accident counts from HyperLogLog sketches, exact for small states.
 
-    Sketches are merged map-side, so the cost does not grow with the number
-    of accidents per state.  States whose estimate is small are recounted
-    exactly, which touches only their own rows.
+    Accepted rows go straight into one sketch per state, merged map-side, so what
+    is shuffled does not grow with the number of accidents.  States whose
+    estimate is small are recounted exactly, which shuffles only their own rows.
     """
-    per_point = fact.groupBy("id_localidade", "id_acidente_original").agg(
-        F.sum("qtd_registros_envolvidos").alias("_people")
-    )
-    located = located_fact(per_point, location)
-    approx = located.groupBy("uf").agg(
-        F.approx_count_distinct("id_acidente_original", rsd).alias("_approx"),
-        F.sum("_people").cast("bigint").alias("total_envolvidos_afetados"),
+    approx = accepted.groupBy("uf").agg(
+        F.approx_count_distinct("id", rsd).alias("_approx"), F.count(F.lit(1)).alias("total_envolvidos_afetados")
     )
     small = approx.filter(F.col("_approx") < EXACT_BELOW).select(F.col("uf").alias("_small_uf"))
     exact = (
-        located.join(small, located["uf"].eqNullSafe(small["_small_uf"]), "left_semi")
+        accepted.join(small, F.col("uf").eqNullSafe(F.col("_small_uf")), "left_semi")
         .groupBy(F.col("uf").alias("_exact_uf"))
-        .agg(F.countDistinct("id_acidente_original").alias("_exact"))
+        .agg(F.countDistinct("id").alias("_exact"))
     )
-    joined = approx.join(exact, approx["uf"].eqNullSafe(exact["_exact_uf"]), "left")
-    return joined.select(
+    return approx.join(exact, F.col("uf").eqNullSafe(F.col("_exact_uf")), "left").select(
         "uf",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("total_acidentes_aprox"),
+        F.coalesce("_exact", "_approx").cast("bigint").alias("total_acidentes_aprox"),
         "total_envolvidos_afetados",
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rodostar import domain
@@ -19,6 +19,7 @@ from rodostar.operators import sql_parts as _sql
 from rodostar.functions import (
     col_or_null,
     is_missing_raw,
+    normalize_code,
     parse_count,
     parse_date,
     parse_decimal_comma,
@@ -55,8 +56,11 @@ def key_repetition(raw: DataFrame) -> DataFrame:
 
     Group sizes are counted with map-side combining, so a placeholder key
     held by a large share of the rows costs no more than any other key.
-    Vehicles leave out NULL and ``'0'``; NULL is a group for the others.
+    Vehicles leave out NULL and ``'0'``; NULL is a group for the others.  Some
+    files name the person id ``id_envolvido``; without either column every row
+    counts as a person of its own.
     """
+    person = next((c for c in ("pesid", "id_envolvido") if c in raw.columns), None)
     keyed = raw.select(
         F.explode(
             F.array(
@@ -66,12 +70,20 @@ def key_repetition(raw: DataFrame) -> DataFrame:
                     F.col("id_veiculo").alias("valor"),
                     (F.col("id_veiculo").isNotNull() & (F.col("id_veiculo") != "0")).alias("ok"),
                 ),
-                F.struct(F.lit("pessoa").alias("chave"), F.col("pesid").alias("valor"), F.lit(True).alias("ok")),
+                F.struct(
+                    F.lit("pessoa").alias("chave"),
+                    (F.col(person) if person else F.lit(None).cast("string")).alias("valor"),
+                    F.lit(person is not None).alias("ok"),
+                ),
             )
         ).alias("k")
     ).select("k.*").where("ok")
     sizes = keyed.groupBy("chave", "valor").agg(F.count(F.lit(1)).alias("n"))
-    return sizes.groupBy("chave").agg(F.avg("n").alias("media"), F.max("n").alias("maximo"))
+    repetition = sizes.groupBy("chave").agg(F.avg("n").alias("media"), F.max("n").alias("maximo"))
+    if person:
+        return repetition
+    alone = raw.sparkSession.createDataFrame([("pessoa", 1.0, 1)], repetition.schema)
+    return repetition.union(alone)
 
 
 # --- completeness ----------------------------------------------------------
@@ -137,6 +149,20 @@ def missing_by_group(raw: DataFrame, column: str = "idade", by: str = "uf") -> D
     )
 
 
+def completeness_trend_by_state(raw: DataFrame, column: str = "idade") -> DataFrame:
+    """Missing percentage of ``column`` per cleaned state and accident year, and its change from the year before.
+
+    The change is taken from the state's nearest earlier year with rows.  Rows
+    without a readable date form a year of their own, which has no change.
+    """
+    grouped = raw.groupBy(normalize_code(F.col("uf")).alias("uf"), F.year(parse_date(F.col("data_inversa"))).alias("ano")).agg(
+        F.count(F.lit(1)).alias("linhas"), F.count_if(is_missing_raw(col_or_null(raw, column))).alias("ausentes")
+    )
+    rated = grouped.withColumn("percentual_nulo", pct_half_up(F.col("ausentes"), F.col("linhas"), 2))
+    before = F.lag("percentual_nulo").over(Window.partitionBy("uf", F.col("ano").isNull()).orderBy("ano"))
+    return rated.withColumn("variacao", F.round(F.col("percentual_nulo") - before, 2))
+
+
 # --- consistency -----------------------------------------------------------
 
 CONSISTENCY_RULES = (
@@ -260,19 +286,26 @@ def accident_rollup(raw: DataFrame) -> DataFrame:
     )
 
 
-def severity_ratios(rollup: DataFrame) -> DataFrame:
-    """Dead/slight, dead/serious and serious/slight per accident with a victim; NULL on a zero divisor."""
-    victims = rollup.where(F.col("mortos") + F.col("feridos_graves") + F.col("feridos_leves") > 0)
+def has_victim() -> Column:
+    return F.col("mortos") + F.col("feridos_graves") + F.col("feridos_leves") > 0
+
+
+def severity_ratio_columns() -> list[Column]:
+    """Dead/slight, dead/serious and serious/slight of a rollup row; NULL on a zero divisor."""
 
     def ratio(num: str, den: str) -> Column:
         return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den).cast("double"))
 
-    return victims.select(
-        "id",
+    return [
         ratio("mortos", "feridos_leves").alias("mortos_por_leves"),
         ratio("mortos", "feridos_graves").alias("mortos_por_graves"),
         ratio("feridos_graves", "feridos_leves").alias("graves_por_leves"),
-    )
+    ]
+
+
+def severity_ratios(rollup: DataFrame) -> DataFrame:
+    """The severity ratios of every accident with a victim."""
+    return rollup.where(has_victim()).select("id", *severity_ratio_columns())
 
 
 # --- timeliness ------------------------------------------------------------

@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rodostar.operators.profile import ACCIDENT_ROLLUP_SQL, SEVERITY_RATIOS_SQL
+from rodostar.operators.profile import ACCIDENT_ROLLUP_SQL, SEVERITY_RATIOS_SQL, has_victim, severity_ratio_columns
 
 ROLLUP_METRICS = ("pessoas", "veiculos")
 RATIO_METRICS = ("mortos_por_leves", "mortos_por_graves", "graves_por_leves")
 
 
-def metric_values(rollup: DataFrame, ratios: DataFrame, metrics: tuple[str, ...] = ROLLUP_METRICS + RATIO_METRICS) -> DataFrame:
-    """Long (metrica, valor) rows: people and vehicles of every accident, ratios where defined."""
-    parts = []
-    for m in metrics:
-        source = rollup if m in ROLLUP_METRICS else ratios
-        parts.append(source.select(F.lit(m).alias("metrica"), F.col(m).cast("double").alias("valor")))
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    return values.where(F.col("valor").isNotNull())
+def metric_values(rollup: DataFrame, metrics: tuple[str, ...] = ROLLUP_METRICS + RATIO_METRICS) -> DataFrame:
+    """Long (metrica, valor) rows: people and vehicles of every accident, ratios where defined.
+
+    All metrics come from one pass over the per-accident rollup.
+    """
+    wide = rollup.select(*(F.col(m).cast("double") for m in ROLLUP_METRICS), has_victim().alias("_victim"), *severity_ratio_columns())
+    values = [F.when(F.col("_victim"), F.col(m)) if m in RATIO_METRICS else F.col(m) for m in metrics]
+    pairs = F.array(*(F.struct(F.lit(m).alias("metrica"), v.alias("valor")) for m, v in zip(metrics, values)))
+    return wide.select(F.explode(pairs).alias("m")).select("m.*").where(F.col("valor").isNotNull())
 
 
 def _all_metrics(values: DataFrame, metrics: tuple[str, ...]) -> DataFrame:

@@ -130,8 +130,7 @@ def kpi_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_accidents_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    m = _mart(spark, folder)
-    return mart.approx_accidents_by_state(m.fact, m.location)
+    return mart.approx_accidents_by_state(_accepted(spark, folder))
 
 
 # --- dashboard -------------------------------------------------------------
@@ -294,6 +293,11 @@ def missing_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return profile.missing_by_year(_raw(spark, folder))
 
 
+def completeness_trend_by_state(spark: SparkSession, folder: str, column: str = "idade") -> DataFrame:
+    """Whether a column's gaps close over the years, state by state."""
+    return profile.completeness_trend_by_state(_raw(spark, folder), column)
+
+
 def missing_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return profile.missing_by_group(_raw(spark, folder))
 
@@ -319,8 +323,7 @@ def severity_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _metric_values(spark: SparkSession, folder: str) -> DataFrame:
-    rollup = profile.accident_rollup(_raw(spark, folder))
-    return quantiles.metric_values(rollup, profile.severity_ratios(rollup))
+    return quantiles.metric_values(profile.accident_rollup(_raw(spark, folder)))
 
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,8 +336,7 @@ def boxplot_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
     rollup = profile.accident_rollup(_raw(spark, folder))
-    values = quantiles.metric_values(rollup, rollup, quantiles.ROLLUP_METRICS)
-    return quantiles.approx_iqr_fences(values)
+    return quantiles.approx_iqr_fences(quantiles.metric_values(rollup, quantiles.ROLLUP_METRICS))
 
 
 def invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,3 +421,19 @@ def accidents_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 def lethality_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Per-person lethality per cleaned weather condition of the accepted rows."""
     return circumstances.lethality_by_weather(_accepted(spark, folder))
+
+
+def severity_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """How deadly accidents are by cause, kind, road, daylight and weather."""
+    return circumstances.severity_factors(_accepted(spark, folder, keep=circumstances.RAW_FACTORS))
+
+
+def road_hotspots(spark: SparkSession, folder: str, stretch_km: int = 10) -> DataFrame:
+    """Highway stretches ranked by their accidents."""
+    return circumstances.road_hotspots(_accepted(spark, folder, keep=("km",)), stretch_km)
+
+
+def holiday_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents around national holidays in the default dashboard slice."""
+    slice_, m = _star(spark, folder)
+    return circumstances.holiday_periods(slice_, m.calendar)

@@ -96,9 +96,7 @@ def quality_audit(
     The per-accident metric values feed both the outlier and the box-plot
     panels; ``stage``, when given, writes them once for both.
     """
-    rollup = profile.accident_rollup(raw)
-    ratios = profile.severity_ratios(rollup)
-    values = quantiles.metric_values(rollup, ratios)
+    values = quantiles.metric_values(profile.accident_rollup(raw))
     if stage:
         values = stage(values, "audit_metrics")
     completeness = profile.completeness(raw)

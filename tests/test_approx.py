@@ -21,7 +21,7 @@ def test_approx_accidents_by_state(spark, odd_dir):
 def test_approx_fences_rank_bound(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/envolvidos_brutos.parquet")
     rollup = profile.accident_rollup(raw)
-    values = quantiles.metric_values(rollup, rollup, quantiles.ROLLUP_METRICS)
+    values = quantiles.metric_values(rollup, quantiles.ROLLUP_METRICS)
     result = {r.metrica: r for r in quantiles.approx_iqr_fences(values).collect()}
     for metric in quantiles.ROLLUP_METRICS:
         column = sorted(r.valor for r in values.where(f"metrica = '{metric}'").collect())
