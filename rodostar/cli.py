@@ -1,7 +1,8 @@
 """Command line for the batch jobs, for ``spark-submit rodostar/cli.py <job> ...``.
 
 Jobs: ``ingest`` (land archives), ``cleanse`` (raw to trusted with the
-contract gate), ``mart`` (trusted to the star schema), ``audit`` (raw
+contract gate), ``load`` (add newly delivered lines to trusted), ``refresh``
+(archives to star schema in one run), ``mart`` (trusted to the star schema), ``audit`` (raw
 quality report), ``dashboard`` and ``reports`` (panels from a saved mart).
 Bundles of panels are written as one JSON-lines table of (painel, linha).
 """
@@ -37,6 +38,16 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--reports", required=True)
     p.add_argument("--run-date", type=dt.date.fromisoformat)
 
+    p = sub.add_parser("load", help="add raw lines that trusted and quarantine don't hold yet")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--trusted", required=True)
+    p.add_argument("--quarantine", required=True)
+
+    p = sub.add_parser("refresh", help="landed archives to raw, quarantine, trusted and star tables")
+    p.add_argument("--archives", required=True, help="glob of landed .zip files")
+    p.add_argument("--states", required=True)
+    p.add_argument("--out", required=True)
+
     p = sub.add_parser("mart", help="trusted rows to the star schema")
     p.add_argument("--trusted", required=True)
     p.add_argument("--out", required=True)
@@ -62,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"rodostar-{args.job}").getOrCreate()
 
-    from rodostar.plans import jobs
+    from rodostar.plans import jobs, loads
     from rodostar.plans import reports as bundles
     from rodostar.plans.mart_plan import load_mart
     from rodostar.sources import archives, csv
@@ -76,6 +87,11 @@ def main(argv: list[str] | None = None) -> int:
         raw = csv.read_csv_strings(spark, args.raw) if args.csv else _read(spark, args.raw)
         run = jobs.run_cleansing(raw, _read(spark, args.states), args.trusted, args.quarantine, args.reports, args.run_date)
         print(run.report)
+    elif args.job == "load":
+        print(f"new trusted lines: {loads.load_new_lines(_read(spark, args.raw), args.trusted, args.quarantine).count()}")
+    elif args.job == "refresh":
+        landed = archives.read_landed_archives(spark, args.archives)
+        loads.refresh_from_archives(landed, _read(spark, args.states), args.out).show()
     elif args.job == "mart":
         counts, _ = jobs.build_star_mart(spark, _read(spark, args.trusted), args.out)
         counts.show()

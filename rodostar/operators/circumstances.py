@@ -8,8 +8,12 @@ carried along where cleansing drops them.  Holidays only need the star's dates.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Callable
 
 from dateutil.easter import easter
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +105,49 @@ def severity_factors(accepted: DataFrame) -> DataFrame:
     )
 
 
+ODDS_FACTORS = ("tipo_envolvido", "causa_acidente", "condicao_meteorologica", "fase_dia", "tipo_pista", "tracado_via")
+
+
+def adjusted_fatality_odds(
+    accepted: DataFrame, penalty: float = 0.0005, stage: Callable[[DataFrame, str], DataFrame] | None = None
+) -> DataFrame:
+    """How much each value of each factor multiplies a person's odds of death, the other factors being equal.
+
+    Takes accepted rows carrying the raw ``RAW_FACTORS`` among ``ODDS_FACTORS``.  The odds
+    come from one logistic regression with a weight for every value, whose squares
+    are penalised.  Rows alike in all factors are counted first, so the
+    regression works on combinations of values instead of persons; ``stage``, when
+    given, writes them once for all of its passes.
+    """
+    spark = accepted.sparkSession
+    values = [(normalize_category(F.col(c)) if c in RAW_FACTORS else F.col(c)).alias(c) for c in ODDS_FACTORS]
+    fatal = F.coalesce(_is_fatal(), F.lit(False)).cast("double").alias("fatal")
+    alike = accepted.groupBy(*values, fatal).agg(F.count(F.lit(1)).alias("registros"))
+    terms = F.array(*(F.concat(F.lit(f"{c}="), F.col(c)) for c in ODDS_FACTORS))
+    alike = alike.select(terms.alias("terms"), "fatal", "registros")
+    alike = stage(alike, "alike_persons") if stage else alike
+
+    odds = []
+    if not alike.isEmpty():
+        vectors = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(alike)
+        # Spark halves the penalty on squared weights.
+        regression = LogisticRegression(
+            labelCol="fatal", weightCol="registros", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=1000
+        ).fit(vectors.transform(alike))
+        odds = [(term, math.exp(w)) for term, w in zip(vectors.vocabulary, regression.coefficients.toArray().tolist())]
+    ratios = spark.createDataFrame(odds, "term string, razao_chances double")  # one row per value of a factor
+    counts = alike.select(F.explode("terms").alias("term"), "fatal", "registros").groupBy("term").agg(
+        F.sum("registros").alias("registros"), F.sum(F.when(F.col("fatal") == 1, F.col("registros")).otherwise(0)).alias("fatais")
+    )
+    return counts.join(ratios, "term").select(
+        F.substring_index("term", "=", 1).alias("fator"),
+        F.expr("substring(term, instr(term, '=') + 1)").alias("valor"),
+        "registros",
+        "fatais",
+        "razao_chances",
+    )
+
+
 def road_hotspots(accepted_with_km: DataFrame, stretch_km: int = 10) -> DataFrame:
     """Accidents per stretch of highway, with its mean position and its rank by accidents.
 

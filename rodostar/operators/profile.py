@@ -8,7 +8,8 @@ so one pass over the raw records serves them all.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,37 @@ def approx_key_cardinality(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def person_column(raw: DataFrame) -> str | None:
+    """The column that holds the person id, under either of its names."""
+    return next((c for c in ("pesid", "id_envolvido") if c in raw.columns), None)
+
+
+def person_repetition_by_layout(files: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, and mean and largest rows per person, of every named file, each with columns of its own.
+
+    Ids are compared as exact text, NULL being one of them.  In a file without a
+    person id every row counts as a person of its own.
+    """
+    persons = [
+        rows.select(
+            F.lit(name).alias(FILE),
+            F.lit(person_column(rows)).cast("string").alias("coluna_pessoa"),
+            (F.col(person_column(rows)) if person_column(rows) else F.lit(None)).cast("string").alias("_pessoa"),
+        )
+        for name, rows in files.items()
+    ]
+    sizes = reduce(DataFrame.union, persons).groupBy(FILE, "coluna_pessoa", "_pessoa").agg(F.count(F.lit(1)).alias("n"))
+    repeated = sizes.groupBy(FILE, "coluna_pessoa").agg(F.sum("n").alias("linhas"), F.avg("n").alias("_media"), F.max("n").alias("_maximo"))
+    named = F.col("coluna_pessoa").isNotNull()
+    return repeated.select(
+        FILE,
+        "linhas",
+        "coluna_pessoa",
+        F.when(named, F.col("_media")).otherwise(1.0).alias("media"),
+        F.when(named, F.col("_maximo")).otherwise(1).alias("maximo"),
+    )
+
+
 def key_repetition(raw: DataFrame) -> DataFrame:
     """Mean and largest rows per accident id, vehicle id and person id.
 
@@ -60,7 +92,7 @@ def key_repetition(raw: DataFrame) -> DataFrame:
     files name the person id ``id_envolvido``; without either column every row
     counts as a person of its own.
     """
-    person = next((c for c in ("pesid", "id_envolvido") if c in raw.columns), None)
+    person = person_column(raw)
     keyed = raw.select(
         F.explode(
             F.array(

@@ -15,10 +15,11 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rodostar import domain
 from rodostar.operators import circumstances, cleanse, dashboard, mart, profile, quantiles, reports, star
-from rodostar.plans import jobs
+from rodostar.plans import jobs, loads
 from rodostar.plans import reports as bundles
 from rodostar.plans.mart_plan import Mart, mart_from_accepted
 from rodostar.session import materialize, read_table, work_dir
@@ -96,6 +97,18 @@ def validate_trusted_contract(spark: SparkSession, folder: str) -> DataFrame:
     return cleanse.validate_contract(_accepted(spark, folder), _states(spark, folder))
 
 
+FIRST_LOAD_BEFORE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def incremental_trusted_load(spark: SparkSession, folder: str, first_load_before: dt.datetime = FIRST_LOAD_BEFORE) -> DataFrame:
+    """Load the lines received before a day, then everything again, and show what the second load added per year."""
+    raw, out = _raw(spark, folder), work_dir(spark, "incremental", fresh=True)
+    tables = os.path.join(out, "trusted"), os.path.join(out, "quarentena")
+    before = loads.load_new_lines(raw.where(F.col(domain.RECEIVED_AT) < F.lit(first_load_before)), *tables)
+    added = loads.load_new_lines(raw, *tables)
+    return loads.growth_by_year(before, added, loads.trusted_lines(spark, tables[0]))
+
+
 # --- mart ------------------------------------------------------------------
 
 
@@ -410,6 +423,12 @@ def ingest_archive_report(spark: SparkSession, folder: str) -> DataFrame:
     return archive_status(decode_archives(read_table(spark, folder, domain.ARCHIVE_TABLE)))
 
 
+def refresh_from_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """From landed archives to raw, quarantine, trusted and star tables: what each holds and whether it was saved."""
+    archives = read_table(spark, folder, domain.ARCHIVE_TABLE)
+    return loads.refresh_from_archives(archives, _states(spark, folder), work_dir(spark, "refresh", fresh=True))
+
+
 # --- circumstances ---------------------------------------------------------
 
 
@@ -428,6 +447,12 @@ def severity_factors(spark: SparkSession, folder: str) -> DataFrame:
     return circumstances.severity_factors(_accepted(spark, folder, keep=circumstances.RAW_FACTORS))
 
 
+def adjusted_fatality_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """What each cause, road, weather, daylight and role does to a person's odds of death by itself."""
+    accepted = _accepted(spark, folder, keep=("tipo_pista", "tracado_via"))
+    return circumstances.adjusted_fatality_odds(accepted, stage=materialize)
+
+
 def road_hotspots(spark: SparkSession, folder: str, stretch_km: int = 10) -> DataFrame:
     """Highway stretches ranked by their accidents."""
     return circumstances.road_hotspots(_accepted(spark, folder, keep=("km",)), stretch_km)
