@@ -132,7 +132,7 @@ def adjusted_fatality_odds(
         vectors = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(alike)
         # Spark halves the penalty on squared weights.
         regression = LogisticRegression(
-            labelCol="fatal", weightCol="registros", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=1000
+            labelCol="fatal", weightCol="registros", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
         ).fit(vectors.transform(alike))
         odds = [(term, math.exp(w)) for term, w in zip(vectors.vocabulary, regression.coefficients.toArray().tolist())]
     ratios = spark.createDataFrame(odds, "term string, razao_chances double")  # one row per value of a factor
