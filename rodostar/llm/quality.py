@@ -6,7 +6,8 @@ Per language and source, the minimum covariance determinant gives the centre and
 spread of the ordinary documents: from medians on, every round keeps the three
 quarters of the documents nearest to the centre and takes mean and covariance
 anew, which never enlarges the determinant.  A document too far from the centre
-for that spread is rejected.
+for that spread is rejected.  Groups too small for an estimate of their own are
+judged by that of their language, or of all documents.
 
 A round is one aggregation over all documents.  Documents are added up in narrow
 rings of distance, so the nearest three quarters are the innermost rings and no
@@ -38,7 +39,7 @@ LEAST_SPREAD = [0.08, 0.01, 0.12, 0.10]
 CORE_SHARE = 0.75
 ROUNDS = 3
 REJECTED_SHARE = 1e-7  # of documents that follow the normal distribution
-MIN_GROUP = 40
+MIN_GROUP = 40  # documents that an estimate takes
 
 GROUP = ["lang", "source"]
 
@@ -122,26 +123,32 @@ def _measures(statistics: DataFrame) -> DataFrame:
     )
 
 
-def _with_distance(measures: DataFrame, spreads: DataFrame) -> DataFrame:
+def _with_spreads(rows: DataFrame, spreads: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds the columns of ``spreads`` with the same ``keys``, null ones included, as ``its_...``."""
+    same = F.lit(True)
+    for c in keys:
+        same &= F.col(c).eqNullSafe(F.col(f"its_{c}"))
+    return rows.join(spreads.withColumnsRenamed({c: f"its_{c}" for c in spreads.columns}), same, "left")
+
+
+def _with_distance(measures: DataFrame, spreads: DataFrame, keys: list[str]) -> DataFrame:
     """Adds ``distance``, the squared Mahalanobis distance from the centre of the row's group."""
-    spreads = spreads.withColumnsRenamed({c: f"its_{c}" for c in GROUP})
-    same = F.col("lang").eqNullSafe(F.col("its_lang")) & F.col("source").eqNullSafe(F.col("its_source"))
-    off = [F.col(m) - F.col("centre")[i] for i, m in enumerate(MEASURES)]
+    off = [F.col(m) - F.col("its_centre")[i] for i, m in enumerate(MEASURES)]
     p = len(MEASURES)
-    distance = sum(off[i] * off[j] * F.col("inverse")[i * p + j] for i in range(p) for j in range(p))
-    return measures.join(spreads, same, "left").withColumn("distance", distance).drop("its_lang", "its_source", "centre", "inverse")
+    distance = sum(off[i] * off[j] * F.col("its_inverse")[i * p + j] for i in range(p) for j in range(p))
+    return _with_spreads(measures, spreads, keys).select(*measures.columns, distance.alias("distance"))
 
 
-def _first_spreads(measures: DataFrame) -> DataFrame:
+def _first_spreads(measures: DataFrame, keys: list[str]) -> DataFrame:
     """Medians, and a spread from the quartiles of each measure alone."""
-    quartiles = measures.groupBy(*GROUP).agg(
+    quartiles = measures.groupBy(*keys).agg(
         *(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES)
     )
     zero, inverse = F.lit(0.0), []
     for i, m in enumerate(MEASURES):
         spread = F.greatest((F.col(m)[2] - F.col(m)[0]) / 1.349, F.lit(LEAST_SPREAD[i]))
         inverse += [1 / (spread * spread) if i == j else zero for j in range(len(MEASURES))]
-    return quartiles.select(*GROUP, F.array(*(F.col(m)[1] for m in MEASURES)).alias("centre"), F.array(*inverse).alias("inverse"))
+    return quartiles.select(*keys, F.array(*(F.col(m)[1] for m in MEASURES)).alias("centre"), F.array(*inverse).alias("inverse"))
 
 
 def core_spread(rings: pd.DataFrame) -> pd.DataFrame:
@@ -153,44 +160,56 @@ def core_spread(rings: pd.DataFrame) -> pd.DataFrame:
     centre = np.array([core[f"s{i}"].sum() for i in range(p)]) / n
     products = np.array([[core[f"s{min(i, j)}{max(i, j)}"].sum() for j in range(p)] for i in range(p)]) / n
     covariance = CORE_FACTOR * (products - np.outer(centre, centre)) + np.diag(np.square(LEAST_SPREAD))
-    row = {c: rings[c].iloc[0] for c in GROUP}
+    row = {c: rings[c].iloc[0] for c in GROUP if c in rings}
     return pd.DataFrame([row | {"documents": rings["n"].sum(), "centre": centre, "inverse": np.linalg.inv(covariance).ravel()}])
 
 
-def group_spreads(measures: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of the ordinary documents of every language and source."""
-    spreads = materialize(_first_spreads(measures), "spreads")
+def core_spreads(measures: DataFrame, keys: list[str]) -> DataFrame:
+    """Number of documents, centre and inverse covariance of the ordinary ones, for every value of ``keys``."""
+    spreads = materialize(_first_spreads(measures, keys), "spreads")
     p = range(len(MEASURES))
     sums = [F.sum(MEASURES[i]).alias(f"s{i}") for i in p]
     products = [F.sum(F.col(MEASURES[i]) * F.col(MEASURES[j])).alias(f"s{i}{j}") for i in p for j in p if i <= j]
+    schema = "".join(f"{c} string, " for c in keys) + "documents long, centre array<double>, inverse array<double>"
     for _ in range(ROUNDS):
         # Rings are an eighth of a doubling of 1 + distance wide, so there are at most a few hundred.
         ring = F.floor(8 * F.log2(1 + F.least("distance", F.lit(1e12)))).alias("ring")
-        rings = _with_distance(measures, spreads).groupBy(*GROUP, ring).agg(F.count(F.lit(1)).alias("n"), *sums, *products)
-        spreads = materialize(
-            rings.groupBy(*GROUP).applyInPandas(
-                core_spread, "lang string, source string, documents long, centre array<double>, inverse array<double>"
-            ),
-            "spreads",
-        )
-    return spreads.where(F.col("documents") >= MIN_GROUP).drop("documents")
+        rings = _with_distance(measures, spreads, keys).groupBy(*keys, ring).agg(F.count(F.lit(1)).alias("n"), *sums, *products)
+        spreads = materialize(rings.groupBy(*keys).applyInPandas(core_spread, schema), "spreads")
+    return spreads
+
+
+def group_spreads(measures: DataFrame) -> DataFrame:
+    """Centre and inverse covariance by which to judge every language and source.
+
+    A group with fewer than ``MIN_GROUP`` documents takes those of its language,
+    and those of all documents where its language has too few as well.
+    """
+    spreads = core_spreads(measures, GROUP)
+    small = F.col("documents") < MIN_GROUP
+    for keys in (["lang"], []):
+        if spreads.where(small).isEmpty():
+            break
+        wider = _with_spreads(spreads, core_spreads(measures, keys), keys)
+        taken = [F.when(small, F.col(f"its_{c}")).otherwise(F.col(c)).alias(c) for c in ("documents", "centre", "inverse")]
+        spreads = materialize(wider.select(*GROUP, *taken), "spreads")
+    return spreads
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Counts and verdict for every document.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``, ``base_failed``, ``kept`` and ``distance`` (null where none
-    was taken).  Documents under the fixed minimums are rejected and stay out of all
-    estimates.  A language and source with fewer than ``MIN_GROUP`` other documents
-    has no estimate, and its documents are kept.
+    ``n_repeat_words``, ``base_failed``, ``kept`` and ``distance``.  Documents under
+    the fixed minimums are rejected, have no distance and stay out of all estimates;
+    every other document is judged by its distance, however small its group is.
 
     A null text has no words.  Null languages and sources are groups of their own.
     Repeated rows are judged alike, each one counting in the estimates.
     """
     measures = _measures(materialize(document_statistics(docs), "statistics"))
-    judged = _with_distance(measures, group_spreads(measures.where("NOT base_failed")))
+    judged = _with_distance(measures, group_spreads(measures.where("NOT base_failed")), GROUP)
     distance = F.when(~F.col("base_failed"), F.col("distance"))
-    kept = ~F.col("base_failed") & F.coalesce(distance <= CUT_OFF, F.lit(True))
+    kept = ~F.col("base_failed") & (distance <= CUT_OFF)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", kept.alias("kept"), distance.alias("distance"))

@@ -98,6 +98,18 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert all(rows[i].base_failed and not rows[i].kept for i in range(330, len(texts)))
 
 
+def test_outliers_of_small_groups_go(spark):
+    rng = random.Random(13)
+    clean = [" ".join("".join(rng.choices("aeiou", k=rng.randint(2, 8))) for _ in range(rng.randint(30, 300))) for _ in range(120)]
+    noisy = [t.replace(" ", "$$$ ") for t in clean[:6]]
+    # Sources of a few documents each; the last language has too few in all of them together.
+    source = {i: f"s{i % 20}" for i in range(126)}
+    lang = {i: "fr" for i in (*range(100, 120), 125)}
+    rows = {r.doc_id: r for r in quality.judge_documents(documents(spark, clean + noisy, source=source, lang=lang)).collect()}
+    assert all(r.distance is not None for r in rows.values())
+    assert [i for i, r in sorted(rows.items()) if not r.kept] == list(range(120, 126))
+
+
 def test_quality_of_odd_tables(spark):
     assert quality.judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     few = documents(spark, [" ".join(f"w{i}" for i in range(40))] * 2).withColumn("distance", F.lit(1)).withColumn("kept", F.lit(1))
