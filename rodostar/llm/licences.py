@@ -1,11 +1,12 @@
 """Find licence notices in documents, paragraph by paragraph.
 
 A multinomial logistic regression over single words and word pairs (hashed)
-names the licence family of a paragraph or calls it ordinary text.  It is trained
-on known notices, alone and next to ordinary paragraphs, and on a bounded sample of
-the corpus's own paragraphs.  A second sample sets how sure a prediction must be, and a
-prediction stands only if the paragraph also holds most of a known notice of that
-family.  Everything is Spark SQL and Spark ML, with no Python in the tasks.
+tells licence and rights notices from ordinary text and names their licence family.
+It is trained on known notices, alone and next to ordinary paragraphs, and on a
+bounded sample of the corpus's own paragraphs.  A second sample sets how sure it must
+be that a paragraph is a notice.  A family stands only if the paragraph also holds most
+of a known notice of that family, with the words that set it apart from other families.
+Notices of any other licence, or of none, are reported as unknown.  Everything is Spark SQL and Spark ML, with no Python in the tasks.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FEATURES = 1 << 13
+FEATURES = 1 << 15
 ORDINARY = "none"
+UNKNOWN = "unknown"
 SAMPLE_PARAGRAPHS = 3_000
 FALSE_ALARMS = 0.001  # share of ordinary paragraphs that may pass for a licence before the comparison
 NOTICE_SHARE = 0.6
+OWN_SHARE = 0.5  # of the word pairs that a notice shares with no other family
 
 # Usual wordings of notices by licence family.
 NOTICES = {
@@ -85,9 +88,57 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain",
         "Dedicated to the public domain under the CC0 1.0 Universal Public Domain Dedication",
     ],
+    # Licences of no family above, and notices that grant nothing.
+    UNKNOWN: [
+        "All rights reserved",
+        "Some rights reserved",
+        "Alle Rechte vorbehalten",
+        "Tous droits réservés",
+        "Todos los derechos reservados",
+        "Copyright (c) 2020 by the authors. All rights reserved",
+        "Copyright 2015 the original author or authors",
+        "Proprietary and confidential",
+        "No part of this publication may be reproduced without the prior written permission of the publisher",
+        "Licensed under the Eclipse Public License 2.0",
+        "Licensed under the European Union Public Licence, Version 1.2",
+        "Released under the Artistic License 2.0",
+        "Released under the zlib License",
+        "Distributed under the Boost Software License, Version 1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software",
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1",
+        "Made available under the Open Database License",
+        "SPDX-License-Identifier: EPL-2.0",
+        "SPDX-License-Identifier",
+        "Licensed under the",
+        "This file is licensed under the Public License",
+        "Distributed under the terms of the License, Version",
+        "Use of this software is subject to the terms of the license agreement",
+    ],
 }
 FAMILIES = [ORDINARY, *NOTICES]
 
+# Sentences that use the words of notices without being one.
+ORDINARY_USES = [
+    "You need a licence to drive a car",
+    "He lost his driving license after the accident",
+    "The bar was licensed to sell beer until midnight",
+    "The council gave its permission for the market",
+    "Permission was refused and nobody was granted a visit",
+    "Entry is free of charge for children",
+    "The prisoners were released under a new law",
+    "The copyright law was changed by the parliament",
+    "A table was reserved for the guests",
+    "They reserved the right to appeal",
+    "All citizens have the same rights",
+    "The public liked the new version of the software",
+    "The terms of the agreement were kept confidential",
+    "Copies of the notice were distributed to every person in the street",
+]
+# Paragraphs with these may be notices, so they are no examples of ordinary text.
+NOTICE_WORDS = (
+    "license licensed licence licenced copyright permission redistribution spdx reserved proprietary vorbehalten réservés reservados"
+).split()
+
 
 def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
@@ -109,14 +160,14 @@ def _features(table: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams).drop("grams")
 
 
-def notices(spark: SparkSession) -> DataFrame:
-    rows = [(family, text) for family, texts in NOTICES.items() for text in texts]
+def notices(spark: SparkSession, wordings: dict[str, list[str]] = NOTICES) -> DataFrame:
+    rows = [(family, text) for family, texts in wordings.items() for text in texts]
     return spark.createDataFrame(rows, "family string, notice string").select("family", words(F.col("notice")).alias("words"))
 
 
 def _drawn(docs: DataFrame, seed: int, rows: int) -> DataFrame:
-    """A bounded sample of the corpus's paragraphs that hold no known licence word, by a hash of their place."""
-    known = F.array(*(F.lit(w) for w in ("license", "licensed", "copyright", "permission", "redistribution", "spdx")))
+    """A bounded sample of the corpus's paragraphs that hold no word of notices, by a hash of their place."""
+    known = F.array(*map(F.lit, NOTICE_WORDS))
     return (
         paragraphs(docs)
         .where(~F.arrays_overlap("words", known))
@@ -127,11 +178,11 @@ def _drawn(docs: DataFrame, seed: int, rows: int) -> DataFrame:
 
 
 def train(docs: DataFrame, rows: int = SAMPLE_PARAGRAPHS) -> tuple[LogisticRegressionModel, float]:
-    """The classifier and the least probability at which a licence prediction counts."""
+    """The classifier and the least probability at which a paragraph counts as a notice."""
     spark = docs.sparkSession
     sample = _drawn(docs, 1, 2 * rows).withColumn("part", F.monotonically_increasing_id() % 2).cache()
     ordinary, held_out = sample.where("part = 0").select("words"), sample.where("part = 1").select("words")
-    known = notices(spark)
+    known = notices(spark, NOTICES | {ORDINARY: ORDINARY_USES})
     surrounds = ordinary.limit(20).select(F.col("words").alias("around"))
     # Notices inside ordinary text; both sides have a few dozen rows.
     inside = known.crossJoin(F.broadcast(surrounds)).select("family", F.concat("around", "words").alias("words"))
@@ -139,34 +190,52 @@ def train(docs: DataFrame, rows: int = SAMPLE_PARAGRAPHS) -> tuple[LogisticRegre
     number = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
     training = _features(labelled.coalesce(1)).select(number.cast("double").alias("label"), "features").cache()
     model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(training)
-    best = F.array_max(F.slice(vector_to_array("probability"), 2, len(FAMILIES)))
-    quantile = model.transform(_features(held_out)).agg(F.percentile(best, F.lit(1 - FALSE_ALARMS))).first()[0]
+    notice = 1 - vector_to_array("probability")[0]
+    quantile = model.transform(_features(held_out)).agg(F.percentile(notice, F.lit(1 - FALSE_ALARMS))).first()[0]
     training.unpersist()
     sample.unpersist()
     return model, max(0.5, quantile or 0.0)
 
 
+def _known_pairs(spark: SparkSession) -> DataFrame:
+    """Per family its notices as word pairs: ``all`` of each, and its ``own``, which no other family's notices have."""
+    known = _pairs(notices(spark)).select("family", F.array_distinct("pairs").alias("all"))
+    pairs = known.select("family", F.explode("all").alias("pair")).groupBy("pair").agg(F.count_distinct("family").alias("families"))
+    shared = pairs.where("families > 1").agg(F.collect_list("pair").alias("shared"))
+    notice = F.struct("all", F.array_except("all", "shared").alias("own"))
+    return known.crossJoin(F.broadcast(shared)).groupBy("family").agg(F.collect_list(notice).alias("known"))
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
-    """Paragraphs that state a licence: ``doc_id``, ``line``, ``family``, ``probability`` and ``notice_share``.
+    """Paragraphs that state a licence or rights: ``doc_id``, ``line``, ``family``, ``probability`` and ``notice_share``.
 
-    ``notice_share`` is how much of the closest known notice (its word pairs) the
-    paragraph holds.  Null and empty texts have no paragraphs.  Every row is
-    scanned, repeated rows and rows without a ``doc_id`` included.  Other columns are ignored.
+    ``family`` is ``unknown`` for notices of no listed family.  ``probability`` is that
+    of being a notice at all.  ``notice_share`` is how much of the closest known notice
+    (its word pairs) of the likeliest family the paragraph holds.  Null and empty texts
+    have no paragraphs.  Every row is scanned, repeated rows and rows without a
+    ``doc_id`` included.  Other columns are ignored.
     """
     model, least = train(docs)
-    scored = model.transform(_features(paragraphs(docs)))
-    chances = vector_to_array("probability")
-    family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
-    likely = scored.select(
-        "doc_id", "line", "pairs", family.alias("family"), F.array_max(chances).alias("probability")
-    ).where((F.col("family") != ORDINARY) & (F.col("probability") >= least))
-    known = _pairs(notices(docs.sparkSession)).select("family", F.col("pairs").alias("notice"))
-    by_family = known.groupBy("family").agg(F.collect_list("notice").alias("known"))
-    held = F.array_max(
-        F.transform("known", lambda notice: F.size(F.array_intersect(notice, F.col("pairs"))) / F.size(F.array_distinct(notice)))
-    )
+    scored = model.transform(_features(paragraphs(docs))).withColumn("chances", vector_to_array("probability"))
+    licences = F.slice("chances", 2, len(NOTICES))
+    family = F.element_at(F.array(*map(F.lit, NOTICES)), F.array_position(licences, F.array_max(licences)).cast("int"))
+    likely = scored.select("doc_id", "line", "pairs", family.alias("family"), (1 - F.col("chances")[0]).alias("probability"))
+
+    def held(pairs: Column) -> Column:
+        return F.size(F.array_intersect(pairs, F.col("pairs")))
+
+    def holds(pairs: Column, share: float) -> Column:
+        return held(pairs) >= share * F.size(pairs)
+
+    fits = F.exists("known", lambda notice: holds(notice["all"], NOTICE_SHARE) & holds(notice["own"], OWN_SHARE))
     return (
-        likely.join(F.broadcast(by_family), "family")
-        .select("doc_id", "line", "family", "probability", held.alias("notice_share"))
-        .where(F.col("notice_share") >= NOTICE_SHARE)
+        likely.where(F.col("probability") >= least)
+        .join(F.broadcast(_known_pairs(docs.sparkSession)), "family")
+        .select(
+            "doc_id",
+            "line",
+            F.when(fits, F.col("family")).otherwise(UNKNOWN).alias("family"),
+            "probability",
+            F.array_max(F.transform("known", lambda notice: held(notice["all"]) / F.size(notice["all"]))).alias("notice_share"),
+        )
     )

@@ -66,6 +66,21 @@ def test_licences(spark):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(10, 1, "gpl"), (20, 2, "mit"), (40, 0, "cc-by-nc")]
 
 
+def test_notices_of_other_licences_are_unknown(spark):
+    rng = random.Random(7)
+    prose = [" ".join(rng.choices("the city park opened its gates under a clear sky and people came to see it".split(), k=30)) for _ in range(300)]
+    notices = [
+        "All rights reserved.",
+        "Licensed under the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, Version 2.0",
+        "Licensed under the Educational Community License, Version 2.0",
+        "SPDX-License-Identifier: Zlib",
+    ]
+    texts = [f"{text}\n{notice}" for text, notice in zip(prose, notices)] + prose[len(notices) :]
+    found = licences.find_licences(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == [(i, 1, "unknown") for i in range(len(notices))]
+
+
 def test_licences_of_an_empty_table(spark):
     assert licences.find_licences(spark.createDataFrame([], SCHEMA)).count() == 0
 
