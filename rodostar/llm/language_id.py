@@ -117,7 +117,8 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     Copies of a text count once, however many there are.
     """
     texts = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
+    different = texts.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    counts = {row["lang"]: row["texts"] for row in different.collect()}
     if not counts:
         return LanguageModel(np.empty((0, FEATURES), np.float32), [])
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))])

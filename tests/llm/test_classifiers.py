@@ -40,6 +40,15 @@ def test_languages_of_unseen_texts(spark, texts_by_language):
     assert all(0 <= r.found.score <= 1 for r in rows)
 
 
+def test_copies_take_no_place_in_the_sample(spark, texts_by_language):
+    labelled = spark.createDataFrame(texts_by_language, "lang string, text string")
+    copies = spark.range(50_000).select(F.lit("nl").alias("lang"), F.lit("ingik een ber").alias("text"))
+    model = language_id.fit_languages(labelled.union(copies), per_language=30)
+    assert model.members["germanic"] == ["de", "nl"]
+    dutch = [text for lang, text in texts_by_language if lang == "nl"]
+    assert np.mean([model.predict(text)[0] == "nl" for text in dutch]) >= 0.9
+
+
 def test_texts_without_language(spark):
     docs = documents(spark, ODD_TEXTS + ["12 34 !!", "_ ² ½"], lang={1: None})
     model = language_id.fit_languages(docs)
