@@ -34,8 +34,10 @@ WINDOW_WORDS = 8
 
 MEASURES = ["word_length", "symbol_share", "line_share", "repeat_share"]
 # The least standard deviation taken for each measure.  Most documents have no
-# symbols or repeats at all, and one of either does not make a document odd.
-LEAST_SPREAD = [0.08, 0.01, 0.12, 0.10]
+# symbols or repeats at all, and one of either does not make a document odd.  Good
+# documents repeat up to a third of their lines, and more than a quarter of their
+# words in passages; half of the lines is too much.
+LEAST_SPREAD = [0.08, 0.01, 0.07, 0.08]
 CORE_SHARE = 0.75
 ROUNDS = 3
 REJECTED_SHARE = 1e-7  # of documents that follow the normal distribution

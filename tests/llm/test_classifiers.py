@@ -134,6 +134,19 @@ def test_outliers_of_small_groups_go(spark):
     assert [i for i, r in sorted(rows.items()) if not r.kept] == list(range(120, 126))
 
 
+def test_half_of_the_lines_repeated_is_too_much(spark):
+    rng = random.Random(14)
+    line = lambda: " ".join("".join(rng.choices("aeiou", k=rng.randint(2, 8))) for _ in range(12))
+
+    def text(menus):  # nine different lines, with a short one among them so many times
+        return "\n".join(part for i in range(9) for part in [line()] + ["aeiou eio"] * len(range(i, menus, 9)))
+
+    texts = [text(0) for _ in range(60)] + [text(6), text(11)]
+    rows = {r.doc_id: r for r in quality.judge_documents(documents(spark, texts)).collect()}
+    assert [i for i, r in sorted(rows.items()) if not r.kept] == [61]
+    assert not rows[61].base_failed
+
+
 def test_quality_of_odd_tables(spark):
     assert quality.judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     few = documents(spark, [" ".join(f"w{i}" for i in range(40))] * 2).withColumn("distance", F.lit(1)).withColumn("kept", F.lit(1))
