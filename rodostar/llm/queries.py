@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rodostar.llm import (
     bpe,
+    byte_dedup,
     chat,
     exact_dedup,
     language_id,
@@ -101,3 +102,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     return quality.judge_documents(read_table(spark, folder, "documents"))
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes and digests of every document without the 100-byte strings that occurred earlier."""
+    cleaned = byte_dedup.delete_repeated_bytes(read_table(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
