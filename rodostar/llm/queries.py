@@ -11,7 +11,9 @@ from rodostar.llm import (
     bpe,
     byte_dedup,
     chat,
+    conversation_repair,
     exact_dedup,
+    importance,
     language_id,
     licences,
     line_dedup,
@@ -114,3 +116,14 @@ def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of every conversation."""
+    return conversation_repair.summarise_repairs(conversation_repair.repair_conversations(turns))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its likeness to the benchmark texts, and the quarter drawn by it."""
+    drawn = importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
