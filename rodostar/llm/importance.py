@@ -6,11 +6,12 @@ compared with the corpus, and a document weighs the mean of its buckets.  A
 random term that depends on the document alone turns the highest scores into a
 draw without replacement in proportion to the weights.
 
-Frequent words and pairs make up most of all text.  Their buckets are worked out
-once and broadcast in a head vocabulary of fixed size, with the CRC state behind
-each word, from which the CRC of any pair goes on.  Everything else, the long
-tail, is hashed where it occurs.  Both ways give the same bucket, so the
-vocabulary only affects speed, never a count or a weight.
+Frequent words make up most of all text.  A head vocabulary of fixed size is
+broadcast with the exact CRC state behind each of them, from which the CRC of a
+pair goes on, and with the buckets of all pairs of the most frequent ones, so
+whole arrays of features are looked up at once.  Words outside it, the long tail,
+are hashed where they occur, and so are their pairs.  Both ways give the same
+bucket: the vocabulary only affects speed, never a count or a weight.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from rodostar.llm.words import values
 from rodostar.session import materialize
 
 BUCKETS = 10_000
-HEAD_WORDS, HEAD_PAIRS = 20_000, 100_000
-# A task counts so many different words and as many pairs at a time, then lets go of the rare ones.
+# Words of the head, so many bytes long at most, and those of them whose pairs have stored buckets.
+HEAD_WORDS, HEAD_BYTES, PAIRED_WORDS = 100_000, 48, 300
+# A task counts so many different words at a time, then lets go of the rare ones.
 COUNTED = 200_000
 
 # A-Z become a-z; of the other ASCII characters only digits and a-z belong to words.
@@ -50,79 +52,75 @@ def word_slices(text: str):
         begin, last = end, words[-1:]
 
 
-def _most_frequent(counts: Counter, most: int) -> Counter:
-    return Counter(dict(counts.most_common(most)))
-
-
-def head_vocabulary(docs: DataFrame, words: int = HEAD_WORDS, pairs: int = HEAD_PAIRS) -> tuple[list[bytes], list[tuple[bytes, bytes]]]:
-    """About the most frequent words and pairs of the texts, at most as many as asked for."""
+def frequent_words(docs: DataFrame, most: int = HEAD_WORDS) -> list[bytes]:
+    """About the most frequent words of all texts, the first ones first."""
 
     def count(batches):
-        singles, doubles = Counter(), Counter()
+        counts, least = Counter(), 1
         for batch in batches:
             for text in values(batch.column(0)):
-                for found, shared in word_slices(text):
-                    singles.update(islice(found, shared, None))
-                    doubles.update(zip(found, islice(found, 1, None)))
-                    if len(singles) > COUNTED:
-                        singles = _most_frequent(singles, COUNTED // 2)
-                    if len(doubles) > COUNTED:
-                        doubles = _most_frequent(doubles, COUNTED // 2)
-        rows = [(w, None, n) for w, n in singles.most_common(words)] + [(a, b, n) for (a, b), n in doubles.most_common(pairs)]
-        columns = list(zip(*rows)) or [()] * 3
-        kinds = [pa.binary(), pa.binary(), pa.int64()]
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["word", "next", "n"])
-
-    counted = docs.select(F.col("text").cast("string")).where("text IS NOT NULL").mapInArrow(count, "word binary, next binary, n long")
-    totals = materialize(counted.groupBy("word", "next").agg(F.sum("n").alias("n")), "frequent_words")
-
-    def top(rows: DataFrame, most: int):
-        return rows.orderBy(F.desc("n"), "word", "next").limit(most).collect()
-
-    return (
-        [bytes(row.word) for row in top(totals.where("next IS NULL"), words)],
-        [(bytes(row.word), bytes(row.next)) for row in top(totals.where("next IS NOT NULL"), pairs)],
-    )
-
+                for words, shared in word_slices(text):
+                    counts.update(islice(words, shared, None))
+                    while len(counts) > COUNTED:
+                        counts = Counter({word: n for word, n in counts.items() if n > least})
+                        least *= 2
+        rows = sorted(((n, word) for word, n in counts.items() if len(word) <= HEAD_BYTES), reverse=True)[:most]
+        yield pa.record_batch([pa.array([w for _, w in rows], pa.binary()), pa.array([n for n, _ in rows], pa.int64())], names=["word", "n"])
 
-class _States(dict):
-    """CRC-32 of a word, and of the word and a space, by word; words outside the head are worked out each time."""
-
-    def __missing__(self, word: bytes) -> tuple[int, int]:
-        state = crc32(word)
-        return state, crc32(b" ", state)
+    counted = docs.select(F.col("text").cast("string")).where("text IS NOT NULL").mapInArrow(count, "word binary, n long")
+    totals = counted.groupBy("word").agg(F.sum("n").alias("n"))
+    return [bytes(row.word) for row in totals.orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
 class Features:
-    """Buckets of the words and word pairs of texts."""
-
-    def __init__(self, words, pairs, buckets: int):
-        self._buckets = buckets
-        self._states = _States()
-        self._states.update((word, self._states[word]) for word in words)
-        self._pairs = {pair: self._tail(*pair) for pair in pairs}
-
-    def _tail(self, word: bytes, following: bytes) -> int:
-        return crc32(following, self._states[word][1]) % self._buckets
+    """Buckets of the words and word pairs of texts, through a head vocabulary."""
+
+    def __init__(self, words: list[bytes], buckets: int):
+        self.buckets = buckets
+        self._numbers = {word: number for number, word in enumerate(words)}
+        self._crcs = np.array([crc32(word) for word in words], np.uint32)
+        self._states = np.array([crc32(word + b" ") for word in words], np.uint32)
+        self._sizes = np.array([len(word) for word in words], np.int64)
+        # What a state becomes over so many bytes, by its own four bytes; the bytes read are then added by XOR.
+        zeros = [bytes(size) for size in range(max(self._sizes, default=0) + 1)]
+        moved = [[[crc32(z, b << shift) ^ crc32(z) for b in range(256)] for shift in (0, 8, 16, 24)] for z in zeros]
+        self._moved = np.array(moved, np.uint32)
+        paired = np.arange(min(len(words), PAIRED_WORDS))
+        self._pairs = self._follow(np.repeat(paired, len(paired)), np.tile(paired, len(paired))).reshape(len(paired), len(paired))
+
+    def _follow(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Buckets of pairs of head words, from the state behind the first."""
+        state, size = self._states[first], self._sizes[second]
+        crc = self._crcs[second]
+        for k in range(4):
+            crc = crc ^ self._moved[size, k, (state >> np.uint32(8 * k)) & np.uint32(255)]
+        return crc % np.uint32(self.buckets)
 
     def slices(self, text: str | None):
         """Number of words and all buckets, for each slice of a text."""
-        states, head, buckets = self._states, self._pairs.get, self._buckets
+        number, known = self._numbers.get, len(self._numbers)
         for words, shared in word_slices(text or ""):
-            known = [states[word] for word in words]
-            singles = np.array([crc for crc, _ in known[shared:]], np.int64) % buckets
-            pairs = [
-                crc32(pair[1], state[1]) % buckets if (bucket := head(pair)) is None else bucket
-                for pair, state in zip(zip(words, islice(words, 1, None)), known)
-            ]
-            yield len(words) - shared, np.concatenate([singles, np.array(pairs, np.int64)])
-
-
-def bucket_totals(docs: DataFrame, vocabulary, buckets: int) -> list[int]:
+            numbers = np.array([number(word, known) for word in words], np.int64)
+            singles, pairs = np.empty(len(words), np.int64), np.empty(len(words) - 1, np.int64)
+            head = numbers < known
+            singles[head] = self._crcs[numbers[head]] % np.uint32(self.buckets)
+            singles[~head] = [crc32(words[k]) % self.buckets for k in np.flatnonzero(~head).tolist()]
+            first, second = numbers[:-1], numbers[1:]
+            larger = np.maximum(first, second)
+            stored, tail = larger < len(self._pairs), larger == known
+            others = ~stored & ~tail
+            pairs[stored] = self._pairs[first[stored], second[stored]]
+            pairs[others] = self._follow(first[others], second[others])
+            pairs[tail] = [crc32(words[k] + b" " + words[k + 1]) % self.buckets for k in np.flatnonzero(tail).tolist()]
+            yield len(words) - shared, np.concatenate([singles[shared:], pairs])
+
+
+def bucket_totals(docs: DataFrame, head) -> list[int]:
     """How many features of all texts fall into each bucket; one small array per task is added up."""
+    buckets = head.value.buckets
 
     def count(batches):
-        features, totals = Features(*vocabulary.value, buckets), np.zeros(buckets, np.int64)
+        features, totals = head.value, np.zeros(buckets, np.int64)
         for batch in batches:
             for text in values(batch.column(0)):
                 for _, found in features.slices(text):
@@ -140,11 +138,11 @@ def bucket_gains(target: list[int], corpus: list[int]) -> list[int]:
     return [math.floor(1000 * math.log((t + 1.0) * of_corpus / ((s + 1.0) * of_target))) for t, s in zip(target, corpus)]
 
 
-def weigh_documents(docs: DataFrame, vocabulary, gains: list[int]) -> DataFrame:
+def weigh_documents(docs: DataFrame, head, gains: list[int]) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_features`` and ``weight``, the mean gain of a document's features rounded down."""
 
     def weigh(batches):
-        features, gain = Features(*vocabulary.value, len(gains)), np.array(gains, np.int64)
+        features, gain = head.value, np.array(gains, np.int64)
         for batch in batches:
             rows = []
             for text in values(batch["text"]):
@@ -172,11 +170,11 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, min_words: i
     for itself.  Other columns are ignored.  An empty table gives an empty result,
     and with an empty target all features that the corpus uses weigh little.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(head_vocabulary(docs))
-    gains = bucket_gains(bucket_totals(target, vocabulary, buckets), bucket_totals(docs, vocabulary, buckets))
+    head = docs.sparkSession.sparkContext.broadcast(Features(frequent_words(docs), buckets))
+    gains = bucket_gains(bucket_totals(target, head), bucket_totals(docs, head))
     draw = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10).cast("double")
     luck = F.floor(-1000 * F.log(-F.log((draw + 0.5) / 4294967296.0)))
-    weighed = weigh_documents(docs, vocabulary, gains).withColumn("score", F.col("weight") + luck)
+    weighed = weigh_documents(docs, head, gains).withColumn("score", F.col("weight") + luck)
     able = (F.col("n_words") >= min_words) & F.col("score").isNotNull()
     weighed = materialize(weighed.withColumn("able", able), "weights")
     return _rank(weighed, percent).select("doc_id", "n_words", "n_features", "weight", "score", "rank")

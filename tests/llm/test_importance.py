@@ -46,7 +46,7 @@ def test_weights_and_draw(spark, monkeypatch):
     texts = [" ".join(rng.choices(words, k=rng.randint(0, 80))) for _ in range(400)] + ODD_TEXTS
     target = [" ".join(rng.choices(words[:60], k=40)) for _ in range(30)] + [None]
     for head in (importance.HEAD_WORDS, 5):  # with nearly all features in the tail
-        monkeypatch.setattr(importance.head_vocabulary, "__defaults__", (head, head))
+        monkeypatch.setattr(importance.frequent_words, "__defaults__", (head,))
         drawn = importance.resample(documents(spark, texts).repartition(4), documents(spark, target))
         assert {row.doc_id: [*row][1:] for row in drawn.collect()} == expected(texts, target)
 
@@ -55,7 +55,7 @@ def test_long_texts_are_read_in_slices(monkeypatch):
     text = " ".join(made_up_words(random.Random(1), 500))
     whole = sorted(buckets(text)[1])
     monkeypatch.setattr(importance, "SLICE", 50)
-    found = [*importance.Features([b"ka"], [], 10_000).slices(text)]
+    found = [*importance.Features([b"ka", b"lo"], 10_000).slices(text)]
     assert len(found) > 10 and sum(n for n, _ in found) == 500
     assert sorted(b for _, part in found for b in part) == whole
 
