@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rodostar import domain
@@ -164,43 +164,43 @@ def cyclic_date_fact(
     """The fact with the legacy synthetic date: ``start + (n mod period)`` for row number n.
 
     Rows are numbered from 1 in (arquivo, num_linha) order.  Rows equal in
-    those are copies of one line, so they are collapsed first (grouping on
-    every column, which copies share), numbered as a block, and expanded
-    again; the numbering itself never uses a global window.  ``stage``, when
-    given, writes an intermediate table and returns it (for example
-    :func:`rodostar.session.materialize`), so the branches of the plan read
-    the collapsed and the numbered lines instead of recomputing them.
+    those are copies of one line, so lines are counted and numbered by their file
+    and position alone, and the fact joins the result once; only lines with
+    copies are reduced to one row and expanded again.  ``stage``, when given,
+    writes an intermediate table and returns it (for example
+    :func:`rodostar.session.materialize`).
     """
     stage = stage or (lambda df, _label: df)
-    fact = fact_incidents(accepted_with_source, keep=(domain.SOURCE_FILE, domain.SOURCE_LINE))
-    carried = [c for c in domain.FACT_COLUMNS if c != "id_data"]
-    lines = stage(
-        fact.groupBy(domain.SOURCE_FILE, domain.SOURCE_LINE, *carried).agg(F.count(F.lit(1)).alias("_copies")),
-        "cyclic_lines",
-    )
-    numbered = stage(number_lines(lines, domain.SOURCE_FILE, domain.SOURCE_LINE, "_copies"), "cyclic_numbered")
-    rows = expand_copies(numbered, "_copies", "_first_position", "_n")
+    line = [domain.SOURCE_FILE, domain.SOURCE_LINE]
+    copies = accepted_with_source.groupBy(*line).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = stage(number_lines(stage(copies, "line_copies"), *line, "_copies"), "line_positions")
+    fact = fact_incidents(accepted_with_source, keep=(domain.SOURCE_FILE, domain.SOURCE_LINE)).join(numbered, line)
+    repeated = fact.where(F.col("_copies") > 1).dropDuplicates(line)
+    once = fact.where(F.col("_copies") == 1).withColumn("_n", F.col("_first_position"))
+    rows = once.unionByName(expand_copies(repeated, "_copies", "_first_position", "_n"))
     dated = rows.withColumn("id_data", F.date_add(F.lit(start), F.pmod(F.col("_n"), F.lit(period)).cast("int")))
     return dated.select(*domain.FACT_COLUMNS)
 
 
-def located_fact(fact: DataFrame, location: DataFrame) -> DataFrame:
-    """Fact rows with the state of their location (inner join on the location key)."""
-    return fact.join(location.select("id_localidade", "uf"), "id_localidade", "inner")
+def sums_by_state(fact: DataFrame, location: DataFrame, *sums: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    """``sums`` over fact rows with their ``uf``; a state may have several rows, to be added up.
+
+    A fact that carries each row's state is grouped by it.  One that does not is
+    first reduced to its locations, so that few rows join the location dimension.
+    """
+    if "uf" in fact.columns:
+        return fact.groupBy("uf", *by).agg(*sums)
+    return fact.groupBy("id_localidade", *by).agg(*sums).join(location.select("id_localidade", "uf"), "id_localidade")
 
 
 def kpi_by_state(fact: DataFrame, location: DataFrame) -> DataFrame:
     """Distinct accidents and people per cleaned state over the whole fact; NULL state is a group.
 
-    Fact rows are first reduced to one row per (location, accident), so the
-    join to the location dimension carries far fewer rows than the fact and
-    no hot location key; the distinct count per state then runs as Spark's
-    two-level aggregation.
+    Rows are first reduced to one per accident and state, so a state with many
+    rows is combined before anything is shuffled.
     """
-    per_point = fact.groupBy("id_localidade", "id_acidente_original").agg(
-        F.sum("qtd_registros_envolvidos").alias("_people")
-    )
-    return located_fact(per_point, location).groupBy("uf").agg(
+    people = F.sum("qtd_registros_envolvidos").alias("_people")
+    return sums_by_state(fact, location, people, by=("id_acidente_original",)).groupBy("uf").agg(
         F.countDistinct("id_acidente_original").alias("total_acidentes"),
         F.sum("_people").cast("bigint").alias("total_envolvidos_afetados"),
     )

@@ -9,7 +9,7 @@ from rodostar import domain
 from rodostar.session import CALENDAR_MAX_ROWS, bounded_broadcast
 from rodostar.operators import sql_parts as _sql
 from rodostar.functions import capitalize_first, pct_half_up, ratio_half_up
-from rodostar.operators.mart import located_fact
+from rodostar.operators.mart import sums_by_state
 
 ACC = "id_acidente_original"
 PEOPLE = "qtd_registros_envolvidos"
@@ -21,8 +21,8 @@ def national_state_share(fact: DataFrame, location: DataFrame, k: int = 10) -> D
     Invalid codes, empty and NULL states are groups too; the share is of all
     fact rows.
     """
-    per_point = fact.groupBy("id_localidade").agg(F.sum(PEOPLE).alias("_people"))
-    grouped = located_fact(per_point, location).groupBy(F.upper("uf").alias("uf")).agg(
+    per_state = sums_by_state(fact, location, F.sum(PEOPLE).alias("_people"))
+    grouped = per_state.groupBy(F.upper("uf").alias("uf")).agg(
         F.sum("_people").cast("bigint").alias("envolvidos")
     )
     total = F.sum("envolvidos").over(Window.partitionBy(F.lit(0)))
@@ -60,10 +60,8 @@ def segment_vs_national(
     label: str = domain.SEGMENT_LABEL,
 ) -> DataFrame:
     """Per-person lethality of one state and of the whole country, as two rows from one pass."""
-    per_point = fact.groupBy("id_localidade").agg(
-        F.sum(PEOPLE).alias("_people"), F.sum(F.when(F.col("is_fatal") == 1, F.col(PEOPLE))).alias("_fatal")
-    )
-    located = located_fact(per_point, location)
+    fatal = F.sum(F.when(F.col("is_fatal") == 1, F.col(PEOPLE))).alias("_fatal")
+    located = sums_by_state(fact, location, F.sum(PEOPLE).alias("_people"), fatal)
     in_state = F.lower(F.col("uf")) == F.lit(uf.lower())
 
     def total(column, cond):

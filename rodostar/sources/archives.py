@@ -1,11 +1,12 @@
 """Landed yearly ZIP archives to raw person rows.
 
-Each archive is one row (path, modification time, size, bytes).  Archives
-are spread over tasks and decoded with ``mapInPandas``: the first member
-whose name ends in ``.csv`` (any case) is parsed as Latin-1 ``;``-separated
-text and its fields are matched to the raw columns by header name.  Rows
-leave the task in bounded batches, and each archive also yields one status
-row, so unreadable archives are reported without stopping the job.
+Each archive is one row (path, modification time, size, bytes).  Archives are
+spread over tasks and decoded with ``mapInArrow``: the first member whose name
+ends in ``.csv`` (any case) is parsed as Latin-1 ``;``-separated text and its
+fields are matched to the raw columns by header name.  Members are unpacked and
+parsed as a stream and rows leave the task in bounded batches, so memory does not
+grow with the member.  Each archive also yields one status row, so unreadable
+archives are reported without stopping the job.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from __future__ import annotations
 import csv
 import io
 import lzma
+import math
 import struct
 import zipfile
 import zlib
-from collections import deque
 from collections.abc import Iterator
+from typing import BinaryIO
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -35,6 +38,8 @@ KIND_LINE = "linha"
 KIND_ARCHIVE = "arquivo"
 
 BATCH_ROWS = 10_000
+PIECE_BYTES = 1 << 20
+TASK_BYTES = 64 << 20
 
 # What a damaged, encrypted or oddly compressed archive raises.
 UNREADABLE = (
@@ -61,6 +66,7 @@ DECODED_SCHEMA = StructType(
         StructField("linhas", LongType(), True),
     ]
 )
+_ARROW_SCHEMA = pa.schema([(f.name, pa.int64() if f.dataType == LongType() else pa.string()) for f in DECODED_SCHEMA.fields])
 
 
 def first_csv_member(zf: zipfile.ZipFile) -> str | None:
@@ -71,85 +77,87 @@ def first_csv_member(zf: zipfile.ZipFile) -> str | None:
     return None
 
 
-def _read_member(content: bytes) -> tuple[str, bytes | None]:
-    """(status, member bytes): the member is read and split once up front, so damage shows before any row leaves."""
+def _check_member(content: bytes) -> tuple[str, str | None]:
+    """(status, member name); the member is unpacked piece by piece up to its checksum, so damage shows before any row leaves."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
             name = first_csv_member(zf)
             if name is None:
                 return STATUS_NO_CSV, None
-            data = zf.read(name)
-        deque(_records(data), maxlen=0)
-        return STATUS_READ, data
+            with zf.open(name) as member:
+                while member.read(PIECE_BYTES):
+                    pass
+        return STATUS_READ, name
     except UNREADABLE:
         return STATUS_CORRUPT, None
 
 
-def _records(data: bytes):
-    """CSV records of a member; fields may be as long as the member."""
-    csv.field_size_limit(max(csv.field_size_limit(), len(data) + 1))
-    return csv.reader(io.StringIO(data.decode("latin-1"), newline=""), delimiter=";", quotechar='"', doublequote=True)
+def parse_member(member: BinaryIO, rows: int = BATCH_ROWS) -> Iterator[tuple[list[int], dict[str, list[str]]]]:
+    """Up to ``rows`` data records at a time of an unpacked CSV stream: line numbers, and fields by header name.
 
+    A record's number is the physical line where it starts; the header is line 1
+    and blank lines are not records.  Of two columns with one name the first
+    counts, and fields that a record lacks are empty.
+    """
+    csv.field_size_limit(2**63 - 1)  # a field may be as long as the member
+    text = io.TextIOWrapper(member, "latin-1", newline="")
+    reader = csv.reader(text, delimiter=";", quotechar='"', doublequote=True)
+    header = [name.strip() for name in next(reader, [])]
+    lines, records, end = [], [], reader.line_num
 
-def parse_member(data: bytes) -> Iterator[tuple[int, dict[str, str | None]]]:
-    """(line number, fields by header name) of each data record; the header is line 1.
+    def columns() -> dict[str, list[str]]:
+        by_position = zip(*(record[: len(header)] + [""] * (len(header) - len(record)) for record in records))
+        found = dict(zip(reversed(header), reversed([*by_position])))
+        return {name: found[name] for name in domain.RAW_TEXT_COLUMNS if name in found}
 
-    A record's number is the physical line where it starts.  Empty fields
-    are None, and blank lines are not records.
-    """
-    reader = _records(data)
-    header: list[str] | None = None
-    wanted = set(domain.RAW_TEXT_COLUMNS)
-    previous_end = 0
     for record in reader:
-        start = previous_end + 1
-        previous_end = reader.line_num
-        if header is None:
-            header = [h.strip() for h in record]
-            continue
-        if not record or record == [""]:
-            continue
-        fields = {}
-        for name, value in zip(header, record):
-            if name in wanted and name not in fields:
-                fields[name] = value if value != "" else None
-        yield start, fields
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in DECODED_SCHEMA.fields]
-    for batch in batches:
-        for path, content in zip(batch["caminho"], batch["conteudo"]):
-            status, data = _read_member(bytes(content))
+        start, end = end + 1, reader.line_num
+        if record and record != [""]:
+            lines.append(start)
+            records.append(record)
+        if len(records) >= rows:
+            yield lines, columns()
+            lines, records = [], []
+    if records:
+        yield lines, columns()
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batch(size: int, **given) -> pa.RecordBatch:
+        nulls = {kind: pa.nulls(size, kind) for kind in (pa.string(), pa.int64())}
+        return pa.record_batch([given.get(field.name, nulls[field.type]) for field in _ARROW_SCHEMA], schema=_ARROW_SCHEMA)
+
+    for archives in batches:
+        for path, content in zip(archives["caminho"].to_pylist(), archives["conteudo"]):
+            content = content.as_py()
+            status, name = _check_member(content)
             count = 0
-            if data is not None:
-                rows = []
-                for line, fields in parse_member(data):
-                    row = {c: fields.get(c) for c in domain.RAW_TEXT_COLUMNS}
-                    row.update(_tipo=KIND_LINE, arquivo=path, num_linha=line, situacao=None, linhas=None)
-                    rows.append(row)
-                    count += 1
-                    if len(rows) >= BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=columns)
-            status_row = {c: None for c in columns}
-            status_row.update(_tipo=KIND_ARCHIVE, arquivo=path, situacao=status, linhas=count if data is not None else None)
-            yield pd.DataFrame([status_row], columns=columns)
+            if name is not None:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf, zf.open(name) as member:
+                    for lines, fields in parse_member(member):
+                        texts = {c: pa.array(v, pa.string()) for c, v in fields.items()}
+                        texts = {c: pc.if_else(pc.equal(v, ""), None, v) for c, v in texts.items()}
+                        size = len(lines)
+                        count += size
+                        yield batch(size, _tipo=pa.array([KIND_LINE] * size), arquivo=pa.array([path] * size), num_linha=pa.array(lines), **texts)
+            found = pa.array([count if name is not None else None], pa.int64())
+            yield batch(1, _tipo=pa.array([KIND_ARCHIVE]), arquivo=pa.array([path]), situacao=pa.array([status]), linhas=found)
 
 
 def decode_archives(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """Data rows and per-archive status rows of every archive, told apart by ``_tipo``.
 
-    Archives are hash-spread over ``partitions`` tasks (default: the
-    session's parallelism) so that large archives decode side by side.
+    Archives are hash-spread over ``partitions`` tasks, by default one per
+    ``TASK_BYTES`` of archives and at least the session's parallelism, so that
+    large archives decode side by side and tasks stay small as archives grow.
     """
     spark = archives.sparkSession
     ship_package(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
-    spread = archives.select("caminho", "conteudo").repartition(n, "caminho")
-    return spread.mapInPandas(_decode_batches, DECODED_SCHEMA)
+    if partitions is None:
+        size = archives.agg(F.sum("tamanho" if "tamanho" in archives.columns else F.octet_length("conteudo"))).first()[0] or 0
+        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
+    spread = archives.select("caminho", "conteudo").repartition(partitions, "caminho")
+    return spread.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def archive_rows(decoded: DataFrame) -> DataFrame:

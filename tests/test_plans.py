@@ -8,7 +8,7 @@ import pytest
 
 from rodostar.plans import queries
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow", "PythonUDF")
 ARCHIVE_QUERIES = {"ingest_yearly_archives", "scan_latest_snapshot", "ingest_archive_report"}
 LAZY = [
     name
@@ -29,7 +29,7 @@ def test_no_python_on_row_path(spark, small_dir, name):
 
 def test_archive_decoding_is_the_only_python(spark, small_dir):
     plan = _plan(queries.ingest_archive_report(spark, small_dir))
-    assert "MapInPandas" in plan
+    assert "MapInArrow" in plan
 
 
 def test_filters_and_pruning_reach_the_scan(spark, small_dir):
@@ -39,3 +39,9 @@ def test_filters_and_pruning_reach_the_scan(spark, small_dir):
     plan = _plan(profile.domain_violations(raw, spark.read.parquet(f"{small_dir}/unidades_federativas.parquet")))
     assert "PushedFilters: [IsNotNull(uf)]" in plan
     assert "ReadSchema: struct<uf:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["kpi_by_state", "national_state_share", "segment_vs_national"])
+def test_state_figures_read_the_raw_rows_once(spark, small_dir, name):
+    plan = getattr(queries, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 
 import pytest
@@ -88,6 +89,25 @@ def test_archives_decode_by_header_name(spark):
     }
 
 
+def test_members_are_parsed_as_a_stream():
+    """Ten times the lines take no more memory, and every line still arrives."""
+
+    def peak(lines: int) -> int:
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf, zf.open("dados.csv", "w") as member:
+            member.write(b"id;uf\r\n")
+            for start in range(0, lines, 1000):
+                member.write(b"".join(b"%d;sp\r\n" % i for i in range(start, start + 1000)))
+        tracemalloc.start()
+        with zipfile.ZipFile(buffer) as zf, zf.open("dados.csv") as member:
+            assert sum(len(numbers) for numbers, _ in archives.parse_member(member, rows=500)) == lines
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(100_000) < 1.5 * peak(10_000)
+
+
 def test_latest_archive_breaks_ties_by_path(spark):
     row = archives.latest_archive(_archives(spark)).first()
     assert (row.caminho, row.linhas) == ("land/2024/b.zip", 1)
