@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodostar import domain
-from rodostar.operators import circumstances, cleanse, dashboard, mart, profile, quantiles, reports, star
+from rodostar.operators import accidents, circumstances, cleanse, clusters, dashboard, mart, profile, quantiles, reports, star
 from rodostar.plans import jobs, loads
 from rodostar.plans import reports as bundles
 from rodostar.plans.mart_plan import Mart, mart_from_accepted
@@ -462,3 +462,27 @@ def holiday_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents around national holidays in the default dashboard slice."""
     slice_, m = _star(spark, folder)
     return circumstances.holiday_periods(slice_, m.calendar)
+
+
+# --- accidents -------------------------------------------------------------
+
+
+def _accidents(spark: SparkSession, folder: str) -> DataFrame:
+    return accidents.accident_table(_raw(spark, folder), _states(spark, folder))
+
+
+def accident_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Save one row per accident at ``path``, replacing an earlier table there, by default in the work folder."""
+    path = path or os.path.join(work_dir(spark, "accidents", fresh=True), "acidentes")
+    return jobs.write_table(_accidents(spark, folder), path)
+
+
+def secondary_accidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents soon after and close to an earlier one, where faster clearance may prevent the next."""
+    table = materialize(_accidents(spark, folder).select("id", "data", "horario", "uf", "br", "km", "mortos"), "accidents")
+    return accidents.secondary_accidents(table)
+
+
+def accident_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense groups of accidents on the map, across highways and state borders."""
+    return clusters.accident_clusters(_accidents(spark, folder), materialize)
