@@ -52,9 +52,12 @@ def slice_star(
     calendar: DataFrame,
     offered_states: DataFrame,
     years: Sequence[int] | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Fact rows joined to location and calendar, kept where state and year are selected.
 
+    ``carry`` names further columns of the fact to keep.
+
     The calendar and the offered states are small and are broadcast once their
     row counts are checked.  A fact that carries its state (``uf``) is filtered on
     it; otherwise the state comes from the location dimension, which grows with
@@ -92,6 +95,7 @@ def slice_star(
         "uf",
         "ano",
         "mes",
+        *carry,
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodostar import domain
-from rodostar.operators import accidents, circumstances, cleanse, clusters, dashboard, mart, profile, quantiles, reports, star
+from rodostar.operators import accidents, circumstances, cleanse, clusters, dashboard, forecast, mart, profile, quantiles, reports, risks, star
 from rodostar.plans import jobs, loads
 from rodostar.plans import reports as bundles
 from rodostar.plans.mart_plan import Mart, mart_from_accepted
@@ -486,3 +486,41 @@ def secondary_accidents(spark: SparkSession, folder: str) -> DataFrame:
 def accident_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Dense groups of accidents on the map, across highways and state borders."""
     return clusters.accident_clusters(_accidents(spark, folder), materialize)
+
+
+def frequent_circumstances(spark: SparkSession, folder: str) -> DataFrame:
+    """Causes, roads and conditions that are deadlier together than any of them alone."""
+    return risks.frequent_circumstances(_accidents(spark, folder), materialize)
+
+
+def lethality_by_road_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's lethality, divided into the part of its roads and the rest."""
+    return risks.lethality_by_road_mix(_accidents(spark, folder))
+
+
+def patrol_priorities(spark: SparkSession, folder: str, test_year: int = 2025) -> DataFrame:
+    """Where and in which shift each state should patrol, by past deaths."""
+    return risks.patrol_priorities(_accidents(spark, folder), test_year)
+
+
+def monthly_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents to expect per state and month of the coming year."""
+    return forecast.monthly_forecast(_accidents(spark, folder), _states(spark, folder))
+
+
+def dashboard_conditions(
+    spark: SparkSession,
+    folder: str,
+    years: Sequence[int] = SELECTED_YEARS,
+    regions: Sequence[str] = SELECTED_REGIONS,
+    selected: Sequence[str] = SELECTED_STATES,
+) -> DataFrame:
+    """At what hours and in what weather accidents happen and kill, for one selection of the dashboard."""
+    conditions = ("horario", "condicao_meteorologica")
+    accepted = _accepted(spark, folder, keep=("horario",)).withColumn("horario", accidents.clock_time(F.col("horario")))
+    fact = mart.fact_incidents(accepted, keep=("uf", *conditions))
+    offered = materialize(star.resolve_states(_states(spark, folder), fact, regions, selected), "offered_states")
+    if not years or offered.isEmpty():
+        raise ValueError("the selection leaves no year or no state")
+    slice_ = star.slice_star(fact, mart.dim_location(accepted), mart.dim_calendar(spark), offered, years, carry=conditions)
+    return risks.dashboard_conditions(materialize(slice_, "star"))

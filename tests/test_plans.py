@@ -10,10 +10,11 @@ from rodostar.plans import queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow", "PythonUDF")
 ARCHIVE_QUERIES = {"ingest_yearly_archives", "scan_latest_snapshot", "ingest_archive_report"}
+SMALL_MODELS = {"monthly_forecast"}  # Python gets one row of counts per state
 LAZY = [
     name
     for name, fn in inspect.getmembers(queries, inspect.isfunction)
-    if fn.__module__ == queries.__name__ and not name.startswith("_") and name not in ARCHIVE_QUERIES
+    if fn.__module__ == queries.__name__ and not name.startswith("_") and name not in ARCHIVE_QUERIES | SMALL_MODELS
 ]
 
 
