@@ -1,11 +1,11 @@
 """Chat conversations as training text, with a round trip through a parser.
 
-A turn is written as ``<|im_start|>role<|im_sep|>text<|im_end|>``.  The
-rendered text is parsed again and compared with the source; where the content
-holds control strings that mislead the parser, it is written with those
-strings escaped, and compared once more.  An escaped control string has a
-backslash after its ``<``, and one that already had backslashes gets one more,
-so reading removes exactly what writing added.
+A turn is written as ``<|im_start|>role<|im_sep|>text<|im_end|>``.  Control
+strings in the content would open or close turns for a model, even where a parser
+can still tell them apart, so they are always escaped: a backslash goes after
+their ``<``, and one that already had backslashes gets one more.  Reading removes
+exactly what writing added.  The rendered text is parsed again and compared with
+the source, and a conversation that differs is refused.
 
 Everything is built-in Spark functions.
 """
@@ -27,10 +27,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|im_(start|sep|end)\|>", r"<$1|im_$2|>")
 
 
-def render(turns: Column, escaped: bool) -> Column:
-    write = escape if escaped else (lambda text: text)
+def render(turns: Column) -> Column:
     marked = F.transform(
-        turns, lambda t: F.concat(F.lit(START), write(t["role"]), F.lit(SEPARATOR), write(t["text"]), F.lit(END))
+        turns, lambda t: F.concat(F.lit(START), escape(t["role"]), F.lit(SEPARATOR), escape(t["text"]), F.lit(END))
     )
     return F.array_join(marked, "")
 
@@ -91,13 +90,10 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     )
     turns = F.transform(F.array_sort("rows"), lambda r: F.struct(r["role"].alias("role"), r["text"].alias("text")))
     source = conversations.groupBy("conv_id").agg(F.collect_list(row).alias("rows")).select("conv_id", turns.alias("turns"))
-    plain, escaped = render(F.col("turns"), False), render(F.col("turns"), True)
-    formatted = (
-        F.when(parse(plain) == F.col("turns"), plain)
-        .when(parse(escaped) == F.col("turns"), escaped)
-        .otherwise(F.raise_error(F.lit("a conversation does not survive its round trip")))
-    )
-    return source.select("conv_id", formatted.alias("formatted")).withColumn("loss", loss_spans(F.col("formatted")))
+    rendered = source.withColumn("formatted", render(F.col("turns")))
+    failed = F.raise_error(F.lit("a conversation does not survive its round trip"))
+    formatted = F.when(parse(F.col("formatted")) == F.col("turns"), F.col("formatted")).otherwise(failed)
+    return rendered.select("conv_id", formatted.alias("formatted")).withColumn("loss", loss_spans(F.col("formatted")))
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:

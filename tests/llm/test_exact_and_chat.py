@@ -71,6 +71,8 @@ def test_conversations_survive_the_round_trip(spark):
         assert row.loss_text == "".join(t for r, t in expected[row.conv_id] if r == "assistant")
     plain = {r.conv_id: r.formatted for r in formatted.collect()}
     assert plain[1] == "<|im_start|>user<|im_sep|>plain<|im_end|><|im_start|>assistant<|im_sep|>answer<|im_end|>"
+    for conv_id, text in plain.items():  # control strings mark turns and nothing else
+        assert {text.count(mark) for mark in (chat.START, chat.SEPARATOR, chat.END)} == {len(expected[conv_id])}
     digests = {r.conv_id: r for r in formatted_chats(table).collect()}
     text = "".join(f"{r}\n{t}\n" for r, t in expected[2])
     assert digests[2].turns_sha256 == hashlib.sha256(text.encode()).hexdigest()
