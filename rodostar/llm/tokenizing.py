@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 from rodostar.llm.words import Memo, byte_letters, held
 
+# Encoded chunks that a worker keeps, about 150 bytes each: large corpora have millions of words.
+CHUNKS = 1_200_000
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
@@ -60,7 +63,7 @@ def _new_encoder(tokenizer_json: str) -> Memo:
     model = tokenizer.model
     letters = dict(enumerate(byte_letters()))
     marks = {mark: packed(tokenizer.encode(mark.decode(), add_special_tokens=False).ids) for mark in (b".", b",")}
-    memo = Memo(encode)
+    memo = Memo(encode, CHUNKS)
     return memo
 
 

@@ -22,17 +22,25 @@ def held(key, make: Callable):
 
 
 class Memo(dict):
-    """Results of ``compute`` by argument; emptied when full, so that its memory stays bounded."""
+    """Results of ``compute`` by argument, at most ``entries`` of them.
+
+    Whenever the newer half is full, it takes the place of the older one.  What is
+    asked for again moves to the newer half, so frequent arguments always stay.
+    """
 
     def __init__(self, compute: Callable, entries: int = MEMO_ENTRIES):
         super().__init__()
         self._compute = compute
-        self._entries = entries
+        self._half = max(1, entries // 2)
+        self._older: dict = {}
 
     def __missing__(self, key):
-        if len(self) >= self._entries:
+        value = self._older[key] if key in self._older else self._compute(key)
+        if len(self) >= self._half:
+            self._older.clear()
+            self._older.update(self)
             self.clear()
-        value = self[key] = self._compute(key)
+        self[key] = value
         return value
 
 
