@@ -129,7 +129,8 @@ def adjusted_fatality_odds(
 
     odds = []
     if not alike.isEmpty():
-        vectors = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(alike)
+        values = alike.select(F.explode("terms")).distinct().count()  # the vectorizer would keep only so many by default
+        vectors = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=values).fit(alike)
         # Spark halves the penalty on squared weights.
         regression = LogisticRegression(
             labelCol="fatal", weightCol="registros", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500

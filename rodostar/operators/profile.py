@@ -308,9 +308,12 @@ def category_cardinality(raw: DataFrame) -> DataFrame:
 
 
 def accident_rollup(raw: DataFrame) -> DataFrame:
-    """Per raw accident id: distinct people, distinct vehicles, summed dead and injured (NULL past 64 bits)."""
+    """Per raw accident id: distinct people, distinct vehicles, summed dead and injured (NULL past 64 bits).
+
+    The person id may have either of its names; without one no people are counted.
+    """
     return raw.groupBy("id").agg(
-        F.countDistinct("pesid").alias("pessoas"),
+        F.countDistinct(F.col(person_column(raw)) if person_column(raw) else F.lit(None)).alias("pessoas"),
         F.countDistinct("id_veiculo").alias("veiculos"),
         F.sum(parse_count(F.col("mortos")).cast("decimal(20,0)")).try_cast("bigint").alias("mortos"),
         F.sum(parse_count(F.col("feridos_graves")).cast("decimal(20,0)")).try_cast("bigint").alias("feridos_graves"),

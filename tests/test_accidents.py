@@ -31,7 +31,7 @@ def test_accident_table(spark):
         "id": 1, "data": dt.date(2021, 3, 1), "horario": "07:05", "uf": "sp", "br": "116", "km": 12.5, "latitude": -10.5, "longitude": -41.0,
         "condicao_meteorologica": None, "fase_dia": None, "tipo_acidente": None, "tipo_pista": "dupla", "tracado_via": None, "uso_solo": None,
         "causas": ["chuva", "sono"], "pessoas": 3, "mortos": 1, "veiculos": 2,
-    }
+    }
     nothing = {c: None for c in accidents.COLUMNS} | {"causas": [], "pessoas": 1, "mortos": 0, "veiculos": 0}
     assert found[2] == nothing | {"id": 2, "data": dt.date(2021, 4, 1)}
     assert found.keys() == {1, 2}
