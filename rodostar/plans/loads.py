@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 
 LINE = (domain.SOURCE_FILE, domain.SOURCE_LINE)
 YEAR = "ano"
+LINES_PER_FILE = 5_000_000  # of a source file in one Parquet file
 _LINE_SCHEMA = f"{domain.SOURCE_FILE} string, {domain.SOURCE_LINE} bigint, "
 _TRUSTED_SCHEMA = _LINE_SCHEMA + ", ".join(f"{name} {kind}" for name, kind in domain.TRUSTED_COLUMNS)
 
@@ -76,6 +78,61 @@ def growth_by_year(before: DataFrame, added: DataFrame, trusted: DataFrame) -> D
     return counts.select(YEAR, "linhas_antes", "linhas_novas", "linhas_depois")
 
 
+def _replace_files(rows: DataFrame, files: Sequence[str], path: str) -> None:
+    """Put ``rows`` in the place of everything that the table at ``path`` holds of ``files``.
+
+    The table has a folder per source file, so other files are not touched, unless
+    a file has no rows left in the table; then the table is written anew without it.
+    """
+    spark = rows.sparkSession
+    rows = materialize(rows, "file_rows")
+    filled = {row[0] for row in rows.select(domain.SOURCE_FILE).distinct().collect()}
+    if filled == set(files):
+        by_file = rows.repartition(domain.SOURCE_FILE, F.floor(F.col(domain.SOURCE_LINE) / LINES_PER_FILE))
+        by_file.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(domain.SOURCE_FILE).parquet(path)
+        return
+    held = _table(spark, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes), domain.SOURCE_FILE)
+    others = materialize(held.where(~F.col(domain.SOURCE_FILE).isin(*files)), "other_files")
+    others.unionByName(rows).write.mode("overwrite").partitionBy(domain.SOURCE_FILE).parquet(path)
+
+
+def load_files(delivered: DataFrame, trusted_path: str, quarantine_path: str) -> None:
+    """Clean whole source files and save them, each replacing what an earlier issue of it left in either table.
+
+    Repeated lines are kept.  Loading the same issue again changes nothing.
+    """
+    cleaned = clean_records(delivered, keep=LINE)
+    files = [row[0] for row in delivered.select(domain.SOURCE_FILE).distinct().collect()]
+    rejected = cleaned.where(~is_accepted(cleaned)).withColumn(domain.QUARANTINE_REASON_COLUMN, F.lit(domain.QUARANTINE_REASON))
+    _replace_files(cleaned.where(is_accepted(cleaned)), files, trusted_path)
+    _replace_files(rejected, files, quarantine_path)
+
+
+def compare_issues(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Accidents of two issues of a file: new, gone, changed or the same, with their rows in each.
+
+    An accident is the same if both issues hold the same cleaned rows equally often.
+    """
+    sides = [rows.select(*domain.TRUSTED_NAMES, F.lit(a).alias("a"), F.lit(b).alias("b")) for rows, a, b in ((before, 1, 0), (after, 0, 1))]
+    alike = sides[0].union(sides[1]).groupBy(*domain.TRUSTED_NAMES).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    accidents = alike.groupBy("id").agg(F.sum("a").alias("linhas_antes"), F.sum("b").alias("linhas_depois"), F.bool_and(F.col("a") == F.col("b")).alias("same"))
+    state = (
+        F.when(F.col("linhas_antes") == 0, "novo").when(F.col("linhas_depois") == 0, "removido").when(F.col("same"), "igual").otherwise("alterado")
+    )
+    return accidents.select("id", state.alias("situacao"), "linhas_antes", "linhas_depois")
+
+
+def replace_issue(issue: DataFrame, file: str, trusted_path: str, quarantine_path: str, mart_path: str) -> DataFrame:
+    """Replace a file by its new issue in the trusted, quarantine and star tables, and report each accident's change."""
+    spark = issue.sparkSession
+    of_file = F.col(domain.SOURCE_FILE) == file
+    before = materialize(spark.read.parquet(trusted_path).where(of_file), "earlier_issue")
+    load_files(issue, trusted_path, quarantine_path)
+    trusted = spark.read.parquet(trusted_path)
+    jobs.build_star_mart(spark, trusted.select(*domain.TRUSTED_NAMES), mart_path)
+    return compare_issues(before, trusted.where(of_file))
+
+
 def refresh_from_archives(archives: DataFrame, states: DataFrame, out_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Land archives, cleanse their rows and build the star; returns rows and ``gravada`` (saved or not) per table.
 

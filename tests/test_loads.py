@@ -105,3 +105,26 @@ def test_adjusted_odds_without_contrast(spark):
     alive = _accepted(spark, [("Sono", "Dupla", "Ileso"), ("Chuva", "Dupla", "Ileso")])
     assert {r.razao_chances for r in circumstances.adjusted_fatality_odds(alive).collect()} == {1.0}
     assert circumstances.adjusted_fatality_odds(alive.limit(0)).count() == 0
+
+
+def test_new_issue_replaces_the_file(spark, scratch_dir):
+    # Made-up rows: the new issue drops accident 1, corrects 2, keeps 3 with its repeated line and adds 4.
+    base = {"data_inversa": "2021-03-01", "uf": "sp", "arquivo": "b.csv"}
+    other = [base | {"id": "9", "arquivo": "a.csv"}, {"arquivo": "a.csv", "id": "sem id"}]
+    same = [base | {"id": "3", "num_linha": 7}] * 2
+    first = [base | {"id": "1"}, base | {"id": "2", "idade": "NA"}, *same, base | {"id": "x"}]
+    second = [*same, base | {"id": "2", "idade": "30"}, base | {"id": "4"}]
+    tables = [os.path.join(scratch_dir, name) for name in ("trusted", "quarantine")]
+    loads.load_files(raw_rows(spark, other + first), *tables)
+    assert sorted(r.arquivo for r in spark.read.parquet(tables[1]).collect()) == ["a.csv", "b.csv"]
+    issue = raw_rows(spark, second)
+    for expected in (
+        {1: ("removido", 1, 0), 2: ("alterado", 1, 1), 3: ("igual", 2, 2), 4: ("novo", 0, 1)},
+        {2: ("igual", 1, 1), 3: ("igual", 2, 2), 4: ("igual", 1, 1)},  # loading it again
+    ):
+        report = loads.replace_issue(issue, "b.csv", *tables, os.path.join(scratch_dir, "mart"))
+        assert {r.id: tuple(r)[1:] for r in report.collect()} == expected
+        assert sorted(r.id for r in spark.read.parquet(tables[0]).collect()) == [2, 3, 3, 4, 9]
+        assert [r.arquivo for r in spark.read.parquet(tables[1]).collect()] == ["a.csv"]
+        fact = spark.read.parquet(os.path.join(scratch_dir, "mart", "fato_acidentes_veiculos"))
+        assert sorted(r.id_acidente_original for r in fact.collect()) == [2, 3, 3, 4, 9]
