@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from rodostar.llm import chat, exact_dedup
 from rodostar.llm.queries import formatted_chats
 
@@ -16,12 +18,12 @@ def test_exact_duplicates_match_brute_force(spark):
     rng = random.Random(1)
     texts = ODD_TEXTS + [rng.choice(["same text", "same  text", "same\ttext ", f"text {i % 40}", None]) for i in range(400)]
     docs = documents(spark, texts).repartition(5)
-    for bucket_entries in (500_000, 4):
+    for bucket_keys in (500_000, 4):
         groups = {}
         normal = [re.sub("[\x20\x09-\x0d]+", " ", t or "") for t in texts]
         for i, t in enumerate(normal):
             groups.setdefault(t, []).append(i)
-        rows = exact_dedup.find_exact_duplicates(docs, bucket_entries).collect()
+        rows = exact_dedup.find_exact_duplicates(docs, bucket_keys).collect()
         assert sorted(tuple(r) for r in rows) == [
             (i, groups[t][0], len(groups[t]), groups[t][0] == i, hashlib.sha256(t.encode()).hexdigest())
             for i, t in enumerate(normal)
@@ -30,11 +32,22 @@ def test_exact_duplicates_match_brute_force(spark):
 
 def test_buckets_cover_every_hash_once(spark):
     docs = documents(spark, [f"text {i}" for i in range(300)])
-    index = exact_dedup.build_index(docs, 10)
+    buckets = exact_dedup.split_buckets(docs.select(exact_dedup.text_key(F.col("text")).alias("key")), 10)
+    index = exact_dedup.build_index(docs, buckets)
     assert index.count() == 300
     assert index.groupBy("bucket").count().agg({"count": "max"}).first()[0] <= 10
 
 
+def test_different_texts_with_one_hash_form_a_chain(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "text_key", lambda text: F.xxhash64(F.length(text)))
+    docs = documents(spark, ["ab", "cd", "ab", "abc", "cd", "ef", "cd"]).repartition(3)
+    for bucket_keys in (500_000, 1):
+        rows = exact_dedup.find_exact_duplicates(docs, bucket_keys).orderBy("doc_id").collect()
+        assert [(r.keep_id, r.group_size) for r in rows] == [(0, 2), (1, 3), (0, 2), (3, 1), (1, 3), (5, 1), (1, 3)]
+    chains = exact_dedup.build_index(docs, [(0, 1), (1, 1)]).collect()
+    assert sorted(len(r.chain) for r in chains) == [1, 3]
+
+
 def test_exact_duplicates_of_odd_tables(spark):
     assert exact_dedup.find_exact_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, "a", 1), (3, "a", 2), (3, "a", 3), (None, "b", 4)]
