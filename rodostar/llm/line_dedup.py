@@ -147,6 +147,14 @@ def drop_lines(text: str, passages) -> tuple[str, int]:
     return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone), len(gone)
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the documents do not have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every passage of at least ``min_words`` words that occurred earlier taken out of ``text``.
 
@@ -156,23 +164,24 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     column ``removed_lines`` (replacing one of that name) counts the lines taken out.
 
     Null texts stay null, and rows without a ``doc_id`` stay as they are.  Repeated
-    rows are the same document and do not count as copies of each other.
+    rows are the same document and do not count as copies of each other.  Other
+    columns stay, whatever their names, and an empty table gives an empty result.
     """
     later = repeated_passages(docs, min_words)
+    found_in, passages = _unused(docs, "found_in"), _unused(docs, "passages")
     by_document = materialize(
-        later.groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set(F.struct("text_id", "line", "length")).alias("passages")),
-        "repeated_lines",
-    )
+        later.groupBy("doc_id").agg(F.collect_set(F.struct("text_id", "line", "length")).alias("passages")), "repeated_lines"
+    ).toDF(found_in, passages)
 
     @F.pandas_udf("text string, removed int")
-    def without(texts: pd.Series, passages: pd.Series) -> pd.DataFrame:
-        rows = [(t, 0) if p is None or t is None else drop_lines(t, p) for t, p in zip(texts, passages)]
+    def without(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        rows = [(t, 0) if p is None or t is None else drop_lines(t, p) for t, p in zip(texts, found)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     # The table of passages grows with the corpus, so the join is a merge join at every size.
     return (
-        docs.join(by_document.hint("merge"), F.col("doc_id") == F.col("found_in"), "left")
-        .withColumn("found_in", without(F.col("text").cast("string"), F.col("passages")))
-        .withColumns({"text": F.col("found_in.text"), "removed_lines": F.col("found_in.removed")})
-        .drop("found_in", "passages")
+        docs.join(by_document.hint("merge"), F.col("doc_id") == F.col(found_in), "left")
+        .withColumn(found_in, without(F.col("text").cast("string"), F.col(passages)))
+        .withColumns({"text": F.col(f"{found_in}.text"), "removed_lines": F.col(f"{found_in}.removed")})
+        .drop(found_in, passages)
     )

@@ -50,3 +50,12 @@ def test_odd_tables(spark):
     assert by_id[2] == ["end"] and by_id[None] == [passage]
     # Different texts under one id are different documents: one of them keeps the passage.
     assert len({text for text in by_id[1] if passage in text}) == 1
+
+
+def test_helper_columns_leave_those_of_the_documents_alone(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, passage, "a", 1, 2), (2, passage + "\nend", "b", 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, passages string, found_in int, removed_lines int")
+    cleaned = line_dedup.delete_repeated_lines(docs)
+    assert cleaned.columns == docs.columns
+    assert sorted(map(tuple, cleaned.collect())) == [(1, passage, "a", 1, 0), (2, "end", "b", 3, 1)]
