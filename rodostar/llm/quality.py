@@ -6,8 +6,9 @@ Per language and source, the minimum covariance determinant gives the centre and
 spread of the ordinary documents: from medians on, every round keeps the three
 quarters of the documents nearest to the centre and takes mean and covariance
 anew, which never enlarges the determinant.  A document too far from the centre
-for that spread is rejected.  Groups too small for an estimate of their own are
-judged by that of their language, or of all documents.
+for that spread is rejected.  Every group's estimate is blended with that of its
+language, and the language's with that of all documents.  The fewer documents an
+estimate rests on, the more the wider one counts.
 
 A round is one aggregation over all documents.  Documents are added up in narrow
 rings of distance, so the nearest three quarters are the innermost rings and no
@@ -41,7 +42,7 @@ LEAST_SPREAD = [0.08, 0.01, 0.07, 0.08]
 CORE_SHARE = 0.75
 ROUNDS = 3
 REJECTED_SHARE = 1e-7  # of documents that follow the normal distribution
-MIN_GROUP = 40  # documents that an estimate takes
+EVEN_GROUP = 40  # documents with which a group's own estimate counts as much as the wider one
 
 GROUP = ["lang", "source"]
 
@@ -181,20 +182,35 @@ def core_spreads(measures: DataFrame, keys: list[str]) -> DataFrame:
     return spreads
 
 
+def blend(own: tuple, wider: tuple, documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and covariance of two estimates mixed, the own one resting on so many ``documents``."""
+    weight = documents**2 / (documents**2 + EVEN_GROUP**2)
+    centre = weight * own[0] + (1 - weight) * wider[0]
+    apart = own[0] - wider[0]
+    return centre, weight * own[1] + (1 - weight) * wider[1] + weight * (1 - weight) * np.outer(apart, apart)
+
+
 def group_spreads(measures: DataFrame) -> DataFrame:
-    """Centre and inverse covariance by which to judge every language and source.
+    """Centre and inverse covariance by which to judge every language and source."""
+    p = len(MEASURES)
 
-    A group with fewer than ``MIN_GROUP`` documents takes those of its language,
-    and those of all documents where its language has too few as well.
-    """
-    spreads = core_spreads(measures, GROUP)
-    small = F.col("documents") < MIN_GROUP
-    for keys in (["lang"], []):
-        if spreads.where(small).isEmpty():
-            break
-        wider = _with_spreads(spreads, core_spreads(measures, keys), keys)
-        taken = [F.when(small, F.col(f"its_{c}")).otherwise(F.col(c)).alias(c) for c in ("documents", "centre", "inverse")]
-        spreads = materialize(wider.select(*GROUP, *taken), "spreads")
+    def estimate(centre, inverse):
+        return np.asarray(centre), np.linalg.inv(np.asarray(inverse).reshape(p, p))
+
+    def blended(tables):
+        for table in tables:
+            columns = ["documents", "centre", "inverse", "its_centre", "its_inverse"]
+            for i, (n, *sides) in enumerate(table[columns].itertuples(index=False)):
+                centre, covariance = blend(estimate(*sides[:2]), estimate(*sides[2:]), n)
+                table.at[table.index[i], "centre"] = centre
+                table.at[table.index[i], "inverse"] = np.linalg.inv(covariance).ravel()
+            yield table
+
+    spreads, shared = core_spreads(measures, []), []
+    for keys in (["lang"], GROUP):
+        both = _with_spreads(core_spreads(measures, keys), spreads, shared)
+        spreads = materialize(both.mapInPandas(blended, both.schema).select(*keys, "documents", "centre", "inverse"), "spreads")
+        shared = keys
     return spreads
 
 
@@ -207,7 +223,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     every other document is judged by its distance, however small its group is.
 
     A null text has no words.  Null languages and sources are groups of their own.
-    Repeated rows are judged alike, each one counting in the estimates.
+    Repeated rows are judged alike, each one counting in the estimates, and so are
+    rows without a ``doc_id``.  Other columns are ignored, and an empty table gives
+    an empty result.
     """
     measures = _measures(materialize(document_statistics(docs), "statistics"))
     judged = _with_distance(measures, group_spreads(measures.where("NOT base_failed")), GROUP)

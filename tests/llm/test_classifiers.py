@@ -134,6 +134,20 @@ def test_outliers_of_small_groups_go(spark):
     assert [i for i, r in sorted(rows.items()) if not r.kept] == list(range(120, 126))
 
 
+def test_one_more_document_hardly_moves_an_estimate(spark):
+    rng = random.Random(15)
+    text = lambda longest: " ".join("".join(rng.choices("aeiou", k=rng.randint(2, longest))) for _ in range(60))
+    texts = [text(8) for _ in range(200)] + [text(5) for _ in range(41)]
+    estimates = []
+    for size in (39, 40, 41):
+        docs = documents(spark, texts[: 200 + size], source={i: "short words" for i in range(200, 241)})
+        spreads = quality.group_spreads(quality._measures(quality.document_statistics(docs)))
+        estimates.append(spreads.where("source = 'short words'").first())
+    for before, after in zip(estimates, estimates[1:]):
+        assert np.allclose(before.centre, after.centre, atol=0.01)
+        assert np.allclose(before.inverse, after.inverse, rtol=0.05, atol=1)
+
+
 def test_half_of_the_lines_repeated_is_too_much(spark):
     rng = random.Random(14)
     line = lambda: " ".join("".join(rng.choices("aeiou", k=rng.randint(2, 8))) for _ in range(12))
