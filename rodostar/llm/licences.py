@@ -6,7 +6,11 @@ It is trained on known notices, alone and next to ordinary paragraphs, and on a
 bounded sample of the corpus's own paragraphs.  A second sample sets how sure it must
 be that a paragraph is a notice.  A family stands only if the paragraph also holds most
 of a known notice of that family, with the words that set it apart from other families.
-Notices of any other licence, or of none, are reported as unknown.  Everything is Spark SQL and Spark ML, with no Python in the tasks.
+Notices of any other licence, or of none, are reported as unknown.
+
+A paragraph is a line with the lines that it is wrapped into: short ones that end
+without closing a sentence go on in the next.  Everything is Spark SQL and Spark ML,
+with no Python in the tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ SAMPLE_PARAGRAPHS = 3_000
 FALSE_ALARMS = 0.001  # share of ordinary paragraphs that may pass for a licence before the comparison
 NOTICE_SHARE = 0.6
 OWN_SHARE = 0.5  # of the word pairs that a notice shares with no other family
+WRAPPED_CHARS = 120  # longest line that may go on in the next
 
 # Usual wordings of notices by licence family.
 NOTICES = {
@@ -32,40 +37,54 @@ NOTICES = {
         "Released under the MIT License",
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-        "The above copyright notice and this permission notice shall be included in all copies",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
+        "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file",
     ],
     "apache": [
         "Licensed under the Apache License, Version 2.0",
         "Released under the Apache License 2.0",
         "SPDX-License-Identifier: Apache-2.0",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',
     ],
     "gpl": [
         "Licensed under the GNU General Public License, version 3",
         "Released under the GPL version 2 or later",
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "You can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "See the GNU General Public License for more details",
+        "You should have received a copy of the GNU General Public License along with this program",
     ],
     "lgpl": [
         "Licensed under the GNU Lesser General Public License",
         "Released under the LGPL version 2.1 or later",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "See the GNU Lesser General Public License for more details",
+        "You should have received a copy of the GNU Lesser General Public License along with this library",
     ],
     "agpl": [
         "Licensed under the GNU Affero General Public License",
         "Released under the AGPL version 3",
         "SPDX-License-Identifier: AGPL-3.0-only",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "See the GNU Affero General Public License for more details",
+        "You should have received a copy of the GNU Affero General Public License along with this program",
     ],
     "bsd": [
         "Licensed under the BSD 3-Clause License",
         "Released under the BSD License",
         "SPDX-License-Identifier: BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
     ],
     "mpl": [
         "Licensed under the Mozilla Public License, Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License",
         "SPDX-License-Identifier: MPL-2.0",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/",
     ],
     "isc": [
         "Released under the ISC License",
@@ -83,6 +102,18 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0",
         "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0",
+        "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
     "public-domain": [
         "Released under CC0 1.0",
         "This is free and unencumbered software released into the public domain",
@@ -145,9 +176,19 @@ def words(text: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """Every line with a word: ``doc_id``, ``line`` (from 0) and its ``words``."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "paragraph"))
-    return lines.select("doc_id", "line", words(F.col("paragraph")).alias("words")).where(F.size("words") > 0)
+    """Every paragraph with a word: ``doc_id``, the ``line`` it starts in (from 0) and its ``words``."""
+    # Every line is marked with its number, and lines that go on in the next keep a mark instead of their end.
+    number_end, goes_on = "\x01", "\x02"
+
+    def marked(line: Column, number: Column) -> Column:
+        wrapped = (F.length(line) <= WRAPPED_CHARS) & line.rlike(r"[\p{L}\p{N},(/-]\s*$")
+        return F.concat(number.cast("string"), F.lit(number_end), line, F.when(wrapped, goes_on).otherwise("\n"))
+
+    lines = F.transform(F.split(F.col("text").cast("string"), "\n"), marked)
+    joined = docs.select("doc_id", F.explode(F.split(F.array_join(lines, ""), "\n")).alias("paragraph"))
+    line = F.substring_index("paragraph", number_end, 1).cast("int")
+    text = F.regexp_replace("paragraph", f"(^|{goes_on})[0-9]+{number_end}", " ")
+    return joined.where("paragraph <> ''").select("doc_id", line.alias("line"), words(text).alias("words")).where(F.size("words") > 0)
 
 
 def _pairs(table: DataFrame) -> DataFrame:
@@ -166,10 +207,15 @@ def notices(spark: SparkSession, wordings: dict[str, list[str]] = NOTICES) -> Da
 
 
 def _drawn(docs: DataFrame, seed: int, rows: int) -> DataFrame:
-    """A bounded sample of the corpus's paragraphs that hold no word of notices, by a hash of their place."""
+    """A bounded sample of the corpus's paragraphs that hold no word of notices, by a hash of their place.
+
+    They come from about four times as many documents, so what is sorted does not grow with the corpus.
+    """
     known = F.array(*map(F.lit, NOTICE_WORDS))
+    share = min(1.0, 4 * rows / max(1, docs.count()))
+    some = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000_007)) < share * 1_000_000_007)
     return (
-        paragraphs(docs)
+        paragraphs(some)
         .where(~F.arrays_overlap("words", known))
         .orderBy(F.xxhash64("doc_id", "line", F.lit(seed)), "doc_id", "line")
         .limit(rows)
@@ -209,7 +255,7 @@ def _known_pairs(spark: SparkSession) -> DataFrame:
 def find_licences(docs: DataFrame) -> DataFrame:
     """Paragraphs that state a licence or rights: ``doc_id``, ``line``, ``family``, ``probability`` and ``notice_share``.
 
-    ``family`` is ``unknown`` for notices of no listed family.  ``probability`` is that
+    ``line`` is the one that the paragraph starts in.  ``family`` is ``unknown`` for notices of no listed family.  ``probability`` is that
     of being a notice at all.  ``notice_share`` is how much of the closest known notice
     (its word pairs) of the likeliest family the paragraph holds.  Null and empty texts
     have no paragraphs.  Every row is scanned, repeated rows and rows without a

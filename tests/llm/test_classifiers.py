@@ -90,6 +90,22 @@ def test_notices_of_other_licences_are_unknown(spark):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(i, 1, "unknown") for i in range(len(notices))]
 
 
+def test_wrapped_notices_give_one_row_each(spark):
+    rng = random.Random(8)
+    prose = [" ".join(rng.choices("the city park opened its gates under a clear sky and people came to see it".split(), k=30)) + "." for _ in range(300)]
+    notices = {
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla\nPublic License, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "gpl": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.",
+        "cc-by-nc-sa": "Licensed under a Creative Commons Attribution-NonCommercial-\nShareAlike 4.0 International License.",
+        "cc-by-nc": "Licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.",
+    }
+    texts = [f"{text}\n\n{notice}\n{text}" for text, notice in zip(prose, notices.values())] + prose[len(notices) :]
+    texts += [texts[0], "word " * 40_000 + "\n" + notices["gpl"], " \n\x01\x02\n" + notices["mpl"]]
+    docs = documents(spark, texts).selectExpr("*", "1 AS line", "2 AS words", "3 AS family")
+    found = sorted((r.doc_id, r.line, r.family) for r in licences.find_licences(docs).collect())
+    assert found == [(i, 2, family) for i, family in enumerate(notices)] + [(300, 2, "mpl"), (301, 1, "gpl"), (302, 2, "mpl")]
+
+
 def test_licences_of_an_empty_table(spark):
     assert licences.find_licences(spark.createDataFrame([], SCHEMA)).count() == 0
 
