@@ -45,6 +45,7 @@ class BytePairCodec:
     def __init__(self, tokenizer_json: str):
         import ahocorasick
         import regex
+        from tokenizers.pre_tokenizers import ByteLevel
 
         spec = json.loads(tokenizer_json)
         vocabulary = spec["model"]["vocab"]
@@ -67,6 +68,7 @@ class BytePairCodec:
         self._compatible = Memo(lambda pair: self._check(*pair))
         self._letters = dict(enumerate(letters))
         self._pieces = regex.compile(PIECES)
+        self._split = ByteLevel(add_prefix_space=False)
         self._chunks = Memo(self._encode_chunk)
         self._special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self._special_split = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
@@ -122,11 +124,11 @@ class BytePairCodec:
         return tokens
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = [
-            self._ids[token]
-            for piece in self._pieces.findall(chunk)
-            for token in self._encode_piece("".join(map(self._letters.__getitem__, piece.encode())))
-        ]
+        if chunk.isascii():
+            pieces = ["".join(map(self._letters.__getitem__, piece.encode())) for piece in self._pieces.findall(chunk)]
+        else:  # which characters are letters depends on the library's own Unicode version
+            pieces = [piece for piece, _ in self._split.pre_tokenize_str(chunk)]
+        ids = [self._ids[token] for piece in pieces for token in self._encode_piece(piece)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:

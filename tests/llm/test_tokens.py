@@ -113,3 +113,13 @@ def test_empty_tables_and_missing_ids(spark):
     read = token_files.read_token_files(token_files.write_token_files(rows, WORDS, folder, 1), folder)
     assert sorted(r.doc_id for r in read.collect()) == [-1, 4, 4]
     assert packing.pack_documents(rows, WORDS).count() == 3
+
+
+def test_characters_of_newer_unicode_versions_split_as_in_the_library():
+    with open(BYTES, encoding="utf-8") as f:
+        spec = f.read()
+    library, codec = Tokenizer.from_str(spec), bpe.BytePairCodec(spec)
+    for character in map(chr, (0x558, 0x560, 0x8B5, 0x1C89, 0xA7CB, 0x10EC2, 0x1E4D0, 0x31350)):
+        for text in (character + "'t", f"a{character}'s {character}1", character * 3):
+            ids = library.encode(text, add_special_tokens=False).ids
+            assert codec.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
