@@ -78,7 +78,8 @@ def build_index(docs: DataFrame, buckets: list[tuple[int, int]]) -> DataFrame:
     placed = _in_buckets(docs.select("doc_id", text.alias("text"), text_key(text).alias("key")), buckets)
     compared = placed.groupBy("bucket", "key", "text").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     entries = compared.select("bucket", "key", F.struct(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size").alias("link"))
-    owned = entries.repartitionByRange(len(buckets), "bucket", "key")
+    # Saved first, since dealing by range reads its input twice.
+    owned = materialize(entries, "distinct_texts").repartitionByRange(len(buckets), "bucket", "key")
     chains = owned.groupBy("bucket", "key").agg(F.sort_array(F.collect_list("link")).alias("chain"))
     return materialize(chains.sortWithinPartitions("bucket", "key"), "text_index")
 
