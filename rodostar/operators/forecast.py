@@ -57,14 +57,19 @@ def forecast_state(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ahead, 1.96 * np.sqrt(spread * ahead)
 
 
+def monthly_counts(accidents: DataFrame, first_year: int, years: int) -> DataFrame:
+    """Accidents (``count``) per ``uf`` and ``month``, numbered from 0 in January of the first year; none without accidents."""
+    month = (F.year("data") - first_year) * 12 + F.month("data") - 1
+    return accidents.select("uf", month.alias("month")).where(F.col("month").between(0, 12 * years - 1)).groupBy("uf", "month").count()
+
+
 def monthly_forecast(accidents: DataFrame, states: DataFrame, first_year: int = 2021, years: int = 5) -> DataFrame:
     """Expected accidents of each state in each month of the year after the given ones, with a margin.
 
     Accidents are counted per state and month first, so each state's model gets
     one short row of counts, however many accidents there were.
     """
-    month = (F.year("data") - first_year) * 12 + F.month("data") - 1
-    counted = accidents.select("uf", month.alias("month")).where(F.col("month").between(0, 12 * years - 1)).groupBy("uf", "month").count()
+    counted = monthly_counts(accidents, first_year, years)
     series = counted.groupBy("uf").agg(F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("counts"))
     every = bounded_broadcast(states.select("uf").distinct(), STATES_MAX_ROWS).join(series, "uf", "left")
 

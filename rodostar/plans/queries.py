@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodostar import domain
-from rodostar.operators import accidents, circumstances, cleanse, clusters, dashboard, forecast, mart, profile, quantiles, reports, risks, star
+from rodostar.operators import accidents, circumstances, cleanse, clusters, dashboard, forecast, levels, mart, profile, quantiles, reports, risks, star
 from rodostar.plans import jobs, loads
 from rodostar.plans import reports as bundles
 from rodostar.plans.mart_plan import Mart, mart_from_accepted
@@ -59,14 +59,14 @@ def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, Mart]:
 # --- cleansing -------------------------------------------------------------
 
 
-def cleanse_to_trusted(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the cleansing job into the work folder and return the accepted rows.
+def cleanse_to_trusted(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the cleansing job into ``out``, by default in the work folder, and return the accepted rows.
 
     The run writes the quarantine and a dated report, and writes trusted
     only if the contract holds; a contract failure is logged, since the
     accepted rows are the answer either way.
     """
-    out = work_dir(spark, "cleansing", fresh=True)
+    out = out or work_dir(spark, "cleansing", fresh=True)
     run = jobs.run_cleansing(
         _raw(spark, folder),
         _states(spark, folder),
@@ -80,9 +80,9 @@ def cleanse_to_trusted(spark: SparkSession, folder: str) -> DataFrame:
     return run.accepted
 
 
-def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the rejects as the quarantine table (replacing it, empty or not) and return it."""
-    path = os.path.join(work_dir(spark, "quarantine", fresh=True), "quarentena")
+def quarantine_rejects(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the rejects as the quarantine table at ``path`` (replacing it, empty or not), by default in the work folder, and return it."""
+    path = path or os.path.join(work_dir(spark, "quarantine", fresh=True), "quarentena")
     return jobs.write_table(cleanse.quarantine_rows(_raw(spark, folder)), path)
 
 
@@ -112,9 +112,10 @@ def incremental_trusted_load(spark: SparkSession, folder: str, first_load_before
 # --- mart ------------------------------------------------------------------
 
 
-def build_star_mart(spark: SparkSession, folder: str) -> DataFrame:
+def build_star_mart(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the star tables into ``out``, replacing earlier ones, by default in the work folder, and return their row counts."""
     accepted = cleanse.accepted_rows(_raw(spark, folder))
-    counts, _ = jobs.build_star_mart(spark, accepted, work_dir(spark, "mart", fresh=True))
+    counts, _ = jobs.build_star_mart(spark, accepted, out or work_dir(spark, "mart", fresh=True))
     return counts
 
 
@@ -126,9 +127,9 @@ def dim_role(spark: SparkSession, folder: str) -> DataFrame:
     return mart.dim_role(_accepted(spark, folder))
 
 
-def fact_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the fact as Parquet (replacing an earlier one) and return it."""
-    path = os.path.join(work_dir(spark, "fact", fresh=True), domain.FACT_TABLE)
+def fact_incidents(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the fact as Parquet at ``path`` (replacing an earlier one), by default in the work folder, and return it."""
+    path = path or os.path.join(work_dir(spark, "fact", fresh=True), domain.FACT_TABLE)
     return jobs.write_table(mart.fact_incidents(_staged(spark, folder)), path)
 
 
@@ -401,9 +402,12 @@ def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 # --- landed archives -------------------------------------------------------
 
 
-def ingest_yearly_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every archive of the archive table: report, write the snapshot, return the raw rows."""
-    out = work_dir(spark, "landing", fresh=True)
+def ingest_yearly_archives(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Land every archive of the archive table: report, write the snapshot, return the raw rows.
+
+    Both go into ``out``, by default in the work folder.  If it holds a snapshot already, none is written.
+    """
+    out = out or work_dir(spark, "landing", fresh=True)
     run = jobs.ingest_yearly_archives(read_table(spark, folder, domain.ARCHIVE_TABLE), os.path.join(out, "snapshots"))
     run.status.write.mode("overwrite").parquet(os.path.join(out, "situacao_arquivos"))
     log.info("landed %d data lines; snapshot %s", run.total_lines, run.snapshot)
@@ -508,6 +512,11 @@ def monthly_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.monthly_forecast(_accidents(spark, folder), _states(spark, folder))
 
 
+def volume_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a state's accident level changed for good."""
+    return levels.volume_breaks(_accidents(spark, folder), materialize)
+
+
 def dashboard_conditions(
     spark: SparkSession,
     folder: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from rodostar.operators import cleanse, dashboard, mart, profile, reports, star
+from rodostar.operators import circumstances, cleanse, dashboard, mart, profile, reports, star
 from rodostar.plans.mart_plan import mart_from_accepted
 from tests.conftest import raw_rows, states_table
 
@@ -64,3 +64,53 @@ def test_profiles(spark):
         (new, 1, 0, 1, 0, 0, "condicao_meteorologica"),
     ]
     assert dict(_rows(profile.category_cardinality(raw)))["condicao_meteorologica"] == 2
+
+
+def test_missing_values(spark):
+    old, new = "ocorrencias_pessoas_2021.csv", "ocorrencias_pessoas_2022.csv"
+    raw = raw_rows(
+        spark,
+        [
+            {"arquivo": old, "idade": "NA", "sexo": "M", "uf": "SP"},
+            {"arquivo": old, "idade": " ", "sexo": "", "uf": "SP"},
+            {"arquivo": new, "sexo": "NA", "uf": "na"},
+        ],
+    )
+    columns = ("pesid", "sexo", "idade", "uf")
+    assert _rows(profile.most_missing_column(profile.completeness(raw, columns))) == [("idade", 2, 66.67)]
+    assert _rows(profile.most_missing_column(profile.completeness(raw, ("pesid", "uf")))) == []
+    assert set(_rows(profile.completeness_by_batch(raw, columns))) == {
+        (old, "pesid", 2, 100.0), (old, "sexo", 1, 50.0), (old, "idade", 1, 50.0), (old, "uf", 0, 0.0),
+        (new, "pesid", 1, 100.0), (new, "sexo", 1, 100.0), (new, "idade", 1, 100.0), (new, "uf", 0, 0.0),
+    }
+
+
+def test_severity_ratios(spark):
+    # Made-up injuries: accident 1 is spread over two rows, 3 has no victim.
+    raw = raw_rows(
+        spark,
+        [
+            {"id": "1", "mortos": "1", "feridos_graves": "1", "feridos_leves": "3"},
+            {"id": "1", "mortos": "0", "feridos_graves": "1", "feridos_leves": "1"},
+            {"id": "2", "mortos": "2", "feridos_graves": "0", "feridos_leves": "0"},
+            {"id": "3", "mortos": "0", "feridos_graves": "0", "feridos_leves": "0"},
+        ],
+    )
+    assert set(_rows(profile.severity_ratios(profile.accident_rollup(raw)))) == {("1", 0.25, 0.5, 0.5), ("2", None, None, None)}
+
+
+def test_hours_and_weather(spark):
+    day = {"data_inversa": "2021-01-05"}
+    raw = raw_rows(
+        spark,
+        [
+            day | {"id": "1", "horario": "08:15:00", "estado_fisico": "Óbito", "condicao_metereologica": "Céu Claro"},
+            day | {"id": "1", "horario": "08:15:00", "estado_fisico": "Ileso", "condicao_metereologica": "céu claro "},
+            day | {"id": "2", "horario": "08:59", "condicao_metereologica": "Chuva"},
+            day | {"id": "3", "horario": "25:00", "condicao_metereologica": "Chuva"},
+        ],
+    )
+    by_hour = circumstances.accidents_by_hour(cleanse.accepted_rows(raw, ("horario",)))
+    assert _rows(by_hour) == [(8, 2, 3, 1, 33.33), (None, 1, 1, 0, 0.0)]
+    by_weather = circumstances.lethality_by_weather(cleanse.accepted_rows(raw.drop("condicao_meteorologica")))
+    assert _rows(by_weather) == [("céu claro", 2, 1, 50.0), ("chuva", 2, 0, 0.0)]

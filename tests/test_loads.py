@@ -12,6 +12,7 @@ import pytest
 
 from rodostar.operators import circumstances, cleanse, profile
 from rodostar.plans import loads
+from rodostar.plans import queries as q
 from tests.conftest import raw_rows, states_table
 
 
@@ -128,3 +129,14 @@ def test_new_issue_replaces_the_file(spark, scratch_dir):
         assert [r.arquivo for r in spark.read.parquet(tables[1]).collect()] == ["a.csv"]
         fact = spark.read.parquet(os.path.join(scratch_dir, "mart", "fato_acidentes_veiculos"))
         assert sorted(r.id_acidente_original for r in fact.collect()) == [2, 3, 3, 4, 9]
+
+
+def test_reruns_into_one_folder(spark, small_dir, scratch_dir):
+    landing, fact = f"{scratch_dir}/landing", f"{scratch_dir}/fact"
+    rows = q.ingest_yearly_archives(spark, small_dir, landing).count()
+    snapshots = [(at, sorted(names)) for at, _, names in os.walk(f"{landing}/snapshots")]
+    assert any(names for _, names in snapshots)
+    assert q.ingest_yearly_archives(spark, small_dir, landing).count() == rows
+    assert [(at, sorted(names)) for at, _, names in os.walk(f"{landing}/snapshots")] == snapshots
+    first = q.fact_incidents(spark, small_dir, fact).count()
+    assert q.fact_incidents(spark, small_dir, fact).count() == first == spark.read.parquet(fact).count()
