@@ -132,8 +132,11 @@ def completeness(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     counts every column; the wide row is then unpivoted.
     """
     cols = list(columns) if columns is not None else [*domain.RAW_TEXT_COLUMNS, FILE]
-    wide = raw.agg(F.count(F.lit(1)).alias("_rows"), *_missing_counts(raw, cols))
-    long = wide.unpivot(["_rows"], cols, "coluna", "ausentes")
+    return _worst_first(raw.agg(F.count(F.lit(1)).alias("_rows"), *_missing_counts(raw, cols)), cols)
+
+
+def _worst_first(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
+    long = wide.unpivot(["_rows"], list(columns), "coluna", "ausentes")
     return long.select(
         "coluna",
         F.col("ausentes").cast("bigint"),
@@ -141,6 +144,22 @@ def completeness(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     ).orderBy(F.desc("ausentes"), "coluna")
 
 
+def missing_by_file(raw: DataFrame, columns: Sequence[str] = domain.RAW_TEXT_COLUMNS) -> DataFrame:
+    """Rows (``_rows``) and missing values of every column, one wide row per source file.
+
+    Saved once, it answers both completeness panels without reading the raw records again.
+    """
+    return raw.groupBy(FILE).agg(F.count(F.lit(1)).alias("_rows"), *_missing_counts(raw, columns))
+
+
+def completeness_of_files(counts: DataFrame) -> DataFrame:
+    """:func:`completeness` of all files together, from their :func:`missing_by_file`."""
+    columns = [c for c in counts.columns if c not in (FILE, "_rows")] + [FILE]
+    unnamed = F.when(is_missing_raw(F.col(FILE)), F.col("_rows")).otherwise(0)
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_rows", *columns)]
+    return _worst_first(counts.withColumn(FILE, unnamed).agg(*totals), columns)
+
+
 def most_missing_column(completeness_rows: DataFrame, exclude: Sequence[str] = ("id", "id_veiculo", "pesid")) -> DataFrame:
     """The column with the most missing values, identifiers excluded; no row if none is missing."""
     kept = completeness_rows.where(~F.col("coluna").isin(*exclude) & (F.col("ausentes") > 0))
@@ -149,9 +168,13 @@ def most_missing_column(completeness_rows: DataFrame, exclude: Sequence[str] = (
 
 def completeness_by_batch(raw: DataFrame, columns: Sequence[str] = domain.RAW_TEXT_COLUMNS) -> DataFrame:
     """Missing count and percentage per source file and raw column, zero rows included."""
-    cols = list(columns)
-    wide = raw.groupBy(FILE).agg(F.count(F.lit(1)).alias("_rows"), *_missing_counts(raw, cols))
-    long = wide.unpivot([FILE, "_rows"], cols, "coluna", "ausentes")
+    return completeness_per_file(missing_by_file(raw, columns))
+
+
+def completeness_per_file(counts: DataFrame) -> DataFrame:
+    """:func:`completeness_by_batch` from :func:`missing_by_file`."""
+    columns = [c for c in counts.columns if c not in (FILE, "_rows")]
+    long = counts.unpivot([FILE, "_rows"], columns, "coluna", "ausentes")
     return long.select(
         FILE,
         "coluna",

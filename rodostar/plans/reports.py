@@ -94,12 +94,14 @@ def quality_audit(
     """Completeness, consistency, accuracy and timeliness panels of the raw records.
 
     The per-accident metric values feed both the outlier and the box-plot
-    panels; ``stage``, when given, writes them once for both.
+    panels, and the missing values per file feed all completeness panels;
+    ``stage``, when given, writes each of them once.
     """
     values = quantiles.metric_values(profile.accident_rollup(raw))
+    missing = profile.missing_by_file(raw)
     if stage:
-        values = stage(values, "audit_metrics")
-    completeness = profile.completeness(raw)
+        values, missing = stage(values, "audit_metrics"), stage(missing, "missing_by_file")
+    completeness = profile.completeness_of_files(missing)
     return {
         "key_cardinality": profile.key_cardinality(raw),
         "key_repetition": profile.key_repetition(raw),
@@ -120,6 +122,6 @@ def quality_audit(
         "schema_drift_by_batch": profile.schema_drift_by_batch(raw),
         "duplicate_raw_rows": profile.duplicate_raw_rows(raw),
         "late_records_by_batch": profile.late_records_by_batch(raw),
-        "completeness_by_batch": profile.completeness_by_batch(raw),
+        "completeness_by_batch": profile.completeness_per_file(missing),
         "boxplot_stats": quantiles.boxplot_stats(values),
     }

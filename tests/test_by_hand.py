@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from rodostar.operators import circumstances, cleanse, dashboard, mart, profile, reports, star
 from rodostar.plans.mart_plan import mart_from_accepted
 from tests.conftest import raw_rows, states_table
@@ -79,6 +81,8 @@ def test_missing_values(spark):
     columns = ("pesid", "sexo", "idade", "uf")
     assert _rows(profile.most_missing_column(profile.completeness(raw, columns))) == [("idade", 2, 66.67)]
     assert _rows(profile.most_missing_column(profile.completeness(raw, ("pesid", "uf")))) == []
+    for table in (raw, raw.limit(0), raw.drop("pesid").union(raw.drop("pesid").withColumn("arquivo", F.lit(None)))):
+        assert _rows(profile.completeness_of_files(profile.missing_by_file(table))) == _rows(profile.completeness(table))
     assert set(_rows(profile.completeness_by_batch(raw, columns))) == {
         (old, "pesid", 2, 100.0), (old, "sexo", 1, 50.0), (old, "idade", 1, 50.0), (old, "uf", 0, 0.0),
         (new, "pesid", 1, 100.0), (new, "sexo", 1, 100.0), (new, "idade", 1, 100.0), (new, "uf", 0, 0.0),
