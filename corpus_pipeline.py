@@ -3,6 +3,12 @@
 Each stage takes (spark, docs, folder) and returns the documents it keeps, with the
 columns of ``documents``; the last returns the packed token pieces.  Between stages
 the result is written as Parquet, so a lost executor repeats one stage at most.
+
+Documents with a null text go in the first stage.  Repeated rows get the same verdict,
+so they stay or go together.  The stages that drop documents by id (quality rules and
+near copies) keep rows without one, and line dedup leaves their texts as they are.
+Other columns stay until packing, whatever their names, and an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
