@@ -88,3 +88,15 @@ def test_accident_clusters(spark):
         found = clusters.accident_clusters(table, materialize, densest=densest).collect()
         assert {(r.grupo, r.acidentes, r.acidentes_fatais, r.rodovias) for r in found} == expected
     assert clusters.accident_clusters(table.limit(0), materialize).count() == 0
+
+
+def test_clusters_broadcast_nothing_that_grows(spark):
+    table = spark.createDataFrame([(i, -10 + i / 1000, -40.0, "1", 0) for i in range(30)], "id long, latitude double, longitude double, br string, mortos long")
+    plans = []
+
+    def stage(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, label)
+
+    plans.append(clusters.accident_clusters(table, stage)._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 5 and not any("BroadcastHashJoin" in plan for plan in plans)
