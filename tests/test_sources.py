@@ -141,3 +141,10 @@ def test_latest_snapshot_and_batches(spark, scratch_dir):
     assert got == [("1", "x", None, None), ("2", None, "y", "1")]
     with pytest.raises(FileNotFoundError):
         csv.latest_snapshot(spark, os.path.join(scratch_dir, "none"))
+
+
+def test_snapshot_files_stay_small(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    path = csv.write_raw_snapshot(spark.range(95).coalesce(1), scratch_dir)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 10
+    assert sorted(int(r.id) for r in csv.read_csv_strings(spark, path).collect()) == list(range(95))
