@@ -148,3 +148,10 @@ def test_snapshot_files_stay_small(spark, scratch_dir, monkeypatch):
     path = csv.write_raw_snapshot(spark.range(95).coalesce(1), scratch_dir)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 10
     assert sorted(int(r.id) for r in csv.read_csv_strings(spark, path).collect()) == list(range(95))
+
+
+def test_types_are_inferred_from_all_small_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    numbers = spark.range(45).selectExpr("CASE WHEN id = 44 THEN '4,4' ELSE CAST(id AS STRING) END AS km", "id")
+    rows = csv.read_csv_inferred(spark, csv.write_raw_snapshot(numbers.coalesce(1), scratch_dir))
+    assert len(rows.inputFiles()) == 5 and rows.dtypes == [("km", "string"), ("id", "int")]
