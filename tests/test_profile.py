@@ -123,3 +123,13 @@ def test_approximations_within_bounds(spark, raw_df):
     assert abs(approx.acidentes_distintos_aprox - exact.acidentes_distintos) <= 0.05 * exact.acidentes_distintos
     assert abs(approx.veiculos_distintos_aprox - exact.veiculos_distintos) <= 0.05 * exact.veiculos_distintos
     assert approx.total_registros == exact.total_registros
+
+
+def test_duplicates_shuffle_digests_only(spark):
+    # Made-up rows: the same texts in other columns, and NULL next to empty text, are no repeats.
+    base = {"num_linha": 2}
+    rows = [base | {"uf": "a", "br": None}, base | {"uf": None, "br": "a"}, base | {"uf": "a", "br": ""}, base | {"uf": "a:", "br": "1"}, base | {"uf": "a"}]
+    found = profile.duplicate_raw_rows(raw_rows(spark, rows))
+    assert [tuple(r)[1:] for r in found.collect()] == [(5, 4, 1)]
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert exchanges and not any("municipio" in line for line in exchanges)
