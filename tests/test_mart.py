@@ -84,3 +84,11 @@ def test_fact_rows_equal_accepted_rows(spark, odd_dir):
     role = queries.dim_role(spark, odd_dir)
     assert role.count() == role.select("id_envolvido").distinct().count()
     assert fact.join(role, "id_envolvido", "left_anti").count() == 0
+
+
+def test_cyclic_dates_join_before_the_long_keys(spark):
+    raw = raw_rows(spark, [{"id": "1", "data_inversa": "2021-06-01"}] * 3)
+    fact = mart.cyclic_date_fact(cleanse.accepted_rows(raw, keep=("arquivo", "num_linha")))
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("md5") < plan.index("Join")  # printed from the last step to the first
+    assert plan.rindex("md5") < plan.index("Join")
