@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from rodostar.operators import profile, quantiles
-from tests.conftest import raw_rows
+from tests.conftest import raw_rows, states_table
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +133,12 @@ def test_duplicates_shuffle_digests_only(spark):
     assert [tuple(r)[1:] for r in found.collect()] == [(5, 4, 1)]
     exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
     assert exchanges and not any("municipio" in line for line in exchanges)
+
+
+def test_audit_never_shuffles_whole_rows(spark):
+    from rodostar.plans.reports import quality_audit
+
+    raw = raw_rows(spark, [{"id": "1", "data_inversa": "2021-03-01"}])
+    for name, panel in quality_audit(raw, states_table(spark)).items():
+        lines = panel._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert not any("Exchange" in line and "municipio" in line for line in lines), name
