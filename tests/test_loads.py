@@ -140,3 +140,15 @@ def test_reruns_into_one_folder(spark, small_dir, scratch_dir):
     assert [(at, sorted(names)) for at, _, names in os.walk(f"{landing}/snapshots")] == snapshots
     first = q.fact_incidents(spark, small_dir, fact).count()
     assert q.fact_incidents(spark, small_dir, fact).count() == first == spark.read.parquet(fact).count()
+
+
+def test_large_files_are_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(60_000).selectExpr("id", "'2021-03-01' AS data_inversa", "'a.csv' AS arquivo", "id AS num_linha", "uuid() AS marca", "uuid() AS id_veiculo")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "200KB")
+    try:
+        loads.load_files(rows.repartition(8), f"{scratch_dir}/trusted", f"{scratch_dir}/quarantine")
+    finally:
+        spark.conf.unset(size)
+    written = spark.read.parquet(f"{scratch_dir}/trusted")
+    assert written.count() == 60_000 and len(written.inputFiles()) > 1
