@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rodostar.llm.words import values
+from rodostar.llm.words import portions, values
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 600
@@ -125,7 +125,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     drawn = (F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_003)) / 1_000_003) < share[F.col("lang")]
 
     def vectors(batches):
-        for batch in batches:
+        for batch in portions(batches):
             pairs = [(t, code) for t, code in zip(values(batch.column(0)), batch.column(1).to_pylist()) if has_letter(t)]
             yield pa.record_batch(
                 [pa.array([features(t).tobytes() for t, _ in pairs], pa.binary()), pa.array([c for _, c in pairs], pa.string())],

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rodostar.llm.words import values
+from rodostar.llm.words import portions, values
 from rodostar.session import materialize
 
 MIN_WORDS = 50
@@ -73,7 +73,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     def split(batches):
         import xxhash
 
-        for batch in batches:
+        for batch in portions(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), values(batch.column(1))):
                 numbers, words = lines_with_words(text)

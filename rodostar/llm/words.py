@@ -51,6 +51,13 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(stand_ins)) for b in range(256)]
 
 
+def portions(batches, rows: int = 500):
+    """Arrow batches in slices of at most so many rows, so that Python never holds what it derives from a whole batch."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def values(column):
     """Values of an Arrow column one at a time, so a batch of long texts is not held twice."""
     return (value.as_py() for value in column)
