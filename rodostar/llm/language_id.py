@@ -13,12 +13,11 @@ import itertools
 import re
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rodostar.llm.words import portions, values
+from rodostar.llm.words import portions, release_held, values
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 600
@@ -125,6 +124,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     drawn = (F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_003)) / 1_000_003) < share[F.col("lang")]
 
     def vectors(batches):
+        release_held()
         for batch in portions(batches):
             pairs = [(t, code) for t, code in zip(values(batch.column(0)), batch.column(1).to_pylist()) if has_letter(t)]
             yield pa.record_batch(
@@ -146,9 +146,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> Column:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang", "score"])
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        release_held()
+        found = [shared.value.predict(text) for text in values(texts)]
+        languages, scores = pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())
+        return pa.StructArray.from_arrays([languages, scores], ["lang", "score"])
 
     # Spark repeats deterministic functions in filters on their results.
     return predict.asNondeterministic()(docs["text"].cast("string"))

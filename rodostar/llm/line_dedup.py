@@ -19,12 +19,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rodostar.llm.words import portions, values
+from rodostar.llm.words import portions, release_held, values
 from rodostar.session import materialize
 
 MIN_WORDS = 50
@@ -73,6 +72,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     def split(batches):
         import xxhash
 
+        release_held()
         for batch in portions(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), values(batch.column(1))):
@@ -173,15 +173,29 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         later.groupBy("doc_id").agg(F.collect_set(F.struct("text_id", "line", "length")).alias("passages")), "repeated_lines"
     ).toDF(found_in, passages)
 
-    @F.pandas_udf("text string, removed int")
-    def without(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = [(t, 0) if p is None or t is None else drop_lines(t, p) for t, p in zip(texts, found)]
-        return pd.DataFrame(rows, columns=["text", "removed"])
-
+    @F.arrow_udf("text string, removed int")
+    def without(texts: pa.Array, found: pa.Array) -> pa.Array:
+        release_held()
+        kept, removed = [], []
+        for start in range(0, len(texts), 500):  # so that the texts of a whole batch are never held as Python strings
+            pairs = zip(values(texts.slice(start, 500)), values(found.slice(start, 500)))
+            rows = [(t, 0) if p is None or t is None else drop_lines(t, p) for t, p in pairs]
+            kept.append(pa.array([t for t, _ in rows], pa.string()))
+            removed += [n for _, n in rows]
+        text = pa.concat_arrays(kept) if kept else pa.array([], pa.string())
+        return pa.StructArray.from_arrays([text, pa.array(removed, pa.int32())], ["text", "removed"])
+
+    text, changes = F.col("text").cast("string"), F.col(passages).isNotNull()
     # The table of passages grows with the corpus, so the join is a merge join at every size.
+    # Only texts that lose lines travel to Python.
     return (
         docs.join(by_document.hint("merge"), F.col("doc_id") == F.col(found_in), "left")
-        .withColumn(found_in, without(F.col("text").cast("string"), F.col(passages)))
-        .withColumns({"text": F.col(f"{found_in}.text"), "removed_lines": F.col(f"{found_in}.removed")})
+        .withColumn(found_in, without(F.when(changes, text), F.col(passages)))
+        .withColumns(
+            {
+                "text": F.when(changes, F.col(f"{found_in}.text")).otherwise(text),
+                "removed_lines": F.coalesce(F.col(f"{found_in}.removed"), F.lit(0)),
+            }
+        )
         .drop(found_in, passages)
     )

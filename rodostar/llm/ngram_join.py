@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodostar.llm.graph import connected_components
-from rodostar.llm.words import Memo, held, values
+from rodostar.llm.words import Memo, held, portions, values
 from rodostar.session import materialize
 
 NGRAM_WORDS = 5
@@ -86,7 +86,7 @@ def _signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     def sign(batches):
         import xxhash
 
-        for batch in batches:
+        for batch in portions(batches):
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), values(batch.column(1))):
                 grams = ngram_set(text, n)
@@ -190,7 +190,7 @@ def _links(meetings: DataFrame, classes: DataFrame, docs: DataFrame, n: int, thr
 
     def verify(batches):
         members, current = [], None
-        for batch in batches:
+        for batch in portions(batches):
             out = []
             for row in batch.to_pylist():
                 key = tuple(row[c] for c in unit)

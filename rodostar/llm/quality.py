@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rodostar.llm.words import portions, values
+from rodostar.llm.words import portions, release_held, values
 from rodostar.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -102,6 +102,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     names = ["doc_id", *GROUP, *counts]
 
     def count(batches):
+        release_held()
         for batch in portions(batches):
             rows = [measure(text) for text in values(batch.column(3))]
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 6

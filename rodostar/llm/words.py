@@ -21,6 +21,11 @@ def held(key, make: Callable):
     return _HELD[key]
 
 
+def release_held() -> None:
+    """Free what operators before this one left in the worker, for those that keep nothing themselves."""
+    _HELD.clear()
+
+
 class Memo(dict):
     """Results of ``compute`` by argument, at most ``entries`` of them.
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from rodostar.llm import line_dedup
+import pytest
+
+from rodostar.llm import line_dedup, words
+from rodostar.llm.quality import document_statistics
 
 from .texts import SCHEMA, documents
 
@@ -59,3 +62,15 @@ def test_helper_columns_leave_those_of_the_documents_alone(spark):
     cleaned = line_dedup.delete_repeated_lines(docs)
     assert cleaned.columns == docs.columns
     assert sorted(map(tuple, cleaned.collect())) == [(1, passage, "a", 1, 0), (2, "end", "b", 3, 1)]
+
+
+@pytest.mark.parametrize("operator", [lambda docs: line_dedup._lines(docs, 50), document_statistics])
+def test_memory_of_earlier_operators_is_freed(spark, monkeypatch, operator):
+    """A worker serves one operator after another and must not carry the first one's memo along."""
+    docs = spark.createDataFrame([(1, "pt", "a", "um dois")], "doc_id long, lang string, source string, text string")
+    in_task = []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, work, schema: in_task.append(work) or df.selectExpr("0L AS n_words", "0L AS n_repeat_words"))
+    operator(docs)
+    words.held("encoded words", dict)["um"] = 1
+    assert list(in_task[0](iter(()))) == []
+    assert words.held("encoded words", dict) == {}
