@@ -37,6 +37,23 @@ def test_accident_table(spark):
     assert found.keys() == {1, 2}
 
 
+def test_only_disagreeing_accidents_vote(spark, monkeypatch):
+    """Rows alike are counted, each line once, and weigh as many as they are."""
+    monkeypatch.setattr(accidents, "ROW_CHUNK", 2)
+    row = {"id": "1", "data_inversa": "2021-03-01", "uf": "SP", "pesid": "7"}
+    lines = [{**row, "br": br, "num_linha": n} for n, br in enumerate(["116"] * 3 + ["101"] * 5)]
+    lines += [{**row, "id": "2", "br": "40", "num_linha": n} for n in (20, 20, 21)]
+    staged = {}
+
+    def stage(df, label):
+        staged[label] = df
+        return df
+
+    table = accidents.accident_table(raw_rows(spark, lines), states_table(spark), stage)
+    assert {r["id"]: r["br"] for r in table.collect()} == {1: "101", 2: "40"}
+    assert sorted((r["id"], r["br"], r["n"]) for r in staged["alike_rows"].collect()) == [(1, "101", 5), (1, "116", 3), (2, "40", 2)]
+
+
 def test_secondary_accidents(spark):
     rng = random.Random(2)
     start = dt.datetime(2021, 12, 31, 20)
