@@ -185,6 +185,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         text = pa.concat_arrays(kept) if kept else pa.array([], pa.string())
         return pa.StructArray.from_arrays([text, pa.array(removed, pa.int32())], ["text", "removed"])
 
+    # Spark repeats deterministic functions in filters on their results, each time with Python workers of their own.
+    without = without.asNondeterministic()
     text, changes = F.col("text").cast("string"), F.col(passages).isNotNull()
     # The table of passages grows with the corpus, so the join is a merge join at every size.
     # Only texts that lose lines travel to Python.

@@ -64,6 +64,12 @@ def test_helper_columns_leave_those_of_the_documents_alone(spark):
     assert sorted(map(tuple, cleaned.collect())) == [(1, passage, "a", 1, 0), (2, "end", "b", 3, 1)]
 
 
+def test_a_filter_on_the_new_texts_runs_python_once(spark):
+    """Twice would take twice the time, and twice the workers with all that they keep."""
+    cleaned = line_dedup.delete_repeated_lines(documents(spark, ["a b", "a b\nc"]), 1).where("text RLIKE '[a-z]'")
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("operator", [lambda docs: line_dedup._lines(docs, 50), document_statistics])
 def test_memory_of_earlier_operators_is_freed(spark, monkeypatch, operator):
     """A worker serves one operator after another and must not carry the first one's memo along."""
