@@ -61,3 +61,20 @@ def test_streams_survive_restarts(spark, odd_dir, scratch_dir):
     assert same(jobs.monthly_volume_result(spark, months), profile.monthly_volume(raw))
     m = mart_from_accepted(spark, cleanse.accepted_rows(raw))
     assert same(jobs.kpi_by_state_result(spark, kpi), mart.kpi_by_state(m.fact, m.location))
+
+
+def test_cleansing_streams_start_with_small_methods(spark, odd_dir, scratch_dir):
+    name, limit = "spark.sql.codegen.hugeMethodLimit", spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    started_with = []
+
+    class Noted(jobs.Trigger):
+        def apply(self, writer):
+            started_with.append(int(spark.conf.get(name)))
+            return super().apply(writer)
+
+    raw = spark.read.parquet(f"{odd_dir}/envolvidos_brutos.parquet")
+    _land(raw, os.path.join(scratch_dir, "landing"), 0)
+    paths = [os.path.join(scratch_dir, part) for part in ("trusted", "quarantine", "checkpoint")]
+    _run(jobs.start_cleanse_stream(_stream(spark, raw.schema, os.path.join(scratch_dir, "landing")), *paths, Noted()))
+    assert started_with == [8000, 8000] and spark.conf.get(name) == limit
+    assert jobs.trusted_result(spark, paths[0]).count() == cleanse.accepted_rows(raw).count()
